@@ -1,0 +1,21 @@
+"""Joins against small control tables.
+
+A side is broadcast only after counting it against a bound; above the bound
+the join is left to the planner (sort-merge, with adaptive skew handling).
+Counting is cheap because the small side comes from a control table (commit
+log, rule table, parameter list), never from the large metric data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on=on, how=how)
