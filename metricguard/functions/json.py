@@ -35,8 +35,10 @@ _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 
 # Non-standard number literals that a lenient reader accepts, and the marker
-# strings they are rewritten to before parsing.
-_NON_NUMERIC_LITERAL = r"([\[:,]\s*)(NaN|-?Infinity)(?=\s*[,\]}])"
+# strings they are rewritten to before parsing.  A literal is only rewritten
+# where an even number of unescaped quotes follows it, i.e. outside strings.
+_OUTSIDE_STRINGS = r'(?=(?:[^"\\]|\\.)*+(?:"(?:[^"\\]|\\.)*+"(?:[^"\\]|\\.)*+)*+$)'
+_NON_NUMERIC_LITERAL = r"(?s)([\[:,]\s*)(NaN|-?Infinity)(?=\s*[,\]}])" + _OUTSIDE_STRINGS
 _NON_NUMERIC_MARK = "\u0002"
 _NON_NUMERIC_REPLACEMENT = r'$1"\\u0002$2"'
 

@@ -120,3 +120,108 @@ def object_fields(payload: bytes | None):
         else:
             out[k] = json.dumps(v, separators=(",", ":"), ensure_ascii=False)
     return out
+
+
+# --- record-level brute force over pyarrow rows ---------------------------------
+
+def distinct_positions(rows):
+    """One row per (topic, partition, offset), first seen wins (copies are identical)."""
+    seen = {}
+    for r in rows:
+        seen.setdefault((r["topic"], r["partition"], r["offset"]), r)
+    return list(seen.values())
+
+
+def micros(ts):
+    import datetime as dt
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    d = ts - epoch
+    return (d.days * 86400 + d.seconds) * 1_000_000 + d.microseconds
+
+
+def decoded_readings(rows):
+    """Valid strict readings: dicts with position, record_key, record_us, value, component_id."""
+    out = []
+    for r in distinct_positions(rows):
+        reason, f = strict_metric(r["value"])
+        if reason is not None:
+            continue
+        key = r["key"].decode("utf-8", errors="replace") if r["key"] is not None else None
+        out.append({"topic": r["topic"], "partition": r["partition"], "offset": r["offset"],
+                    "record_key": key, "record_us": micros(r["timestamp"]),
+                    "component_id": f["component_id"], "value": f["value"],
+                    "host": host_of(r.get("headers"))})
+    return out
+
+
+def host_of(headers):
+    if not headers:
+        return None
+    for h in headers:
+        if h["key"] == "host":
+            return h["value"].decode("utf-8", errors="replace") if h["value"] is not None else None
+    return None
+
+
+def window_start_us(us, seconds):
+    size = seconds * 1_000_000
+    return us - (us % size)
+
+
+def stats(values):
+    n = len(values)
+    s = sum(values)
+    if any(math.isnan(v) for v in values):
+        mn = mx = math.nan
+    else:
+        mn, mx = min(values), max(values)
+    return n, s, mn, mx, s / n
+
+
+def window_stats(readings, seconds, by_host=False):
+    groups = {}
+    for r in readings:
+        if r["record_key"] is None:
+            continue
+        k = ((r["host"],) if by_host else ()) + (r["record_key"], window_start_us(r["record_us"], seconds))
+        groups.setdefault(k, []).append(r["value"])
+    return {k: stats(v) for k, v in groups.items()}
+
+
+def replay(readings, seconds, grace):
+    """(late rows, closed window stats keyed by (partition, key, start))."""
+    by_part = {}
+    for r in readings:
+        if r["record_key"] is None:
+            continue
+        by_part.setdefault((r["topic"], r["partition"]), []).append(r)
+    late, kept = [], {}
+    finals = {}
+    for part, rs in by_part.items():
+        rs.sort(key=lambda r: r["offset"])
+        t = None
+        for r in rs:
+            t = r["record_us"] if t is None else max(t, r["record_us"])
+            start = window_start_us(r["record_us"], seconds)
+            if start + (seconds + grace) * 1_000_000 <= t:
+                late.append((r, t))
+            else:
+                kept.setdefault((r["partition"], r["record_key"], start), []).append(r["value"])
+        finals[part[1]] = t
+    closed = {k: stats(v) for k, v in kept.items()
+              if k[2] + (seconds + grace) * 1_000_000 <= finals[k[0]]}
+    return late, closed
+
+
+def same(a, b, tol=1e-9):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        if a == b:
+            return True
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, (tuple, list)) and isinstance(b, (tuple, list)):
+        return len(a) == len(b) and all(same(x, y, tol) for x, y in zip(a, b))
+    return a == b
