@@ -1,10 +1,11 @@
 """JSON decoding as JVM-side Column expressions.
 
-Each decoder is one Column expression.  Intermediate values (the parsed
-VARIANT, its fields and their types) are bound once per row with ``let`` (a
-lambda over a one-element array), so the parse is not repeated however many
-tests read it, and a filter pushed below the projection copies one
-expression, not dozens.
+Decoders add columns to a DataFrame in a few projections: the parsed
+VARIANT, then its fields, then their types, then the result.  Spark keeps an
+expensive expression in its own projection when later ones read it more than
+once, so the JSON is parsed once per row.  Rows are then kept or dropped with
+``keep_rows`` (a generator) rather than a filter, because Catalyst would push a
+filter below the projections and copy the parse into it.
 
 Spark's JSON-to-VARIANT parser rejects single quotes, NaN literals and
 truncated text, but it stops after the first complete value and ignores what
@@ -17,9 +18,7 @@ the first an object and the second the marker.
 
 from __future__ import annotations
 
-from typing import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricguard.functions.text import is_utf8
@@ -43,21 +42,16 @@ _NON_NUMERIC_MARK = "\u0002"
 _NON_NUMERIC_REPLACEMENT = r'$1"\\u0002$2"'
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once per row."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def single_object(text: Column) -> Column:
-    """VARIANT object when ``text`` is one standard JSON object, else null."""
+def with_single_object(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """Add ``out``: VARIANT object when ``text`` is one standard JSON object, else null."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n," + _MARKER_JSON + "]")))
-
-    def check(w: Column) -> Column:
-        return let(F.variant_get(w, "$[0]", "variant"), lambda first: F.when(
-            (F.try_variant_get(w, "$[1]", "string") == F.lit(_MARKER))
-            & F.variant_get(w, "$[2]", "variant").isNull()
-            & F.startswith(F.schema_of_variant(first), F.lit("OBJECT<")), first))
-    return let(wrapped, check)
+    # Once the array parses, its first element starts at the payload's first
+    # non-blank character, so a leading '{' means that element is an object.
+    starts_object = F.startswith(F.ltrim(text, F.lit(" \t\n\r")), F.lit("{"))
+    df = df.withColumn("_json_wrapped", F.when(starts_object, wrapped))
+    w = F.col("_json_wrapped")
+    ok = (F.try_variant_get(w, "$[1]", "string") == F.lit(_MARKER)) & F.variant_get(w, "$[2]", "variant").isNull()
+    return df.withColumn(out, F.when(ok, F.variant_get(w, "$[0]", "variant"))).drop("_json_wrapped")
 
 
 def field(obj: Column, name: str) -> Column:
@@ -70,12 +64,14 @@ def json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def with_fields(obj: Column, names: tuple[str, ...], body: Callable[[Column], Column]) -> Column:
-    """``body(f)`` where ``f.<name>`` is each field (VARIANT) and ``f.<name>_t`` its type."""
-    def typed(f: Column) -> Column:
-        return F.struct(*[f[n].alias(n) for n in names],
-                        *[json_type(f[n]).alias(n + "_t") for n in names])
-    return let(let(F.struct(*[field(obj, n).alias(n) for n in names]), typed), body)
+def _with_fields(df: DataFrame, obj: str, names: tuple[str, ...], prefix: str) -> DataFrame:
+    """Add ``prefix+name`` (VARIANT) and ``prefix+name+'_t'`` (its type) per field."""
+    df = df.select("*", *[field(F.col(obj), n).alias(prefix + n) for n in names])
+    return df.select("*", *[json_type(F.col(prefix + n)).alias(prefix + n + "_t") for n in names])
+
+
+def _drop_helpers(df: DataFrame, prefix: str) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(prefix)])
 
 
 def _number_or_numeric_string(value: Column, kind: Column) -> tuple[Column, Column]:
@@ -95,48 +91,47 @@ def _number_or_numeric_string(value: Column, kind: Column) -> tuple[Column, Colu
 _METRIC_FIELDS = ("timestamp", "component_id", "value", "unit")
 
 
-def decode_metric_payload(payload: Column) -> Column:
-    """Strictly decode a metric payload (binary) into a struct.
+def with_metric_decoded(df: DataFrame, payload: str = "value", out: str = "d") -> DataFrame:
+    """Add ``out``: the strictly decoded metric payload of binary column ``payload``.
 
-    Fields: ``reason`` (null when valid, else one of null, empty, not_utf8,
-    syntax, missing_field, wrong_type, the first that applies), ``event_time``,
-    ``component_id``, ``value`` and ``unit``.  ``timestamp`` and ``value`` may
-    be JSON numbers, strings holding a JSON number, or null (read as NaN);
-    ``component_id`` and ``unit`` must be strings.
+    Struct fields: ``reason`` (null when valid, else one of null, empty,
+    not_utf8, syntax, missing_field, wrong_type, the first that applies),
+    ``event_time``, ``component_id``, ``value`` and ``unit`` (null unless
+    valid).  ``timestamp`` and ``value`` may be JSON numbers, strings holding
+    a JSON number, or null (read as NaN); ``component_id`` and ``unit`` must
+    be strings.
     """
-    def decode(obj: Column) -> Column:
-        def from_fields(f: Column) -> Column:
-            ts_ok, ts_num = _number_or_numeric_string(f["timestamp"], f["timestamp_t"])
-            val_ok, val_num = _number_or_numeric_string(f["value"], f["value_t"])
-            missing = (f["timestamp"].isNull() | f["component_id"].isNull()
-                       | f["value"].isNull() | f["unit"].isNull())
-            wrong = ~ts_ok | ~val_ok | (f["component_id_t"] != "STRING") | (f["unit_t"] != "STRING")
-            reason = (
-                F.when(payload.isNull(), F.lit("null"))
-                .when(F.octet_length(payload) == 0, F.lit("empty"))
-                .when(~is_utf8(payload), F.lit("not_utf8"))
-                .when(obj.isNull(), F.lit("syntax"))
-                .when(missing, F.lit("missing_field"))
-                .when(wrong, F.lit("wrong_type"))
-            )
-            return F.struct(
-                reason.alias("reason"),
-                ts_num.alias("event_time"),
-                F.try_variant_get(f["component_id"], "$", "string").alias("component_id"),
-                val_num.alias("value"),
-                F.try_variant_get(f["unit"], "$", "string").alias("unit"),
-            )
-        return with_fields(obj, _METRIC_FIELDS, from_fields)
-
-    decoded = let(single_object(payload.cast("string")), decode)
-    return let(decoded, lambda d: F.struct(
-        d["reason"].alias("reason"),
-        *[F.when(d["reason"].isNull(), d[n]).alias(n)
-          for n in ("event_time", "component_id", "value", "unit")]))
-
-
-def decode_metric_payload_lenient(payload: Column) -> Column:
-    """Decode a metric payload the way a forgiving dashboard reader does.
+    raw = F.col(payload)
+    df = with_single_object(df, raw.cast("string"), "_m_obj")
+    df = _with_fields(df, "_m_obj", _METRIC_FIELDS, "_m_")
+    f = {n: F.col("_m_" + n) for n in _METRIC_FIELDS}
+    t = {n: F.col("_m_" + n + "_t") for n in _METRIC_FIELDS}
+    ts_ok, ts_num = _number_or_numeric_string(f["timestamp"], t["timestamp"])
+    val_ok, val_num = _number_or_numeric_string(f["value"], t["value"])
+    missing = f["timestamp"].isNull() | f["component_id"].isNull() | f["value"].isNull() | f["unit"].isNull()
+    wrong = ~ts_ok | ~val_ok | (t["component_id"] != "STRING") | (t["unit"] != "STRING")
+    reason = (
+        F.when(raw.isNull(), F.lit("null"))
+        .when(F.octet_length(raw) == 0, F.lit("empty"))
+        .when(~is_utf8(raw), F.lit("not_utf8"))
+        .when(F.col("_m_obj").isNull(), F.lit("syntax"))
+        .when(missing, F.lit("missing_field"))
+        .when(wrong, F.lit("wrong_type"))
+    )
+    df = df.withColumn("_m_reason", reason)
+    valid = F.col("_m_reason").isNull()
+    decoded = F.struct(
+        F.col("_m_reason").alias("reason"),
+        F.when(valid, ts_num).alias("event_time"),
+        F.when(valid, F.try_variant_get(f["component_id"], "$", "string")).alias("component_id"),
+        F.when(valid, val_num).alias("value"),
+        F.when(valid, F.try_variant_get(f["unit"], "$", "string")).alias("unit"),
+    )
+    return _drop_helpers(df.withColumn(out, decoded), "_m_")
+
+
+def with_metric_decoded_leniently(df: DataFrame, payload: str = "value", out: str = "d") -> DataFrame:
+    """Add ``out``: the payload decoded the way a forgiving dashboard reader does.
 
     NaN and Infinity literals are accepted; anything that is not UTF-8 text
     holding one JSON object is an error (null result).  ``component_id``
@@ -144,61 +139,62 @@ def decode_metric_payload_lenient(payload: Column) -> Column:
     defaults to 0.0 when absent, a numeric string gives its number, other
     non-numbers give null.  ``has_value`` tells whether the field was present.
     """
-    marked = F.regexp_replace(payload.cast("string"), _NON_NUMERIC_LITERAL, _NON_NUMERIC_REPLACEMENT)
-
-    def decode(obj: Column) -> Column:
-        def from_fields(f: Column) -> Column:
-            cid, val, cid_kind, val_kind = f["component_id"], f["value"], f["component_id_t"], f["value_t"]
-            cid_text = F.try_variant_get(cid, "$", "string")
-            val_text = F.try_variant_get(val, "$", "string")
-            special = (F.when(val_text == F.lit(_NON_NUMERIC_MARK + "NaN"), F.lit(float("nan")))
-                       .when(val_text == F.lit(_NON_NUMERIC_MARK + "Infinity"), F.lit(float("inf")))
-                       .when(val_text == F.lit(_NON_NUMERIC_MARK + "-Infinity"), F.lit(float("-inf"))))
-            component = (
-                F.when(cid.isNull(), F.lit(""))
-                .when(cid_kind == "VOID", F.lit(None).cast("string"))
-                .when((cid_kind == "STRING") & F.startswith(cid_text, F.lit(_NON_NUMERIC_MARK)),
-                      F.substring(cid_text, 2, 1 << 30))
-                .when(cid_kind == "STRING", cid_text)
-                .otherwise(F.to_json(cid))
-            )
-            value = (
-                F.when(val.isNull(), F.lit(0.0))
-                .when(val_kind.rlike(_NUMERIC_TYPES), F.try_variant_get(val, "$", "double"))
-                .when((val_kind == "STRING") & special.isNotNull(), special)
-                .when((val_kind == "STRING") & val_text.rlike(JSON_NUMBER), val_text.cast("double"))
-            )
-            return F.struct(component.alias("component_id"), value.alias("value"),
-                            val.isNotNull().alias("has_value"))
-        return F.when(obj.isNotNull(), with_fields(obj, ("component_id", "value"), from_fields))
-
-    ok = payload.isNotNull() & is_utf8(payload)
-    return F.when(ok, let(single_object(marked), decode))
+    raw = F.col(payload)
+    marked = F.regexp_replace(raw.cast("string"), _NON_NUMERIC_LITERAL, _NON_NUMERIC_REPLACEMENT)
+    df = with_single_object(df, marked, "_l_obj")
+    df = _with_fields(df, "_l_obj", ("component_id", "value"), "_l_")
+    cid, val = F.col("_l_component_id"), F.col("_l_value")
+    cid_kind, val_kind = F.col("_l_component_id_t"), F.col("_l_value_t")
+    df = df.withColumn("_l_cid_text", F.try_variant_get(cid, "$", "string")) \
+        .withColumn("_l_val_text", F.try_variant_get(val, "$", "string"))
+    cid_text, val_text = F.col("_l_cid_text"), F.col("_l_val_text")
+    special = (F.when(val_text == F.lit(_NON_NUMERIC_MARK + "NaN"), F.lit(float("nan")))
+               .when(val_text == F.lit(_NON_NUMERIC_MARK + "Infinity"), F.lit(float("inf")))
+               .when(val_text == F.lit(_NON_NUMERIC_MARK + "-Infinity"), F.lit(float("-inf"))))
+    component = (
+        F.when(cid.isNull(), F.lit(""))
+        .when(cid_kind == "VOID", F.lit(None).cast("string"))
+        .when((cid_kind == "STRING") & F.startswith(cid_text, F.lit(_NON_NUMERIC_MARK)),
+              F.substring(cid_text, 2, 1 << 30))
+        .when(cid_kind == "STRING", cid_text)
+        .otherwise(F.to_json(cid))
+    )
+    value = (
+        F.when(val.isNull(), F.lit(0.0))
+        .when(val_kind.rlike(_NUMERIC_TYPES), F.try_variant_get(val, "$", "double"))
+        .when((val_kind == "STRING") & special.isNotNull(), special)
+        .when((val_kind == "STRING") & val_text.rlike(JSON_NUMBER), val_text.cast("double"))
+    )
+    ok = raw.isNotNull() & is_utf8(raw) & F.col("_l_obj").isNotNull()
+    decoded = F.when(ok, F.struct(component.alias("component_id"), value.alias("value"),
+                                  val.isNotNull().alias("has_value")))
+    return _drop_helpers(df.withColumn(out, decoded), "_l_")
 
 
 _ALERT_FIELDS = ("timestamp", "component_id", "severity", "message")
 
 
-def decode_alert_payload(payload: Column) -> Column:
-    """Strictly decode an alert payload; null unless valid.
+def with_alert_decoded(df: DataFrame, payload: str = "value", out: str = "a") -> DataFrame:
+    """Add ``out``: the strictly decoded alert, null unless valid.
 
     Valid: one standard JSON object with an integer ``timestamp`` (epoch
     milliseconds) and string ``component_id``, ``severity`` and ``message``.
     """
-    def from_fields(f: Column) -> Column:
-        millis = F.try_variant_get(f["timestamp"], "$", "bigint")
-        ok = (f["timestamp_t"].rlike(_INTEGER_TYPES) & millis.isNotNull()
-              & (f["component_id_t"] == "STRING") & (f["severity_t"] == "STRING")
-              & (f["message_t"] == "STRING"))
-        return F.when(ok, F.struct(
-            F.timestamp_millis(millis).alias("alert_time"),
-            millis.alias("epoch_millis"),
-            F.try_variant_get(f["component_id"], "$", "string").alias("component_id"),
-            F.try_variant_get(f["severity"], "$", "string").alias("severity"),
-            F.try_variant_get(f["message"], "$", "string").alias("message"),
-        ))
-    return let(parse_object_text(payload), lambda obj: F.when(
-        obj.isNotNull(), with_fields(obj, _ALERT_FIELDS, from_fields)))
+    df = with_object_text(df, payload, "_a_obj")
+    df = _with_fields(df, "_a_obj", _ALERT_FIELDS, "_a_")
+    f = {n: F.col("_a_" + n) for n in _ALERT_FIELDS}
+    t = {n: F.col("_a_" + n + "_t") for n in _ALERT_FIELDS}
+    millis = F.try_variant_get(f["timestamp"], "$", "bigint")
+    ok = (F.col("_a_obj").isNotNull() & t["timestamp"].rlike(_INTEGER_TYPES) & millis.isNotNull()
+          & (t["component_id"] == "STRING") & (t["severity"] == "STRING") & (t["message"] == "STRING"))
+    decoded = F.when(ok, F.struct(
+        F.timestamp_millis(millis).alias("alert_time"),
+        millis.alias("epoch_millis"),
+        F.try_variant_get(f["component_id"], "$", "string").alias("component_id"),
+        F.try_variant_get(f["severity"], "$", "string").alias("severity"),
+        F.try_variant_get(f["message"], "$", "string").alias("message"),
+    ))
+    return _drop_helpers(df.withColumn(out, decoded), "_a_")
 
 
 def object_fields_as_text(obj: Column) -> Column:
@@ -210,16 +206,18 @@ def object_fields_as_text(obj: Column) -> Column:
     as_map = F.variant_get(obj, "$", "map<string,variant>")
     return F.transform_values(
         as_map,
-        lambda _k, v: let(json_type(v), lambda t: F.when(t == "VOID", F.lit(None).cast("string"))
-                          .when(t == "STRING", F.try_variant_get(v, "$", "string"))
-                          .otherwise(F.to_json(v))),
+        lambda _k, v: F.when(json_type(v) == "VOID", F.lit(None).cast("string"))
+        .when(json_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+        .otherwise(F.to_json(v)),
     )
 
 
-def parse_object_text(payload: Column) -> Column:
-    """VARIANT object when binary ``payload`` is UTF-8 text of one JSON object, else null."""
-    text = F.when(payload.isNotNull() & is_utf8(payload), payload.cast("string"))
-    return single_object(text)
+def with_object_text(df: DataFrame, payload: str, out: str) -> DataFrame:
+    """Add ``out``: VARIANT object when binary ``payload`` is UTF-8 text of one
+    JSON object, else null."""
+    raw = F.col(payload)
+    text = F.when(raw.isNotNull() & is_utf8(raw), raw.cast("string"))
+    return with_single_object(df, text, out)
 
 
 def keep_rows(struct_or_null: Column) -> Column:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from metricguard.operators.joins import join_small
 
-from metricguard.functions.json import (decode_alert_payload, field, json_type, keep_rows,
-                                        object_fields_as_text, parse_object_text, single_object)
+from metricguard.functions.json import (field, json_type, keep_rows, object_fields_as_text,
+                                        with_alert_decoded, with_object_text, with_single_object)
 from metricguard.functions.text import is_utf8, strip_white_space, utf8_text
 from metricguard.operators.records import distinct_records
 from metricguard.session import last_duplicate_key_wins
+from metricguard.sources.tables import spread_small_scan
 
 DEFAULT_SOURCE = "fleet-monitor"
 ARCHIVED_NAMES = ("component_id", "severity", "message", "source")
@@ -19,10 +20,10 @@ ARCHIVED_NAMES = ("component_id", "severity", "message", "source")
 
 def decode_alerts(envelopes: DataFrame) -> DataFrame:
     """Valid alert records, typed; others dropped."""
+    rows = spread_small_scan(envelopes).select(
+        "topic", "partition", "offset", "value", utf8_text(F.col("key")).alias("record_key"))
     with last_duplicate_key_wins(envelopes.sparkSession):
-        rows = envelopes.select(
-            "topic", "partition", "offset", utf8_text(F.col("key")).alias("record_key"),
-            decode_alert_payload(F.col("value")).alias("a"))
+        rows = with_alert_decoded(rows, "value", "a")
     rows = rows.select("topic", "partition", "offset", "record_key", keep_rows(F.col("a")))
     rows = rows.select("topic", "partition", "offset", "record_key", "alert_time", "component_id",
                        "severity", "message")
@@ -31,10 +32,12 @@ def decode_alerts(envelopes: DataFrame) -> DataFrame:
 
 def read_alerts(envelopes: DataFrame) -> DataFrame:
     """Each alert record as a string key and a map of its JSON fields (null if not an object)."""
+    rows = spread_small_scan(envelopes).select(
+        "topic", "partition", "offset", "value", utf8_text(F.col("key")).alias("record_key"))
     with last_duplicate_key_wins(envelopes.sparkSession):
-        rows = envelopes.select(
-            "topic", "partition", "offset", utf8_text(F.col("key")).alias("record_key"),
-            object_fields_as_text(parse_object_text(F.col("value"))).alias("fields"))
+        rows = with_object_text(rows, "value", "obj")
+    rows = rows.select("topic", "partition", "offset", "record_key",
+                       object_fields_as_text(F.col("obj")).alias("fields"))
     return distinct_records(rows).drop("topic")
 
 
@@ -45,9 +48,9 @@ def archive_alerts(envelopes: DataFrame, source: str = DEFAULT_SOURCE) -> tuple[
     without ``timestamp``, plus ``source``.  Quarantine: the other records
     with their position, payload text and reason.
     """
+    rows = spread_small_scan(envelopes).select("topic", "partition", "offset", "value")
     with last_duplicate_key_wins(envelopes.sparkSession):
-        rows = envelopes.select("topic", "partition", "offset", "value",
-                                parse_object_text(F.col("value")).alias("obj"))
+        rows = with_object_text(rows, "value", "obj")
     fields = object_fields_as_text(F.col("obj"))
     kept = F.map_filter(fields, lambda k, _v: ~k.isin("timestamp", "source"))
     archived = rows.select("topic", "partition", "offset", keep_rows(F.when(
@@ -112,7 +115,7 @@ def parse_archive_lines(clean: DataFrame) -> DataFrame:
     JSON object or as a ``{name=value, ...}`` map; other lines are dropped."""
     names = ("component_id", "severity", "message")
     with last_duplicate_key_wins(clean.sparkSession):
-        rows = clean.select("line", single_object(F.col("line")).alias("obj"))
+        rows = with_single_object(clean.select("line"), F.col("line"), "obj")
     obj = F.col("obj")
     json_fields = [F.when(json_type(field(obj, n)) == "STRING", F.try_variant_get(field(obj, n), "$", "string"))
                    for n in names]

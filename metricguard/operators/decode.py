@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricguard.functions.components import component_class
-from metricguard.functions.json import decode_metric_payload, decode_metric_payload_lenient, keep_rows
+from metricguard.functions.json import keep_rows, with_metric_decoded, with_metric_decoded_leniently
 from metricguard.functions.text import header_value, utf8_text
 from metricguard.operators.records import distinct_records
 from metricguard.session import last_duplicate_key_wins
+from metricguard.sources.tables import spread_small_scan
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "record_key", "record_time",
                    "event_time", "component_id", "value", "unit"]
@@ -21,15 +22,15 @@ DECODED_COLUMNS = ["topic", "partition", "offset", "record_key", "record_time",
 
 def _strict(envelopes: DataFrame, with_host: bool = False) -> DataFrame:
     spark = envelopes.sparkSession
+    extra = [header_value(F.col("headers"), "host").alias("host")] if with_host else []
+    rows = spread_small_scan(envelopes).select(
+        "topic", "partition", "offset", "value",
+        utf8_text(F.col("key")).alias("record_key"),
+        F.col("timestamp").alias("record_time"),
+        *extra,
+    )
     with last_duplicate_key_wins(spark):
-        extra = [header_value(F.col("headers"), "host").alias("host")] if with_host else []
-        return envelopes.select(
-            "topic", "partition", "offset",
-            utf8_text(F.col("key")).alias("record_key"),
-            F.col("timestamp").alias("record_time"),
-            decode_metric_payload(F.col("value")).alias("d"),
-            *extra,
-        )
+        return with_metric_decoded(rows, "value", "d")
 
 
 def valid_readings(envelopes: DataFrame, with_host: bool = False) -> DataFrame:
@@ -51,13 +52,9 @@ def decode_metrics(envelopes: DataFrame) -> DataFrame:
 
 def rejected_metrics(envelopes: DataFrame) -> DataFrame:
     """One row per record strict decoding rejects: payload text and the first reason."""
-    spark = envelopes.sparkSession
-    with last_duplicate_key_wins(spark):
-        rows = envelopes.select("topic", "partition", "offset", "value",
-                                decode_metric_payload(F.col("value"))["reason"].alias("reason"))
-    rows = rows.select("topic", "partition", "offset", keep_rows(F.when(
-        F.col("reason").isNotNull(),
-        F.struct(utf8_text(F.col("value")).alias("payload"), F.col("reason").alias("reason")))))
+    rows = _strict(envelopes).select("topic", "partition", "offset", keep_rows(F.when(
+        F.col("d.reason").isNotNull(),
+        F.struct(utf8_text(F.col("value")).alias("payload"), F.col("d.reason").alias("reason")))))
     return distinct_records(rows)
 
 
@@ -77,9 +74,9 @@ def lenient_readings(envelopes: DataFrame, with_host: bool = False) -> DataFrame
     """Dashboard-style decoded rows, not yet de-duplicated."""
     spark = envelopes.sparkSession
     extra = [header_value(F.col("headers"), "host").alias("host")] if with_host else []
+    rows = spread_small_scan(envelopes).select("topic", "partition", "offset", "value", *extra)
     with last_duplicate_key_wins(spark):
-        rows = envelopes.select("topic", "partition", "offset",
-                                decode_metric_payload_lenient(F.col("value")).alias("d"), *extra)
+        rows = with_metric_decoded_leniently(rows, "value", "d")
     return rows.select("topic", "partition", "offset", *(["host"] if with_host else []),
                        keep_rows(F.col("d")))
 

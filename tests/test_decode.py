@@ -7,7 +7,7 @@ from conftest import arrow_rows
 from helpers import envelopes
 from metricguard.operators import decode as D
 from metricguard.plans import decoding
-from metricguard.functions.json import decode_metric_payload, decode_metric_payload_lenient
+from metricguard.functions.json import with_metric_decoded, with_metric_decoded_leniently
 
 BASE = b'{"timestamp":1.5,"component_id":"RAM","value":96.0,"unit":"%"}'
 
@@ -48,8 +48,7 @@ CASES = [
 
 def test_strict_and_lenient_match_plain_python(spark):
     df = spark.createDataFrame([(i, c) for i, c in enumerate(CASES)], "i int, v binary")
-    rows = df.select("i", "v", decode_metric_payload(F.col("v")).alias("d"),
-                     decode_metric_payload_lenient(F.col("v")).alias("l")).orderBy("i").collect()
+    rows = with_metric_decoded_leniently(with_metric_decoded(df, "v", "d"), "v", "l").orderBy("i").collect()
     for r in rows:
         reason, fields = brute.strict_metric(r["v"])
         assert r["d"]["reason"] == reason, (r["v"], r["d"])
@@ -65,7 +64,7 @@ def test_strict_and_lenient_match_plain_python(spark):
 def test_strict_reasons(spark):
     df = spark.createDataFrame([(c,) for c in CASES], "v binary")
     reasons = {r["v"]: r["reason"] for r in
-               df.select("v", decode_metric_payload(F.col("v"))["reason"].alias("reason")).collect()}
+               with_metric_decoded(df, "v", "d").select("v", "d.reason").collect()}
     assert reasons[BASE] is None
     assert reasons[None] == "null"
     assert reasons[b""] == "empty"
@@ -127,6 +126,6 @@ def test_classify_and_mismatch(spark):
 
 def test_no_trailing_text_is_accepted_even_after_a_closing_bracket(spark):
     df = spark.createDataFrame([(BASE + b'],"x"]',), (BASE + b"\t",)], "v binary")
-    got = [r[0] for r in df.select(decode_metric_payload(F.col("v"))["reason"]).collect()]
+    got = [r[0] for r in with_metric_decoded(df, "v", "d").select("d.reason").collect()]
     assert got == ["syntax", None]
     assert not math.isnan(1.0)

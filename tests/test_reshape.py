@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 import brute
-from metricguard.functions.json import decode_metric_payload
+from metricguard.functions.json import with_metric_decoded
 from metricguard.plans import ingest, retention
 from metricguard.operators import reshape as RS
 
@@ -23,8 +23,8 @@ def test_snapshot_fixture(spark):
 def test_ingest_round_trip(spark, tables_dir):
     records = ingest.ingest_snapshots(spark, tables_dir)
     metrics = ingest.snapshots_to_metrics(spark, tables_dir)
-    decoded = records.select("snapshot_row", "seq", "partition", "key",
-                             decode_metric_payload(F.col("payload").cast("binary")).alias("d"))
+    decoded = with_metric_decoded(records.select("snapshot_row", "seq", "partition", "key",
+                                                 F.col("payload").cast("binary").alias("bytes")), "bytes", "d")
     joined = decoded.join(metrics, on=["snapshot_row", "seq"])
     bad = joined.where(F.col("d.reason").isNull() & (
         (F.col("d.value") != F.col("value")) | (F.col("d.component_id") != F.col("component_id"))
@@ -38,7 +38,8 @@ def test_ingest_round_trip(spark, tables_dir):
 
 def test_write_metrics_round_trip(spark, tables_dir):
     encoded = ingest.write_metrics(spark, tables_dir)
-    back = encoded.select("partition", "offset", decode_metric_payload(F.col("payload").cast("binary")).alias("d"))
+    back = with_metric_decoded(encoded.select("partition", "offset", F.col("payload").cast("binary").alias("bytes")),
+                               "bytes", "d")
     from metricguard.plans import decoding
     original = decoding.decode_metrics(spark, tables_dir)
     joined = back.join(original, on=["partition", "offset"])

@@ -86,8 +86,9 @@ def test_alerting_job_uses_closed_windows(spark, tables_dir):
     assert _count(rows, "memory_pressure") == exp_mem
     encoded = alerts.write_alerts(spark, tables_dir)
     assert encoded.count() == len(rows)
-    from metricguard.functions.json import decode_alert_payload
-    bad = encoded.select(decode_alert_payload(F.col("payload").cast("binary")).alias("a")).where("a is null")
+    from metricguard.functions.json import with_alert_decoded
+    bad = with_alert_decoded(encoded.select(F.col("payload").cast("binary").alias("bytes")), "bytes", "a") \
+        .where("a is null")
     assert bad.count() == 0
 
 
