@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricguard.functions.text import header_value, utf8_text
+from metricguard.session import ensure_checkpoint_dir
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -51,3 +52,15 @@ def read_records(envelopes: DataFrame) -> DataFrame:
     rows = with_record_text(envelopes).select(
         "topic", "partition", "offset", "record_time", "record_key", "payload", "host")
     return distinct_records(rows)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a job that reads it in several passes.
+
+    Written to the shared checkpoint folder (``spark.checkpoint.dir``), which
+    cuts the lineage, so a lost executor does not re-run the scan and JSON
+    decoding; kept in memory and on local disk if no such folder is set.
+    """
+    if ensure_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist()

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricguard.operators.records import distinct_records
+from metricguard.operators.records import distinct_records, materialize
 from metricguard.operators.windows import stats_aggregates, window_end, window_start
 
 BUCKET_BITS = 21
@@ -77,14 +77,22 @@ def prefix_max(rows: DataFrame, keys: list[str], pos: str, value: str, out: str,
     return result.drop("_pm_local", "_pm_before", "_pm_total", BUCKET)
 
 
-def replay(readings: DataFrame) -> DataFrame:
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """Readings once per position, computed once (the replay reads them twice:
+    for bucket maxima and for the rows themselves)."""
+    rows = readings.withColumn(BUCKET, bucket_of(F.col("offset")))
+    return materialize(distinct_records(rows, cluster_by=["topic", "partition", BUCKET]))
+
+
+def replay(readings: DataFrame, distinct: bool = False) -> DataFrame:
     """Distinct readings with a record key, plus ``stream_time`` (running max of
     record_time in offset order within the partition) and ``final_time`` (the
     partition's last stream time).  Invalid and null-key records never move time.
+
+    ``distinct=True`` says ``readings`` came from ``distinct_readings``.
     """
-    rows = (readings.where(F.col("record_key").isNotNull())
-            .withColumn(BUCKET, bucket_of(F.col("offset"))))
-    rows = distinct_records(rows, cluster_by=["topic", "partition", BUCKET])
+    rows = readings if distinct else distinct_readings(readings)
+    rows = rows.where(F.col("record_key").isNotNull())
     return prefix_max(rows, ["topic", "partition"], "offset", "record_time", "stream_time",
                       total="final_time")
 

@@ -135,10 +135,10 @@ def job_alerts(envelopes: DataFrame) -> DataFrame:
     """The alerting job over a topic dump: instant alerts for every valid record,
     window rules on closed windows only (40 s with 15 s grace, 1 h with 1 s),
     with an ``alert_time`` column (sample time or window end)."""
-    readings = valid_readings(envelopes)
-    instant = RU.instant_alerts(distinct_records(readings), extra=("record_time",)) \
+    readings = R.distinct_readings(valid_readings(envelopes))
+    instant = RU.instant_alerts(readings, extra=("record_time",)) \
         .withColumnRenamed("record_time", "alert_time")
-    replayed = R.replay(readings)
+    replayed = R.replay(readings, distinct=True)
     closed40 = R.closed_windows(replayed, 40, 15)
     closed_hour = R.closed_windows(replayed, 3600, 1, with_min_max=False)
     windowed = RU.evaluate_rules(closed40, with_order=False)

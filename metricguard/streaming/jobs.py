@@ -143,7 +143,7 @@ class AlertingHandler(TopicHandler):
 
     def _windows(self, spark, readings, batch_id) -> list[DataFrame]:
         carry = self.clock.read(spark, batch_id)
-        replayed = (join_small(R.replay(readings), carry, on=["topic", "partition"], how="left")
+        replayed = (join_small(R.replay(readings, distinct=True), carry, on=["topic", "partition"], how="left")
                     .withColumn("stream_time", F.greatest("stream_time", "clock")).drop("clock")
                     .persist())
         try:

@@ -58,7 +58,9 @@ def test_windows_before_1970_and_nan(spark):
 
 def test_window_stats_single_shuffle(spark, small_dir):
     plan = plans.window_stats(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") <= 1, plan
+    # One hash shuffle groups windows and removes copies at once (a round-robin
+    # spread of a one-split scan may precede it).
+    assert plan.count("Exchange hashpartitioning") == 1, plan
 
 
 def test_prefix_max_matches_brute_force_across_bucket_levels(spark):
