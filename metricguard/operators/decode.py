@@ -20,14 +20,14 @@ DECODED_COLUMNS = ["topic", "partition", "offset", "record_key", "record_time",
                    "event_time", "component_id", "value", "unit"]
 
 
-def _strict(envelopes: DataFrame, with_host: bool = False) -> DataFrame:
+def _strict(envelopes: DataFrame, with_host: bool = False, extra: list[str] | None = None) -> DataFrame:
     spark = envelopes.sparkSession
-    extra = [header_value(F.col("headers"), "host").alias("host")] if with_host else []
+    host = [header_value(F.col("headers"), "host").alias("host")] if with_host else []
     rows = spread_small_scan(envelopes).select(
         "topic", "partition", "offset", "value",
         utf8_text(F.col("key")).alias("record_key"),
         F.col("timestamp").alias("record_time"),
-        *extra,
+        *host, *(extra or []),
     )
     with last_duplicate_key_wins(spark):
         return with_metric_decoded(rows, "value", "d")
@@ -58,14 +58,20 @@ def rejected_metrics(envelopes: DataFrame) -> DataFrame:
     return distinct_records(rows)
 
 
-def quarantine_metrics(envelopes: DataFrame) -> DataFrame:
-    """Every record once, with status 'valid' (typed fields) or 'rejected' (reason)."""
-    rows = _strict(envelopes).select(
+def quarantine_metrics(envelopes: DataFrame, with_sender: bool = False) -> DataFrame:
+    """Every record once, with status 'valid' (typed fields) or 'rejected' (reason).
+
+    ``with_sender`` adds the sending host and agent version from the headers."""
+    sender = [header_value(F.col("headers"), "host").alias("host"),
+              header_value(F.col("headers"), "agent").alias("agent")] if with_sender else []
+    source = envelopes.select("*", *sender) if with_sender else envelopes
+    rows = _strict(source, extra=["host", "agent"] if with_sender else []).select(
         "topic", "partition", "offset",
         F.when(F.col("d.reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
         F.col("d.reason").alias("reason"),
         F.when(F.col("d.reason").isNull(), F.col("record_key")).alias("record_key"),
         "d.component_id", "d.value", "d.event_time", "record_time",
+        *(["host", "agent"] if with_sender else []),
     )
     return distinct_records(rows)
 

@@ -30,3 +30,13 @@ def decode_quality_hourly(quarantine: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("records")))
     hour_total = F.sum("records").over(Window.partitionBy("hour_start"))
     return counts.withColumn("share", F.col("records") / hour_total)
+
+
+def decode_quality_by_host(quarantine_with_sender: DataFrame) -> DataFrame:
+    """Records per sending host, agent version and outcome, with the outcome's
+    share of the host's records; finds agents that send malformed readings."""
+    outcome = F.when(F.col("status") == "valid", F.lit("valid")).otherwise(F.col("reason"))
+    counts = (quarantine_with_sender.groupBy("host", "agent", outcome.alias("outcome"))
+              .agg(F.count(F.lit(1)).alias("records")))
+    host_total = F.sum("records").over(Window.partitionBy("host"))
+    return counts.withColumn("share", F.col("records") / host_total)

@@ -57,3 +57,8 @@ def decode_quality_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical records delivered at several offsets (producer retries)."""
     return Q.duplicate_deliveries(metric_log(spark, tables_dir))
+
+
+def decode_quality_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoding outcomes per sending host and agent version."""
+    return Q.decode_quality_by_host(D.quarantine_metrics(metric_log(spark, tables_dir), with_sender=True))

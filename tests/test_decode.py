@@ -129,3 +129,23 @@ def test_no_trailing_text_is_accepted_even_after_a_closing_bracket(spark):
     got = [r[0] for r in with_metric_decoded(df, "v", "d").select("d.reason").collect()]
     assert got == ["syntax", None]
     assert not math.isnan(1.0)
+
+
+def test_decode_quality_by_host(spark, tables_dir):
+    rows = decoding.decode_quality_by_host(spark, tables_dir).collect()
+    distinct = brute.distinct_positions(arrow_rows(tables_dir, "metric_log"))
+    assert sum(r["records"] for r in rows) == len(distinct)
+    by_host = {}
+    for r in rows:
+        by_host.setdefault(r["host"], 0.0)
+        by_host[r["host"]] += r["share"]
+    assert all(abs(v - 1.0) < 1e-9 for v in by_host.values())
+    exp = {}
+    for r in distinct:
+        reason = brute.strict_metric(r["value"])[0] or "valid"
+        key = (brute.host_of(r["headers"]), reason)
+        exp[key] = exp.get(key, 0) + 1
+    got = {}
+    for r in rows:
+        got[(r["host"], r["outcome"])] = got.get((r["host"], r["outcome"]), 0) + r["records"]
+    assert got == exp
