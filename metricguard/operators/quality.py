@@ -12,9 +12,10 @@ def duplicate_deliveries(envelopes: DataFrame) -> DataFrame:
     """Groups of identical (partition, key, value) records at two or more offsets.
 
     Copies at one offset are the same record, so distinct offsets are counted."""
-    groups = (envelopes.where(F.col("value").isNotNull())
-              .groupBy("partition", "key", "value")
-              .agg(F.count_distinct("offset").alias("copies"),
+    offsets = (envelopes.where(F.col("value").isNotNull())
+               .select("partition", "key", "value", "offset").distinct())
+    groups = (offsets.groupBy("partition", "key", "value")
+              .agg(F.count(F.lit(1)).alias("copies"),
                    F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")))
     return groups.where(F.col("copies") >= 2).select(
         "partition", utf8_text(F.col("key")).alias("record_key"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from metricguard.functions.text import header_value, utf8_text
 from metricguard.session import ensure_checkpoint_dir
@@ -16,17 +17,32 @@ from metricguard.session import ensure_checkpoint_dir
 POSITION = ["topic", "partition", "offset"]
 
 
+def _groupable(dt: T.DataType) -> bool:
+    if isinstance(dt, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(dt, T.StructType):
+        return all(_groupable(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return _groupable(dt.elementType)
+    return True
+
+
 def distinct_records(df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
     """Keep one row per topic position.
 
-    With ``cluster_by`` the rows are first hash-partitioned on those columns
-    (which must be functions of the record, such as its key and window), so a
-    following aggregation on ``cluster_by`` reuses the same shuffle: copies of
-    a record always share these values and meet in one task.
+    Rows at one position are exact copies, so when every column can be a
+    grouping key the whole row is de-duplicated (a hash aggregate); otherwise
+    one row is kept per position.  With ``cluster_by`` the rows are first
+    hash-partitioned on those columns (functions of the record, such as its
+    key and window), so a following aggregation on ``cluster_by`` reuses the
+    same shuffle: copies of a record share these values and meet in one task.
     """
+    whole_row = all(_groupable(f.dataType) for f in df.schema.fields)
     if cluster_by:
-        return df.repartition(*cluster_by).dropDuplicates(cluster_by + POSITION)
-    return df.dropDuplicates(POSITION)
+        df = df.repartition(*cluster_by)
+    if whole_row:
+        return df.distinct()
+    return df.dropDuplicates((cluster_by or []) + POSITION)
 
 
 def record_key(df: DataFrame) -> Column:

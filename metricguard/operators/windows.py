@@ -59,21 +59,23 @@ def _finish(df: DataFrame, seconds: int, keys: list[str], with_min_max: bool) ->
 
 
 def window_stats(readings: DataFrame, seconds: int = WINDOW_SECONDS, by: tuple[str, ...] = (),
-                 with_min_max: bool = True) -> DataFrame:
+                 with_min_max: bool = True, distinct: bool = False) -> DataFrame:
     """Statistics per (by..., record_key, window), all windows, late readings included.
 
     ``readings`` may still hold copied rows; they are removed inside the same
-    shuffle that groups the windows.
+    shuffle that groups the windows.  ``distinct=True`` says they hold none,
+    and the windows are grouped with a map-side partial aggregation instead.
     """
     keys = list(by) + ["record_key"]
     rows = (readings.where(F.col("record_key").isNotNull())
             .select(*keys, "topic", "partition", "offset", "value",
                     window_start(F.col("record_time"), seconds).alias("window_start")))
-    rows = distinct_records(rows, cluster_by=keys + ["window_start"])
+    if not distinct:
+        rows = distinct_records(rows, cluster_by=keys + ["window_start"])
     agg = rows.groupBy(*keys, "window_start").agg(*stats_aggregates(with_min_max=with_min_max))
     return _finish(agg, seconds, keys, with_min_max)
 
 
-def hourly_mean(readings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def hourly_mean(readings: DataFrame, by: tuple[str, ...] = (), distinct: bool = False) -> DataFrame:
     """count, sum and average per record key and hour, for every key."""
-    return window_stats(readings, HOUR_SECONDS, by=by, with_min_max=False)
+    return window_stats(readings, HOUR_SECONDS, by=by, with_min_max=False, distinct=distinct)

@@ -9,7 +9,6 @@ from metricguard.operators import replay as R
 from metricguard.operators import rules as RU
 from metricguard.operators import windows as W
 from metricguard.operators.decode import decode_metrics, valid_readings
-from metricguard.operators.records import distinct_records
 from metricguard.operators.reshape import encode_alerts
 from metricguard.schemas import ALERT_COLUMNS
 from metricguard.sources.tables import read_table
@@ -59,10 +58,10 @@ def evaluate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Union of the five rules' alerts over all windows, duplicates kept."""
-    readings = valid_readings(_log(spark, tables_dir))
-    instant = RU.instant_alerts(distinct_records(readings))
-    windowed = RU.evaluate_rules(W.window_stats(readings, 40), with_order=False)
-    hourly = RU.window_alerts(W.hourly_mean(readings), RU.MEMORY_PRESSURE)
+    readings = R.distinct_readings(valid_readings(_log(spark, tables_dir)))
+    instant = RU.instant_alerts(readings)
+    windowed = RU.evaluate_rules(W.window_stats(readings, 40, distinct=True), with_order=False)
+    hourly = RU.window_alerts(W.hourly_mean(readings, distinct=True), RU.MEMORY_PRESSURE)
     return RU.union_all([instant, windowed, hourly])
 
 
@@ -102,14 +101,10 @@ def evaluate_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     if len(rows) > MAX_RULES:
         raise ValueError(f"rule table has more than {MAX_RULES} enabled rules")
     rules = rules_from_table(rows)
-    readings = valid_readings(_log(spark, tables_dir))
-    parts = []
-    per_reading = [r for r in rules if r.window_seconds == 0]
-    if per_reading:
-        distinct = distinct_records(readings)
-        parts += [RU.instant_alerts(distinct, r) for r in per_reading]
+    readings = R.distinct_readings(valid_readings(_log(spark, tables_dir)))
+    parts = [RU.instant_alerts(readings, r) for r in rules if r.window_seconds == 0]
     for seconds in sorted({r.window_seconds for r in rules if r.window_seconds > 0}):
-        stats = W.window_stats(readings, seconds)
+        stats = W.window_stats(readings, seconds, distinct=True)
         group = tuple(r for r in rules if r.window_seconds == seconds)
         parts.append(RU.evaluate_rules(stats, group, with_order=False))
     if not parts:
@@ -119,11 +114,11 @@ def evaluate_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alerts_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert counts per sending host and rule, windows grouped by host."""
-    readings = valid_readings(_log(spark, tables_dir), with_host=True)
-    instant = RU.instant_alerts(distinct_records(readings), extra=("host", "record_time"))
-    windowed = RU.evaluate_rules(W.window_stats(readings, 40, by=("host",)), extra=("host",),
+    readings = R.distinct_readings(valid_readings(_log(spark, tables_dir), with_host=True))
+    instant = RU.instant_alerts(readings, extra=("host", "record_time"))
+    windowed = RU.evaluate_rules(W.window_stats(readings, 40, by=("host",), distinct=True), extra=("host",),
                                  with_order=False).withColumn("record_time", F.lit(None).cast("timestamp"))
-    hourly = RU.window_alerts(W.hourly_mean(readings, by=("host",)), RU.MEMORY_PRESSURE,
+    hourly = RU.window_alerts(W.hourly_mean(readings, by=("host",), distinct=True), RU.MEMORY_PRESSURE,
                               extra=("host",)).withColumn("record_time", F.lit(None).cast("timestamp"))
     alerts = RU.union_all([instant, windowed, hourly])
     return (alerts.groupBy("host", "rule")
@@ -155,3 +150,8 @@ def alerting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job's alerts as keyed compact JSON records for the alerts topic."""
     return encode_alerts(job_alerts(_log(spark, tables_dir)))
+
+
+def append_alert_records(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Append the job's alerts as keyed JSON records to a folder standing for the alerts topic."""
+    write_alerts(spark, tables_dir).select("key", "payload").write.mode("append").parquet(folder)
