@@ -18,7 +18,7 @@ from metricguard.operators import rules as RU
 from metricguard.operators import views as V
 from metricguard.operators.decode import lenient_readings, quarantine_metrics, valid_readings
 from metricguard.operators.joins import join_small
-from metricguard.operators.records import distinct_records
+from metricguard.operators.records import distinct_records, materialize
 from metricguard.operators.windows import window_end, window_start
 from metricguard.schemas import ALERT_COLUMNS
 from metricguard.streaming.state import BatchOutput, VersionedTable
@@ -58,12 +58,9 @@ class TopicHandler:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marks = self.marks.read(spark, batch_id)
-        fresh = fresh_rows(batch, marks, ["topic", "partition"], "offset").persist()
-        try:
-            self.process(spark, fresh, batch_id)
-            self.marks.write(batch_id, advance_marks(marks, fresh, ["topic", "partition"], "offset"))
-        finally:
-            fresh.unpersist()
+        fresh = fresh_rows(batch, marks, ["topic", "partition"], "offset")
+        self.process(spark, fresh, batch_id)
+        self.marks.write(batch_id, advance_marks(marks, fresh, ["topic", "partition"], "offset"))
 
     def process(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
@@ -131,36 +128,30 @@ class AlertingHandler(TopicHandler):
         self.alerts = BatchOutput(f"{self.work_dir}/out/alerts")
 
     def process(self, spark, fresh, batch_id):
-        readings = distinct_records(valid_readings(fresh)).persist()
-        try:
-            outputs = [RU.instant_alerts(readings)] if self.instant else []
-            if self.branches:
-                outputs += self._windows(spark, readings, batch_id)
-            if outputs:
-                self.alerts.write(batch_id, RU.union_all(outputs).select(*ALERT_COLUMNS))
-        finally:
-            readings.unpersist()
+        readings = R.distinct_readings(valid_readings(fresh))
+        outputs = [RU.instant_alerts(readings)] if self.instant else []
+        if self.branches:
+            outputs += self._windows(spark, readings, batch_id)
+        if outputs:
+            self.alerts.write(batch_id, RU.union_all(outputs).select(*ALERT_COLUMNS))
 
     def _windows(self, spark, readings, batch_id) -> list[DataFrame]:
         carry = self.clock.read(spark, batch_id)
-        replayed = (join_small(R.replay(readings, distinct=True), carry, on=["topic", "partition"], how="left")
-                    .withColumn("stream_time", F.greatest("stream_time", "clock")).drop("clock")
-                    .persist())
-        try:
-            batch_clock = replayed.select("topic", "partition", F.col("final_time").alias("clock"))
-            self.clock.write(batch_id, carry.unionByName(batch_clock)
-                             .groupBy("topic", "partition").agg(F.max("clock").alias("clock")))
-            clock = self.clock.read(spark, batch_id + 1)
-            outputs = []
-            for branch in self.branches:
-                closed = branch.step(spark, replayed, clock, batch_id)
-                if branch.seconds == RU.MEMORY_PRESSURE.window_seconds:
-                    outputs.append(RU.window_alerts(closed, RU.MEMORY_PRESSURE))
-                else:
-                    outputs.append(RU.evaluate_rules(closed, with_order=False))
-            return outputs
-        finally:
-            replayed.unpersist()
+        replayed = materialize(
+            join_small(R.replay(readings, distinct=True), carry, on=["topic", "partition"], how="left")
+            .withColumn("stream_time", F.greatest("stream_time", "clock")).drop("clock"))
+        batch_clock = replayed.select("topic", "partition", F.col("final_time").alias("clock"))
+        self.clock.write(batch_id, carry.unionByName(batch_clock)
+                         .groupBy("topic", "partition").agg(F.max("clock").alias("clock")))
+        clock = self.clock.read(spark, batch_id + 1)
+        outputs = []
+        for branch in self.branches:
+            closed = branch.step(spark, replayed, clock, batch_id)
+            if branch.seconds == RU.MEMORY_PRESSURE.window_seconds:
+                outputs.append(RU.window_alerts(closed, RU.MEMORY_PRESSURE))
+            else:
+                outputs.append(RU.evaluate_rules(closed, with_order=False))
+        return outputs
 
     def result(self, spark) -> DataFrame:
         return self.alerts.read(spark, ALERTS).select(*ALERT_COLUMNS)
