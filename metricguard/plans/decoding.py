@@ -62,3 +62,11 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_quality_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoding outcomes per sending host and agent version."""
     return Q.decode_quality_by_host(D.quarantine_metrics(metric_log(spark, tables_dir), with_sender=True))
+
+
+def write_quarantine(spark: SparkSession, tables_dir: str, readings_path: str, quarantine_path: str) -> None:
+    """Write decoded readings to one table and rejected records, with payload
+    and reason, to a quarantine table (both appended)."""
+    log = metric_log(spark, tables_dir)
+    D.decode_metrics(log).write.mode("append").parquet(readings_path)
+    D.rejected_metrics(log).write.mode("append").parquet(quarantine_path)

@@ -149,3 +149,14 @@ def test_decode_quality_by_host(spark, tables_dir):
     for r in rows:
         got[(r["host"], r["outcome"])] = got.get((r["host"], r["outcome"]), 0) + r["records"]
     assert got == exp
+
+
+def test_write_quarantine_splits_every_record(spark, tables_dir, scratch):
+    import os
+    readings, quarantine = os.path.join(scratch, "readings"), os.path.join(scratch, "quarantine")
+    decoding.write_quarantine(spark, tables_dir, readings, quarantine)
+    distinct = brute.distinct_positions(arrow_rows(tables_dir, "metric_log"))
+    n_readings = spark.read.parquet(readings).count()
+    rejected = spark.read.parquet(quarantine)
+    assert rejected.where("reason is null").count() == 0
+    assert n_readings + rejected.count() == len(distinct)
