@@ -27,22 +27,18 @@ def _groupable(dt: T.DataType) -> bool:
     return True
 
 
-def distinct_records(df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+def distinct_records(df: DataFrame) -> DataFrame:
     """Keep one row per topic position.
 
     Rows at one position are exact copies, so when every column can be a
     grouping key the whole row is de-duplicated (a hash aggregate); otherwise
-    one row is kept per position.  With ``cluster_by`` the rows are first
-    hash-partitioned on those columns (functions of the record, such as its
-    key and window), so a following aggregation on ``cluster_by`` reuses the
-    same shuffle: copies of a record share these values and meet in one task.
+    one row is kept per position.  Either way Spark removes copies inside
+    each task before the shuffle, so even a record copied a great many times
+    sends at most one row per task across the network.
     """
-    whole_row = all(_groupable(f.dataType) for f in df.schema.fields)
-    if cluster_by:
-        df = df.repartition(*cluster_by)
-    if whole_row:
+    if all(_groupable(f.dataType) for f in df.schema.fields):
         return df.distinct()
-    return df.dropDuplicates((cluster_by or []) + POSITION)
+    return df.dropDuplicates(POSITION)
 
 
 def record_key(df: DataFrame) -> Column:

@@ -58,9 +58,9 @@ def prefix_max(rows: DataFrame, keys: list[str], pos: str, value: str, out: str,
     at most (``inclusive``) or below this row's, and optionally ``total`` =
     max(value) over all rows of the keys.
 
-    ``pos`` is a non-negative long of ``bits`` significant bits.  If ``rows``
-    already has the ``BUCKET`` column (``bucket_of(pos)``) and is partitioned
-    by ``keys + [BUCKET]``, no extra shuffle of the rows is needed.
+    ``pos`` is a long of ``bits`` significant bits, unique within ``keys``
+    for inclusive use.  ``rows`` may already carry the ``BUCKET`` column
+    (``bucket_of(pos)``).
     """
     if BUCKET not in rows.columns:
         rows = rows.withColumn(BUCKET, bucket_of(F.col(pos)))
@@ -81,7 +81,7 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     """Readings once per position, computed once (the replay reads them twice:
     for bucket maxima and for the rows themselves)."""
     rows = readings.withColumn(BUCKET, bucket_of(F.col("offset")))
-    return materialize(distinct_records(rows, cluster_by=["topic", "partition", BUCKET]))
+    return materialize(distinct_records(rows))
 
 
 def replay(readings: DataFrame, distinct: bool = False) -> DataFrame:

@@ -62,16 +62,18 @@ def window_stats(readings: DataFrame, seconds: int = WINDOW_SECONDS, by: tuple[s
                  with_min_max: bool = True, distinct: bool = False) -> DataFrame:
     """Statistics per (by..., record_key, window), all windows, late readings included.
 
-    ``readings`` may still hold copied rows; they are removed inside the same
-    shuffle that groups the windows.  ``distinct=True`` says they hold none,
-    and the windows are grouped with a map-side partial aggregation instead.
+    ``readings`` may still hold copied rows; they are removed first (a
+    shuffle on the record position, which no key can skew), then windows are
+    aggregated partially in every task before the shuffle on the window key,
+    so a hot key or hour costs no single task more than its share.
+    ``distinct=True`` says the readings hold no copies.
     """
     keys = list(by) + ["record_key"]
     rows = (readings.where(F.col("record_key").isNotNull())
             .select(*keys, "topic", "partition", "offset", "value",
                     window_start(F.col("record_time"), seconds).alias("window_start")))
     if not distinct:
-        rows = distinct_records(rows, cluster_by=keys + ["window_start"])
+        rows = distinct_records(rows)
     agg = rows.groupBy(*keys, "window_start").agg(*stats_aggregates(with_min_max=with_min_max))
     return _finish(agg, seconds, keys, with_min_max)
 

@@ -56,11 +56,20 @@ def test_windows_before_1970_and_nan(spark):
     assert all(math.isnan(disk[c]) for c in ("sum", "min", "max", "average"))
 
 
-def test_window_stats_single_shuffle(spark, small_dir):
+def test_window_stats_pre_aggregate_before_shuffles(spark, small_dir):
     plan = plans.window_stats(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    # One hash shuffle groups windows and removes copies at once (a round-robin
-    # spread of a one-split scan may precede it).
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    # Copies are removed on the position, then windows are summed partially
+    # in every task before the shuffle on the window key.
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert "partial_sum" in plan
+
+
+def test_heavily_copied_record_counts_once(spark):
+    # One record copied thousands of times across input partitions.
+    rows = [("RAM", payload("RAM", 50), 0, 1, 0)] * 3000 + [("RAM", payload("RAM", 70), 0, 2, 1)]
+    env = envelopes(spark, rows).repartition(8)
+    stats = W.window_stats(valid_readings(env), 40).collect()
+    assert [(r["count"], r["sum"]) for r in stats] == [(2, 120.0)]
 
 
 def test_prefix_max_matches_brute_force_across_bucket_levels(spark):
