@@ -16,8 +16,13 @@ from metricguard.session import ensure_checkpoint_dir
 
 
 def number_rows(df: DataFrame, order: list, out: str = "row_number") -> DataFrame:
-    """Add ``out`` = 1-based position of each row in ``order``."""
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Add ``out`` = 1-based position of each row in ``order``.
+
+    A per-row id ends the ordering, so many identical rows can still be split
+    over several range partitions."""
+    order = list(order) + [F.col("_tie")]
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(*order).sortWithinPartitions(*order))
     if ensure_checkpoint_dir(df.sparkSession):
         # Fix partition contents so both uses below see the same rows, and cut
         # the lineage so a lost executor does not redo the sort.
@@ -32,4 +37,4 @@ def number_rows(df: DataFrame, order: list, out: str = "row_number") -> DataFram
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (indexed.join(F.broadcast(starts), on="_part")
             .withColumn(out, F.col("_start") + local + F.lit(1))
-            .drop("_part", "_mono", "_start"))
+            .drop("_part", "_mono", "_start", "_tie"))

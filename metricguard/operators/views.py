@@ -1,9 +1,9 @@
 """Dashboard views: latest gauges, recent history, message count and rate.
 
 "Latest" and "last n" follow arrival order: offset, then partition.  Top-n
-selections rank with ``dense_rank`` so that copies of one record (same
-position) tie; Spark then keeps only the top ranks inside each task before
-any shuffle, and the few survivors are de-duplicated afterwards.
+selections first drop copies of a record (removed inside each task before
+the shuffle), then rank with ``row_number``; Spark keeps only the top n of
+each task before the shuffle to the group, so a hot host costs nothing extra.
 """
 
 from __future__ import annotations
@@ -44,12 +44,14 @@ def latest_values_by_host(lenient_with_host: DataFrame) -> DataFrame:
 
 
 def _last_n(rows: DataFrame, n: int, by: list[str]) -> DataFrame:
+    # Copies of a record are removed first (pre-aggregated in each task), so
+    # the ranking sees each position once and keeps exactly n per group.
+    unique = rows.distinct()
     newest_first = Window.partitionBy(*by).orderBy(F.col("offset").desc(), F.col("partition").desc())
-    kept = (rows.withColumn("_rank", F.dense_rank().over(newest_first))
-            .where(F.col("_rank") <= n)
-            .dropDuplicates(by + ["partition", "offset"]))
+    kept = (unique.withColumn("_rank", F.row_number().over(newest_first))
+            .where(F.col("_rank") <= n))
     oldest_first = Window.partitionBy(*by).orderBy("offset", "partition")
-    return kept.withColumn("position", F.row_number().over(oldest_first))
+    return kept.withColumn("position", F.row_number().over(oldest_first)).drop("_rank")
 
 
 def recent_samples(lenient: DataFrame, n: int = 60) -> DataFrame:
