@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metricguard.operators import archive as A
 from metricguard.operators import views as V
 from metricguard.operators.decode import lenient_readings
+from metricguard.operators.records import materialize
 from metricguard.sources.tables import read_table
 
 MESSAGE_COUNT_SQL = """
@@ -68,7 +69,8 @@ def throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_state(envelopes: DataFrame, archive_lines: DataFrame) -> DataFrame:
     """One row with everything the dashboard shows."""
     spark = envelopes.sparkSession
-    lenient = lenient_readings(envelopes)
+    # Both the chart and the gauges read the decoded rows: decode them once.
+    lenient = materialize(lenient_readings(envelopes).select("partition", "offset", "component_id", "value"))
     history = V.recent_samples(lenient).agg(F.transform(
         F.array_sort(F.collect_list(F.struct("position", "value"))), lambda s: s["value"]))
     gauges = V.latest_values(lenient).select(F.struct("ram", "disk"))
