@@ -88,9 +88,12 @@ class WindowBranch:
                   .groupBy(*WINDOW_KEYS).agg(F.sum("count").alias("count"), F.sum("sum").alias("sum"),
                                              F.min("min").alias("min"), F.max("max").alias("max"),
                                              F.max("any_nan").alias("any_nan")))
-        merged = join_small(merged, clock, on=["topic", "partition"], how="left")
         closes = F.coalesce(F.unix_micros("window_start") + F.lit((self.seconds + self.grace) * 1_000_000)
                             <= F.unix_micros("clock"), F.lit(False))
+        # Open and just-closed windows: small, and read twice below.
+        merged = materialize(join_small(merged, clock, on=["topic", "partition"], how="left")
+                             .withColumn("_closed", closes))
+        closes = F.col("_closed")
         self.state.write(batch_id, merged.where(~closes))
         emitted = merged.where(closes).select(
             "partition", "record_key", "window_start",
