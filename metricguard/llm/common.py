@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 import metricguard
@@ -57,7 +58,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
     a single row; bounds the temporary arrays of vectorised code."""
     for batch in batches:
         start = size = 0
-        lengths = pa.compute.binary_length(batch.column(column)).fill_null(0).to_pylist()
+        lengths = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
         for row, length in enumerate(lengths):
             if size and size + length > max_bytes:
                 yield batch.slice(start, row - start)
