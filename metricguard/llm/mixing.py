@@ -73,28 +73,49 @@ def thresholds(placed: DataFrame, budgets: DataFrame) -> DataFrame:
     return ends.select("source", F.col("range").alias("below"))
 
 
+def _placed(documents: DataFrame) -> DataFrame:
+    bits = _STEP_BITS * _STEPS
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - bits)
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return documents.withColumns({"size": words, "place": place,
+                                  "row_part": F.shiftright(place, bits - _STEP_BITS).cast("int")})
+
+
+def _limits(placed: DataFrame) -> DataFrame:
+    """For each source (``of``) and each first range of places (``part``): the source's
+    size and target, how often it gives every text, and the place ``below`` which it
+    gives one more.  The ranges spread a large source over the tasks of a join."""
+    targets = source_targets(placed).withColumn(
+        "whole", F.least(F.floor(F.col("target") / F.greatest("source_size", F.lit(1))), F.lit(MOST_REPEATS))).checkpoint()
+    budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
+    below = thresholds(placed, budgets).withColumnRenamed("source", "of")
+    limits = targets.join(below, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumnRenamed("source", "of")
+    return stored(limits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((1 << _STEP_BITS) - 1)))), "limits")
+
+
+def _with_copies(placed: DataFrame, limits: DataFrame) -> DataFrame:
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("row_part") == F.col("part"))
+    once_more = F.when(F.col("place") < F.col("below"), 1).otherwise(0)
+    return placed.join(limits, same).withColumn("copies", (F.col("whole") + once_more).cast("int"))
+
+
 def mix(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``size`` (words), ``source_size``, ``target`` and ``copies``: how
     often the mix takes each document, 0 to 2 times.
 
     A null or blank text has size 0.  Equal rows are taken equally often.  The
     same documents always give the same mix, however they are stored."""
-    placed = stored(documents.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _STEP_BITS * _STEPS).alias("place")), "mixing")
-    targets = source_targets(placed).withColumn(
-        "whole", F.least(F.floor(F.col("target") / F.greatest("source_size", F.lit(1))), F.lit(MOST_REPEATS))).checkpoint()
-    budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
-    below = thresholds(placed, budgets).withColumnRenamed("source", "of")
-    limits = targets.join(below, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    # A row for each source and range of places spreads a large source over the tasks of the join.
-    shift = _STEP_BITS * (_STEPS - 1)
-    limits = limits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((1 << _STEP_BITS) - 1)))) \
-        .withColumnRenamed("source", "of")
-    rows = placed.withColumn("row_part", F.shiftright("place", shift).cast("int"))
-    return rows.join(limits, F.col("source").eqNullSafe(F.col("of")) & (F.col("row_part") == F.col("part"))).select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("whole") + F.when(F.col("place") < F.col("below"), 1).otherwise(0)).cast("int").alias("copies"))
+    placed = stored(_placed(documents.select("doc_id", "source", "text")).drop("text"), "mixing")
+    return _with_copies(placed, _limits(placed)).select("doc_id", "size", "source_size", "target", "copies")
+
+
+def mixture(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` as often as ``mix`` takes them, with their columns."""
+    columns = [F.col(name) for name in ("doc_id", "source", "text")]
+    placed = stored(_placed(documents.select(*columns)).drop("text"), "mixing")
+    whole = _placed(documents.select(*columns, F.struct("*").alias("row")))
+    taken = _with_copies(whole, _limits(placed)).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
