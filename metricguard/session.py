@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,9 +62,21 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> st
     return current
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the settings that results depend on to any session.
+
+    A local session without ``spark.checkpoint.dir`` gets a new temporary
+    folder; on a cluster the setting must name a shared one."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
+    if not ensure_checkpoint_dir(spark) and spark.sparkContext.master.startswith("local"):
+        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-"))
+    return spark
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared checkpoint folder for one job run."""
-    root = ensure_checkpoint_dir(spark)
+    root = ensure_checkpoint_dir(prepare(spark))
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
