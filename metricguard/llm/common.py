@@ -12,16 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 import metricguard
-from metricguard.session import ensure_checkpoint_dir, work_folder
+from metricguard import session
 
 _SHIPPED: set[str] = set()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make the package importable in Python workers and the shared folder known.
-
-    A local session without ``spark.checkpoint.dir`` gets a new temporary
-    folder; on a cluster the setting is required."""
+    """Set the session up and make the package importable in its Python workers."""
     context = spark.sparkContext
     if context.applicationId not in _SHIPPED:
         root = os.path.dirname(metricguard.__file__)
@@ -34,9 +31,7 @@ def prepare(spark: SparkSession) -> SparkSession:
                         out.write(path, os.path.relpath(path, os.path.dirname(root)))
         context.addPyFile(archive)
         _SHIPPED.add(context.applicationId)
-    if not ensure_checkpoint_dir(spark) and context.master.startswith("local"):
-        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-"))
-    return spark
+    return session.prepare(spark)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,7 +42,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back: later steps read
     columns of files instead of repeating the work, whoever is lost meanwhile."""
     spark = prepare(df.sparkSession)
-    path = work_folder(spark, purpose)
+    path = session.work_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
