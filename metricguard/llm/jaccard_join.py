@@ -52,7 +52,9 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
         return np.zeros(0, np.int64)
     own = int(np.searchsorted(_BOUNDS, size, "right")) - 1
     sums = np.concatenate([np.zeros(1, U64), np.cumsum(mix(shingles))])
-    out, empty = [], False
+    # Two sets that agree in an empty part only still share one of their few smallest shingles.
+    smallest = mix(shingles[:size - int(-(-threshold * size // 1)) + 1])
+    out = []
     for size_class in range(own, -1, -1):  # a partner may be of a smaller class
         if (int(_BOUNDS[size_class + 1]) - 1) < threshold * size:
             break
@@ -62,11 +64,7 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
         tag = mix(np.arange(parts, dtype=U64) + U64(size_class << 32))
         full = at[1:] > at[:-1]
         out.append(mix((sums[at[1:]] - sums[at[:-1]]) ^ tag)[full])
-        empty |= not full.all()
-    if empty:
-        # Two sets may agree in empty parts only.  Both then have such a part, and
-        # one of their few smallest shingles in common.
-        out.append(mix(shingles[:size - int(-(-threshold * size // 1)) + 1] ^ U64(0x5BD1E995)))
+        out += [mix(smallest ^ empty) for empty in tag[~full]]
     return np.concatenate(out).view(np.int64)
 
 
