@@ -14,6 +14,8 @@ ascending order of document number over its files: ``part`` and ``part_start``
 from __future__ import annotations
 
 import os
+import string
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +29,8 @@ from metricguard.session import work_folder
 
 END_ID = 1
 _CACHED_WORDS = 1 << 20
+_PUNCTUATION = string.punctuation.encode()
+_LATIN_END = "\u0180"
 _BYTE_COUNTS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 BLOCK = "part int, part_start long, doc_ids array<long>, lengths array<long>, control binary, data binary"
@@ -46,8 +50,8 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters: dict[str, str] = {}
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.bytes_of = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(128, ord(_LATIN_END))}
         probe = "Some  words\té,\nöd."
         whole = np.array(self.tokenizer.encode(probe, add_special_tokens=False).ids, "<u4").tobytes()
         if b"".join(self[piece] for piece in probe.encode().split()) != whole:
@@ -60,25 +64,27 @@ class WordIds(dict):
         return cls._loaded[path]
 
     def __missing__(self, piece: bytes) -> bytes:
-        lower, stem = piece.lower(), piece[:-1]
-        if lower != piece and b"<|" not in piece:  # special tokens are matched as written
-            found = self[lower]
-        elif piece[-1:] in b".,;:!?" and stem.isalpha():
-            found = self[stem] + self[piece[-1:]]
+        stem = piece.rstrip(_PUNCTUATION)
+        if piece.isalpha():
+            ids = self._letters(piece.lower().decode())
+        elif stem != piece and stem.isalpha():
+            found = self[piece] = self[stem] + self[piece[len(stem):]]
+            return found
         else:
             text = piece.decode()
-            if text.isalpha() and text.islower() and max(text) < "ƀ" and text.lower() == text:
-                ids = [token.id for token in self.tokenizer.model.tokenize("".join(map(self._letter, text)))]
+            lower = text.lower()
+            if text.isalpha() and lower.isalpha() and max(text) < _LATIN_END:
+                ids = self._letters(lower.translate(self.bytes_of))
+            elif stem != piece and stem.decode().isalpha():
+                found = self[piece] = self[stem] + self[piece[len(stem):]]
+                return found
             else:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            found = np.array(ids, "<u4").tobytes()
-        self[piece] = found
+        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
-    def _letter(self, letter: str) -> str:
-        if letter not in self.letters:
-            self.letters[letter] = self.byte_level.pre_tokenize_str(letter)[0][0]
-        return self.letters[letter]
+    def _letters(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each with END_ID at its end, and their lengths."""
