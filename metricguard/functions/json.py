@@ -28,7 +28,7 @@ _MARKER = "\u0001metricguard-end-of-payload"
 _MARKER_JSON = '"\\u0001metricguard-end-of-payload"'
 
 # A JSON number (RFC 8259), used for numbers sent as strings.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
@@ -41,6 +41,24 @@ _NON_NUMERIC_LITERAL = r"(?s)([\[:,]\s*)(NaN|-?Infinity)(?=\s*[,\]}])" + _OUTSID
 _NON_NUMERIC_MARK = "\u0002"
 _NON_NUMERIC_REPLACEMENT = r'$1"\\u0002$2"'
 
+# Numbers whose spelling a parser would change, marked in the same way.
+_SPELLED_NUMBER = (r"(?s)([\[:,]\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,\]}])"
+                   + _OUTSIDE_STRINGS)
+_SPELLED_MARK = "\u0003"
+_SPELLED_REPLACEMENT = r'$1"\\u0003$2"'
+
+
+def _with_spelled_numbers(text: Column) -> Column:
+    """JSON text with its numbers as marked strings, if one has a fraction or exponent."""
+    return F.when(text.rlike("[0-9][.eE]"), F.regexp_replace(text, _SPELLED_NUMBER, _SPELLED_REPLACEMENT)).otherwise(text)
+
+
+def _value_text(value: Column, kind: Column) -> Column:
+    """Text of a VARIANT value: strings as they are, others as compact JSON."""
+    text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+    plain = F.when(F.startswith(text, F.lit(_SPELLED_MARK)), F.substring(text, 2, 1 << 30)).otherwise(text)
+    return F.when(kind == "STRING", plain).otherwise(F.regexp_replace(F.to_json(value), r'"\\u0003([^"]*)"', "$1"))
+
 
 def with_single_object(df: DataFrame, text: Column, out: str) -> DataFrame:
     """Add ``out``: VARIANT object when ``text`` is one standard JSON object, else null."""
@@ -143,6 +161,9 @@ def with_metric_decoded_leniently(df: DataFrame, payload: str = "value", out: st
     marked = F.regexp_replace(raw.cast("string"), _NON_NUMERIC_LITERAL, _NON_NUMERIC_REPLACEMENT)
     df = with_single_object(df, marked, "_l_obj")
     df = _with_fields(df, "_l_obj", ("component_id", "value"), "_l_")
+    # Only an id that is a number needs its spelling, from a second look at the payload.
+    spelled = F.when(F.col("_l_component_id_t").rlike(_NUMERIC_TYPES), _with_spelled_numbers(marked))
+    df = with_single_object(df, spelled, "_l_spelled")
     cid, val = F.col("_l_component_id"), F.col("_l_value")
     cid_kind, val_kind = F.col("_l_component_id_t"), F.col("_l_value_t")
     df = df.withColumn("_l_cid_text", F.try_variant_get(cid, "$", "string")) \
@@ -157,6 +178,8 @@ def with_metric_decoded_leniently(df: DataFrame, payload: str = "value", out: st
         .when((cid_kind == "STRING") & F.startswith(cid_text, F.lit(_NON_NUMERIC_MARK)),
               F.substring(cid_text, 2, 1 << 30))
         .when(cid_kind == "STRING", cid_text)
+        .when(cid_kind.rlike(_NUMERIC_TYPES), _value_text(
+            field(F.col("_l_spelled"), "component_id"), json_type(field(F.col("_l_spelled"), "component_id"))))
         .otherwise(F.to_json(cid))
     )
     value = (
@@ -207,16 +230,18 @@ def object_fields_as_text(obj: Column) -> Column:
     return F.transform_values(
         as_map,
         lambda _k, v: F.when(json_type(v) == "VOID", F.lit(None).cast("string"))
-        .when(json_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v)),
+        .otherwise(_value_text(v, json_type(v))),
     )
 
 
-def with_object_text(df: DataFrame, payload: str, out: str) -> DataFrame:
+def with_object_text(df: DataFrame, payload: str, out: str, as_spelled: bool = False) -> DataFrame:
     """Add ``out``: VARIANT object when binary ``payload`` is UTF-8 text of one
-    JSON object, else null."""
+    JSON object, else null.
+
+    ``as_spelled`` keeps numbers as they are written for ``object_fields_as_text``."""
     raw = F.col(payload)
     text = F.when(raw.isNotNull() & is_utf8(raw), raw.cast("string"))
+    text = _with_spelled_numbers(text) if as_spelled else text
     return with_single_object(df, text, out)
 
 

@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricguard.operators.joins import join_small
-
 from metricguard.functions.json import (field, json_type, keep_rows, object_fields_as_text,
                                         with_alert_decoded, with_object_text, with_single_object)
 from metricguard.functions.text import is_utf8, strip_white_space, utf8_text
 from metricguard.operators.records import distinct_records
 from metricguard.session import last_duplicate_key_wins
-from metricguard.sources.tables import spread_small_scan
 
 DEFAULT_SOURCE = "fleet-monitor"
 ARCHIVED_NAMES = ("component_id", "severity", "message", "source")
@@ -20,25 +17,25 @@ ARCHIVED_NAMES = ("component_id", "severity", "message", "source")
 
 def decode_alerts(envelopes: DataFrame) -> DataFrame:
     """Valid alert records, typed; others dropped."""
-    rows = spread_small_scan(envelopes).select(
-        "topic", "partition", "offset", "value", utf8_text(F.col("key")).alias("record_key"))
+    rows = distinct_records(envelopes.select(
+        "topic", "partition", "offset", "value", utf8_text(F.col("key")).alias("record_key")))
     with last_duplicate_key_wins(envelopes.sparkSession):
         rows = with_alert_decoded(rows, "value", "a")
     rows = rows.select("topic", "partition", "offset", "record_key", keep_rows(F.col("a")))
     rows = rows.select("topic", "partition", "offset", "record_key", "alert_time", "component_id",
                        "severity", "message")
-    return distinct_records(rows).drop("topic")
+    return rows.drop("topic")
 
 
 def read_alerts(envelopes: DataFrame) -> DataFrame:
     """Each alert record as a string key and a map of its JSON fields (null if not an object)."""
-    rows = spread_small_scan(envelopes).select(
-        "topic", "partition", "offset", "value", utf8_text(F.col("key")).alias("record_key"))
+    rows = distinct_records(envelopes.select(
+        "topic", "partition", "offset", "value", utf8_text(F.col("key")).alias("record_key")))
     with last_duplicate_key_wins(envelopes.sparkSession):
-        rows = with_object_text(rows, "value", "obj")
+        rows = with_object_text(rows, "value", "obj", as_spelled=True)
     rows = rows.select("topic", "partition", "offset", "record_key",
                        object_fields_as_text(F.col("obj")).alias("fields"))
-    return distinct_records(rows).drop("topic")
+    return rows.drop("topic")
 
 
 def archive_alerts(envelopes: DataFrame, source: str = DEFAULT_SOURCE) -> tuple[DataFrame, DataFrame]:
@@ -48,9 +45,9 @@ def archive_alerts(envelopes: DataFrame, source: str = DEFAULT_SOURCE) -> tuple[
     without ``timestamp``, plus ``source``.  Quarantine: the other records
     with their position, payload text and reason.
     """
-    rows = spread_small_scan(envelopes).select("topic", "partition", "offset", "value")
+    rows = distinct_records(envelopes.select("topic", "partition", "offset", "value"))
     with last_duplicate_key_wins(envelopes.sparkSession):
-        rows = with_object_text(rows, "value", "obj")
+        rows = with_object_text(rows, "value", "obj", as_spelled=True)
     fields = object_fields_as_text(F.col("obj"))
     kept = F.map_filter(fields, lambda k, _v: ~k.isin("timestamp", "source"))
     archived = rows.select("topic", "partition", "offset", keep_rows(F.when(
@@ -63,7 +60,7 @@ def archive_alerts(envelopes: DataFrame, source: str = DEFAULT_SOURCE) -> tuple[
     quarantine = rows.select("topic", "partition", "offset", keep_rows(F.when(
         F.col("obj").isNull(),
         F.struct(utf8_text(F.col("value")).alias("payload"), reason.alias("reason")))))
-    return distinct_records(archived).drop("topic"), distinct_records(quarantine).drop("topic")
+    return archived.drop("topic"), quarantine.drop("topic")
 
 
 def archive_text_lines(archived: DataFrame) -> DataFrame:
@@ -95,7 +92,7 @@ def tail_archive(lines: DataFrame, positions: DataFrame | None = None) -> DataFr
     rows = lines
     if positions is not None:
         saved = positions.select("file", F.col("position").alias("_from"))
-        rows = join_small(rows, saved, on=["file"], how="left") \
+        rows = rows.join(saved, on=["file"], how="left") \
             .where(F.col("pos") >= F.coalesce("_from", F.lit(0)))
     return rows.select("file", "pos", "line",
                        (F.col("pos") + F.octet_length("line") + F.lit(1)).alias("next_position"))
@@ -105,7 +102,7 @@ _NAMES = "|".join(ARCHIVED_NAMES)
 
 
 def _map_style_field(name: str):
-    pattern = rf"(?:^\{{|, ){name}=(.*?)(?=, (?:{_NAMES})=|\}}$)"
+    pattern = rf"(?s)(?:^\{{|, ){name}=(.*?)(?=, (?:{_NAMES})=|\}}\z)"
     present = F.col("line").rlike(rf"(?:^\{{|, ){name}=")
     return F.when(present, F.regexp_extract("line", pattern, 1))
 
@@ -119,7 +116,7 @@ def parse_archive_lines(clean: DataFrame) -> DataFrame:
     obj = F.col("obj")
     json_fields = [F.when(json_type(field(obj, n)) == "STRING", F.try_variant_get(field(obj, n), "$", "string"))
                    for n in names]
-    map_style = F.col("line").rlike(rf"^\{{(?:{_NAMES})=.*\}}$")
+    map_style = F.col("line").rlike(rf"(?s)^\{{(?:{_NAMES})=.*\}}\z")
     triple = F.struct(*[F.when(obj.isNotNull(), j).when(map_style, _map_style_field(n)).alias(n)
                         for j, n in zip(json_fields, names)])
     complete = F.col("t.component_id").isNotNull() & F.col("t.severity").isNotNull() \

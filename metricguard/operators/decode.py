@@ -1,7 +1,7 @@
 """Decoding metric records: strict (alerting), lenient (dashboard), quarantine.
 
-Decoding happens before de-duplication: the decoded columns are narrower than
-the raw payload, so the shuffle that removes copied rows moves less data.
+Copied records are removed before they are decoded: the shuffle this takes also
+spreads the decoding over the cluster, however the topic's files are cut.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from metricguard.functions.components import component_class
 from metricguard.functions.json import keep_rows, with_metric_decoded, with_metric_decoded_leniently
-from metricguard.functions.text import header_value, utf8_text
+from metricguard.functions.text import header_value, strip_white_space, utf8_text
 from metricguard.operators.records import distinct_records
 from metricguard.session import last_duplicate_key_wins
-from metricguard.sources.tables import spread_small_scan
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "record_key", "record_time",
                    "event_time", "component_id", "value", "unit"]
@@ -23,18 +22,18 @@ DECODED_COLUMNS = ["topic", "partition", "offset", "record_key", "record_time",
 def _strict(envelopes: DataFrame, with_host: bool = False, extra: list[str] | None = None) -> DataFrame:
     spark = envelopes.sparkSession
     host = [header_value(F.col("headers"), "host").alias("host")] if with_host else []
-    rows = spread_small_scan(envelopes).select(
+    rows = distinct_records(envelopes.select(
         "topic", "partition", "offset", "value",
         utf8_text(F.col("key")).alias("record_key"),
         F.col("timestamp").alias("record_time"),
         *host, *(extra or []),
-    )
+    ))
     with last_duplicate_key_wins(spark):
         return with_metric_decoded(rows, "value", "d")
 
 
 def valid_readings(envelopes: DataFrame, with_host: bool = False) -> DataFrame:
-    """Strictly decoded readings, not yet de-duplicated (copies still present)."""
+    """Strictly decoded readings, one per valid record."""
     cols = DECODED_COLUMNS + (["host"] if with_host else [])
     d = F.col("d")
     rows = _strict(envelopes, with_host).select(
@@ -47,7 +46,7 @@ def valid_readings(envelopes: DataFrame, with_host: bool = False) -> DataFrame:
 
 def decode_metrics(envelopes: DataFrame) -> DataFrame:
     """One row per record whose payload is a valid metric, typed; others dropped."""
-    return distinct_records(valid_readings(envelopes))
+    return valid_readings(envelopes)
 
 
 def rejected_metrics(envelopes: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def rejected_metrics(envelopes: DataFrame) -> DataFrame:
     rows = _strict(envelopes).select("topic", "partition", "offset", keep_rows(F.when(
         F.col("d.reason").isNotNull(),
         F.struct(utf8_text(F.col("value")).alias("payload"), F.col("d.reason").alias("reason")))))
-    return distinct_records(rows)
+    return rows
 
 
 def quarantine_metrics(envelopes: DataFrame, with_sender: bool = False) -> DataFrame:
@@ -73,14 +72,14 @@ def quarantine_metrics(envelopes: DataFrame, with_sender: bool = False) -> DataF
         "d.component_id", "d.value", "d.event_time", "record_time",
         *(["host", "agent"] if with_sender else []),
     )
-    return distinct_records(rows)
+    return rows
 
 
 def lenient_readings(envelopes: DataFrame, with_host: bool = False) -> DataFrame:
-    """Dashboard-style decoded rows, not yet de-duplicated."""
+    """Dashboard-style decoded rows, one per record."""
     spark = envelopes.sparkSession
     extra = [header_value(F.col("headers"), "host").alias("host")] if with_host else []
-    rows = spread_small_scan(envelopes).select("topic", "partition", "offset", "value", *extra)
+    rows = distinct_records(envelopes.select("topic", "partition", "offset", "value", *extra))
     with last_duplicate_key_wins(spark):
         rows = with_metric_decoded_leniently(rows, "value", "d")
     return rows.select("topic", "partition", "offset", *(["host"] if with_host else []),
@@ -89,7 +88,7 @@ def lenient_readings(envelopes: DataFrame, with_host: bool = False) -> DataFrame
 
 def decode_metrics_lenient(envelopes: DataFrame) -> DataFrame:
     """One row per record the dashboard reader can decode, with its defaults applied."""
-    return distinct_records(lenient_readings(envelopes))
+    return lenient_readings(envelopes)
 
 
 def classify_components(decoded: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ def classify_components(decoded: DataFrame) -> DataFrame:
 def key_payload_mismatch(decoded: DataFrame) -> DataFrame:
     """Readings whose record key is null or is not exactly the payload's component."""
     key, comp = F.col("record_key"), F.col("component_id")
-    loose_equal = F.upper(F.trim(key)) == F.upper(F.trim(comp))
+    loose_equal = F.upper(strip_white_space(key)) == F.upper(strip_white_space(comp))
     kind = (F.when(key.isNull(), F.lit("null_key"))
             .when(loose_equal, F.lit("case_or_space"))
             .otherwise(F.lit("other")))

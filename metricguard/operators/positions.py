@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricguard.operators.joins import join_small
 from metricguard.operators.records import distinct_records, read_records
 from metricguard.operators.replay import prefix_max
 
@@ -48,25 +47,29 @@ def group_positions(commits: DataFrame, group_id: str, topic: str | None = None)
             .agg(F.max_by("committed_offset", F.struct("commit_time", "committed_offset")).alias("position")))
 
 
-def read_from_positions(envelopes: DataFrame, positions: DataFrame, from_earliest: bool) -> DataFrame:
-    """Distinct records at or after their partition's position.
+def pending(envelopes: DataFrame, positions: DataFrame, from_earliest: bool) -> DataFrame:
+    """Records at or after their partition's position, copies included.
 
     Partitions without a position start at the earliest record when
     ``from_earliest``, else at the end (no rows).
     """
-    records = read_records(envelopes)
     how = "left" if from_earliest else "inner"
-    joined = join_small(records, positions, on=["topic", "partition"], how=how)
+    joined = envelopes.join(positions, on=["topic", "partition"], how=how)
     return joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
 
 
+def read_from_positions(envelopes: DataFrame, positions: DataFrame, from_earliest: bool) -> DataFrame:
+    """Distinct records at or after their partition's position."""
+    return read_records(pending(envelopes, positions, from_earliest), extra=("position",))
+
+
 def consumer_lag(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Per saved position: records at or after it, the oldest of their times and
     the partition's end offset.  ``records`` holds topic, partition, offset,
     timestamp of every topic involved."""
     distinct = distinct_records(records.select("topic", "partition", "offset", "timestamp"))
     pos = positions.select(*GROUP_KEYS, "position")
-    behind = (join_small(distinct, pos, on=["topic", "partition"])
+    behind = (distinct.join(pos, on=["topic", "partition"])
               .where(F.col("offset") >= F.col("position"))
               .groupBy(*GROUP_KEYS)
               .agg(F.count(F.lit(1)).alias("behind"), F.min("timestamp").alias("oldest_unprocessed")))

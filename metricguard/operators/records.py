@@ -56,13 +56,13 @@ def with_record_text(df: DataFrame) -> DataFrame:
     )
 
 
-def read_records(envelopes: DataFrame) -> DataFrame:
+def read_records(envelopes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct record with its envelope as text.
 
-    Columns: topic, partition, offset, record_time, record_key, payload, host.
+    Columns: topic, partition, offset, record_time, record_key, payload, host and ``extra``.
     """
     rows = with_record_text(envelopes).select(
-        "topic", "partition", "offset", "record_time", "record_key", "payload", "host")
+        "topic", "partition", "offset", "record_time", "record_key", "payload", "host", *extra)
     return distinct_records(rows)
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricguard.operators.records import distinct_records, materialize
+from metricguard.operators.records import materialize
 from metricguard.operators.windows import stats_aggregates, window_end, window_start
 
 BUCKET_BITS = 21
@@ -78,10 +78,10 @@ def prefix_max(rows: DataFrame, keys: list[str], pos: str, value: str, out: str,
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """Readings once per position, computed once (the replay reads them twice:
+    """Readings computed once (the replay reads them twice:
     for bucket maxima and for the rows themselves)."""
     rows = readings.withColumn(BUCKET, bucket_of(F.col("offset")))
-    return materialize(distinct_records(rows))
+    return materialize(rows)
 
 
 def replay(readings: DataFrame, distinct: bool = False) -> DataFrame:

@@ -43,12 +43,13 @@ def snapshots_to_metrics(snapshots: DataFrame) -> DataFrame:
 
 def _json_string(c: Column) -> Column:
     """A JSON string literal for text (quoted and escaped)."""
-    return F.regexp_extract(F.to_json(F.struct(c.alias("s"))), r'^\{"s":(.*)\}$', 1)
+    wrapped = F.to_json(F.struct(c.alias("s")))
+    return F.when(c.isNotNull(), F.substring(wrapped, F.lit(6), F.length(wrapped) - 6))
 
 
-def metric_payload(timestamp: Column, component: Column, value: Column,
+def metric_payload(timestamp: Column, component: Column, value: Column, unit: Column,
                    non_finite: str = "literal") -> Column:
-    """JSON text {"timestamp", "component_id", "value", "unit": "%"}.
+    """JSON text {"timestamp", "component_id", "value", "unit"}.
 
     ``non_finite='literal'`` writes NaN / Infinity as bare literals (what a
     Python encoder emits); ``'json'`` writes NaN as null and infinities as
@@ -64,7 +65,8 @@ def metric_payload(timestamp: Column, component: Column, value: Column,
         return F.coalesce(special, x.cast("string"), F.lit("null"))
     return F.concat(F.lit('{"timestamp": '), number(timestamp), F.lit(', "component_id": '),
                     F.coalesce(_json_string(component), F.lit("null")),
-                    F.lit(', "value": '), number(value), F.lit(', "unit": "%"}'))
+                    F.lit(', "value": '), number(value), F.lit(', "unit": '),
+                    F.coalesce(_json_string(unit), F.lit("null")), F.lit("}"))
 
 
 def ingest_snapshots(metrics: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def ingest_snapshots(metrics: DataFrame) -> DataFrame:
     return metrics.select(
         "snapshot_row", "seq", "host", F.col("component_id").alias("key"),
         key_partition(F.col("component_id")).alias("partition"),
-        metric_payload(F.col("timestamp"), F.col("component_id"), F.col("value")).alias("payload"))
+        metric_payload(F.col("timestamp"), F.col("component_id"), F.col("value"), F.lit("%")).alias("payload"))
 
 
 def encode_metrics(decoded: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def encode_metrics(decoded: DataFrame) -> DataFrame:
     return decoded.select(
         "topic", "partition", "offset", F.col("component_id").alias("key"),
         key_partition(F.col("component_id")).alias("target_partition"),
-        metric_payload(F.col("event_time"), F.col("component_id"), F.col("value"),
+        metric_payload(F.col("event_time"), F.col("component_id"), F.col("value"), F.col("unit"),
                        non_finite="json").alias("payload"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricguard.functions.components import CPU_TOTAL, DISK, RAM, is_core
+from metricguard.operators.windows import stats_aggregates
 from metricguard.schemas import ALERT_COLUMNS
 
 
@@ -53,7 +54,7 @@ CPU_OVERLOAD = Rule(
 CORE_SATURATION = Rule(
     "core_saturation", "WARNING", is_core, "average", 90.0, 40,
     lambda c: F.concat(F.lit("Core "), c, F.lit(" saturated: average "), _num("average"),
-                       F.lit("%, check runaway threads")))
+                       F.lit("%")))
 CORE_FLAPPING = Rule(
     "core_flapping", "WARNING", is_core, "range", 80.0, 40,
     lambda c: F.concat(F.lit("Core "), c, F.lit(" unstable: swings between "), _num("min"),
@@ -117,6 +118,46 @@ def evaluate_rules(stats: DataFrame, rules: tuple[Rule, ...] = WINDOW_RULES_40S,
     return exploded.select(*cols, *extra)
 
 
+def evaluate_rule_table(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Alerts of all enabled rows of a rule table, however many there are.
+
+    The rules travel as one array: each reading joins one window for every window
+    size in it, and each reading or window is tested against all its rules."""
+    array = rules.where("enabled").agg(F.collect_list(F.struct(
+        "rule_name", "severity", F.split("components", ",").alias("names"), "component_prefix", "component_except",
+        "statistic", "threshold", F.col("window_seconds").cast("long").alias("seconds")))).scalar()
+
+    def fires(rule: Column, component: Column, seconds: Column, observed: Column) -> Column:
+        by_prefix = F.startswith(component, rule["component_prefix"]) & ~component.eqNullSafe(rule["component_except"])
+        named = F.coalesce(F.array_contains(rule["names"], component), F.lit(False)) | F.coalesce(by_prefix, F.lit(False))
+        return (rule["seconds"] == seconds) & named & ~F.isnan(observed) & (observed > rule["threshold"])
+
+    def alerts(rows: DataFrame, component: Column, seconds: Column, observed, position: list[Column]) -> DataFrame:
+        matching = F.filter(F.col("rules"), lambda rule: fires(rule, component, seconds, observed(rule)))
+        found = rows.withColumn("rules", array).withColumn("rule", F.explode(matching))
+        value, rule = observed(F.col("rule")), F.col("rule")
+        message = F.concat(rule["rule_name"], F.lit(": "), component, F.lit(" "), rule["statistic"], F.lit(" "), value.cast("string"))
+        return found.select(rule["rule_name"].alias("rule"), rule["severity"].alias("severity"), *position,
+                            value.cast("double").alias("observed"), message.alias("message")).select(*ALERT_COLUMNS)
+
+    no_time = F.lit(None).cast("timestamp")
+    instant = alerts(readings, F.col("component_id"), F.lit(0), lambda _rule: F.col("value"), [
+        F.col("partition"), F.col("offset"), F.col("record_key"), F.col("component_id"),
+        no_time.alias("window_start"), no_time.alias("window_end")])
+    sizes = F.filter(F.array_distinct(F.transform(F.col("rules"), lambda rule: rule["seconds"])), lambda size: size > 0)
+    length, micros = F.col("seconds") * 1_000_000, F.unix_micros("record_time")
+    stats = (readings.where("record_key is not null").withColumn("rules", array)
+             .select("record_key", "record_time", "value", F.explode(sizes).alias("seconds"))
+             .groupBy("record_key", "seconds", (micros - F.pmod(micros, length)).alias("start")).agg(*stats_aggregates()))
+    windows = alerts(
+        stats.withColumn("average", F.col("sum") / F.col("count")), F.col("record_key"), F.col("seconds"),
+        lambda rule: F.when(rule["statistic"] == "range", F.col("max") - F.col("min")).otherwise(F.col("average")), [
+            F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"), F.col("record_key"),
+            F.col("record_key").alias("component_id"), F.timestamp_micros("start").alias("window_start"),
+            F.timestamp_micros(F.col("start") + length).alias("window_end")])
+    return instant.unionByName(windows)
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

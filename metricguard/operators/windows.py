@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricguard.operators.records import distinct_records
 
 WINDOW_SECONDS = 40
 HOUR_SECONDS = 3600
@@ -59,25 +58,21 @@ def _finish(df: DataFrame, seconds: int, keys: list[str], with_min_max: bool) ->
 
 
 def window_stats(readings: DataFrame, seconds: int = WINDOW_SECONDS, by: tuple[str, ...] = (),
-                 with_min_max: bool = True, distinct: bool = False) -> DataFrame:
+                 with_min_max: bool = True) -> DataFrame:
     """Statistics per (by..., record_key, window), all windows, late readings included.
 
-    ``readings`` may still hold copied rows; they are removed first (a
-    shuffle on the record position, which no key can skew), then windows are
-    aggregated partially in every task before the shuffle on the window key,
-    so a hot key or hour costs no single task more than its share.
-    ``distinct=True`` says the readings hold no copies.
+    ``readings`` has one row per record.  Windows are aggregated partially in
+    every task before the shuffle on the window key, so a hot key or hour costs
+    no single task more than its share.
     """
     keys = list(by) + ["record_key"]
     rows = (readings.where(F.col("record_key").isNotNull())
-            .select(*keys, "topic", "partition", "offset", "value",
+            .select(*keys, "value",
                     window_start(F.col("record_time"), seconds).alias("window_start")))
-    if not distinct:
-        rows = distinct_records(rows)
     agg = rows.groupBy(*keys, "window_start").agg(*stats_aggregates(with_min_max=with_min_max))
     return _finish(agg, seconds, keys, with_min_max)
 
 
-def hourly_mean(readings: DataFrame, by: tuple[str, ...] = (), distinct: bool = False) -> DataFrame:
+def hourly_mean(readings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """count, sum and average per record key and hour, for every key."""
-    return window_stats(readings, HOUR_SECONDS, by=by, with_min_max=False, distinct=distinct)
+    return window_stats(readings, HOUR_SECONDS, by=by, with_min_max=False)

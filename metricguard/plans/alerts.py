@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricguard.operators import replay as R
 from metricguard.operators import rules as RU
 from metricguard.operators import windows as W
 from metricguard.operators.decode import decode_metrics, valid_readings
-from metricguard.operators.joins import join_small
 from metricguard.operators.positions import group_positions
 from metricguard.operators.reshape import encode_alerts
 from metricguard.schemas import ALERT_COLUMNS
 from metricguard.sources.tables import read_table
 
-# The rule table is configuration; more rows than this means it is not.
-MAX_RULES = 1000
-
 
 def _log(spark, tables_dir):
     return read_table(spark, tables_dir, "metric_log")
@@ -62,65 +58,24 @@ def all_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Union of the five rules' alerts over all windows, duplicates kept."""
     readings = R.distinct_readings(valid_readings(_log(spark, tables_dir)))
     instant = RU.instant_alerts(readings)
-    windowed = RU.evaluate_rules(W.window_stats(readings, 40, distinct=True), with_order=False)
-    hourly = RU.window_alerts(W.hourly_mean(readings, distinct=True), RU.MEMORY_PRESSURE)
+    windowed = RU.evaluate_rules(W.window_stats(readings, 40), with_order=False)
+    hourly = RU.window_alerts(W.hourly_mean(readings), RU.MEMORY_PRESSURE)
     return RU.union_all([instant, windowed, hourly])
 
 
-def rules_from_table(rule_rows: list) -> list[RU.Rule]:
-    """Rules defined by enabled rows of the rule table."""
-    out = []
-    for r in rule_rows:
-        if not r["enabled"]:
-            continue
-        names = [c for c in r["components"].split(",")] if r["components"] is not None else []
-        prefix, exclude = r["component_prefix"], r["component_except"]
-
-        def matches(c: Column, names=names, prefix=prefix, exclude=exclude) -> Column:
-            hit = c.isin(names) if names else F.lit(False)
-            if prefix is not None:
-                by_prefix = F.startswith(c, F.lit(prefix))
-                if exclude is not None:
-                    by_prefix = by_prefix & (c != F.lit(exclude))
-                hit = hit | by_prefix
-            return F.coalesce(hit, F.lit(False))
-
-        stat = r["statistic"]
-
-        def message(c: Column, name=r["rule_name"], stat=stat) -> Column:
-            observed = (F.col("max") - F.col("min")) if stat == "range" else F.col(stat)
-            return F.concat(F.lit(f"{name}: "), c, F.lit(f" {stat} "), observed.cast("string"))
-
-        out.append(RU.Rule(r["rule_name"], r["severity"], matches, stat, float(r["threshold"]),
-                           int(r["window_seconds"]), message))
-    return out
-
-
 def evaluate_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts of the enabled rules in the rule table, instead of fixed rules."""
-    table = read_table(spark, tables_dir, "alert_rules").where(F.col("enabled"))
-    rows = table.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} enabled rules")
-    rules = rules_from_table(rows)
     readings = R.distinct_readings(valid_readings(_log(spark, tables_dir)))
-    parts = [RU.instant_alerts(readings, r) for r in rules if r.window_seconds == 0]
-    for seconds in sorted({r.window_seconds for r in rules if r.window_seconds > 0}):
-        stats = W.window_stats(readings, seconds, distinct=True)
-        group = tuple(r for r in rules if r.window_seconds == seconds)
-        parts.append(RU.evaluate_rules(stats, group, with_order=False))
-    if not parts:
-        return spark.createDataFrame([], RU.instant_alerts(readings).schema)
-    return RU.union_all(parts)
+    return RU.evaluate_rule_table(readings, read_table(spark, tables_dir, "alert_rules"))
 
 
 def alerts_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert counts per sending host and rule, windows grouped by host."""
     readings = R.distinct_readings(valid_readings(_log(spark, tables_dir), with_host=True))
     instant = RU.instant_alerts(readings, extra=("host", "record_time"))
-    windowed = RU.evaluate_rules(W.window_stats(readings, 40, by=("host",), distinct=True), extra=("host",),
+    windowed = RU.evaluate_rules(W.window_stats(readings, 40, by=("host",)), extra=("host",),
                                  with_order=False).withColumn("record_time", F.lit(None).cast("timestamp"))
-    hourly = RU.window_alerts(W.hourly_mean(readings, by=("host",), distinct=True), RU.MEMORY_PRESSURE,
+    hourly = RU.window_alerts(W.hourly_mean(readings, by=("host",)), RU.MEMORY_PRESSURE,
                               extra=("host",)).withColumn("record_time", F.lit(None).cast("timestamp"))
     alerts = RU.union_all([instant, windowed, hourly])
     return (alerts.groupBy("host", "rule")
@@ -166,7 +121,7 @@ def alerting_job_from_saved_positions(spark: SparkSession, tables_dir: str,
     record where none is saved."""
     log = _log(spark, tables_dir)
     saved = group_positions(read_table(spark, tables_dir, "offset_commits"), group_id, "system_metrics")
-    pending = (join_small(log, saved, on=["topic", "partition"], how="left")
+    pending = (log.join(saved, on=["topic", "partition"], how="left")
                .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
                .drop("position"))
     return job_alerts(pending).select(*ALERT_COLUMNS)

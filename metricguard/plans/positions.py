@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricguard.operators import positions as P
+from metricguard.operators.records import distinct_records
 from metricguard.sources.tables import read_table
 
 METRICS_TOPIC = "system_metrics"
@@ -94,6 +95,7 @@ def read_metrics_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alerting_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the alerting group still has to process (from the earliest where unsaved)."""
     positions = P.group_positions(_commits(spark, tables_dir), ALERTING_GROUP, METRICS_TOPIC)
-    rows = P.read_from_positions(read_table(spark, tables_dir, "metric_log")
-                                 .where(F.col("topic") == METRICS_TOPIC), positions, from_earliest=True)
-    return rows.select("partition", "offset", "record_time", "position")
+    rows = P.pending(read_table(spark, tables_dir, "metric_log")
+                     .where(F.col("topic") == METRICS_TOPIC), positions, from_earliest=True)
+    return distinct_records(rows.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("record_time"), "position")).drop("topic")

@@ -20,18 +20,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema (never inferred)."""
     schema = TABLE_SCHEMAS[name]
     return prepare(spark).read.schema(schema).parquet(table_path(tables_dir, name))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan has fewer splits than cores.
-
-    Used before CPU-heavy steps (JSON decoding).  A large table has many
-    files and row groups and is left alone; a table stored as one row group
-    would otherwise be decoded by a single task.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

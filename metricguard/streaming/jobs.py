@@ -17,8 +17,7 @@ from metricguard.operators import replay as R
 from metricguard.operators import rules as RU
 from metricguard.operators import views as V
 from metricguard.operators.decode import lenient_readings, quarantine_metrics, valid_readings
-from metricguard.operators.joins import join_small
-from metricguard.operators.records import distinct_records, materialize
+from metricguard.operators.records import materialize
 from metricguard.operators.windows import window_end, window_start
 from metricguard.schemas import ALERT_COLUMNS
 from metricguard.streaming.state import BatchOutput, VersionedTable
@@ -39,7 +38,7 @@ WINDOW_KEYS = ["topic", "partition", "record_key", "window_start"]
 
 def fresh_rows(batch: DataFrame, marks: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Rows beyond the high-water mark of their keys (``marks``: keys + mark)."""
-    joined = join_small(batch, marks, on=keys, how="left")
+    joined = batch.join(marks, on=keys, how="left")
     return joined.where(F.col("mark").isNull() | (F.col(order) > F.col("mark"))).drop("mark")
 
 
@@ -91,7 +90,7 @@ class WindowBranch:
         closes = F.coalesce(F.unix_micros("window_start") + F.lit((self.seconds + self.grace) * 1_000_000)
                             <= F.unix_micros("clock"), F.lit(False))
         # Open and just-closed windows: small, and read twice below.
-        merged = materialize(join_small(merged, clock, on=["topic", "partition"], how="left")
+        merged = materialize(merged.join(clock, on=["topic", "partition"], how="left")
                              .withColumn("_closed", closes))
         closes = F.col("_closed")
         self.state.write(batch_id, merged.where(~closes))
@@ -141,7 +140,7 @@ class AlertingHandler(TopicHandler):
     def _windows(self, spark, readings, batch_id) -> list[DataFrame]:
         carry = self.clock.read(spark, batch_id)
         replayed = materialize(
-            join_small(R.replay(readings, distinct=True), carry, on=["topic", "partition"], how="left")
+            R.replay(readings, distinct=True).join(carry, on=["topic", "partition"], how="left")
             .withColumn("stream_time", F.greatest("stream_time", "clock")).drop("clock"))
         batch_clock = replayed.select("topic", "partition", F.col("final_time").alias("clock"))
         self.clock.write(batch_id, carry.unionByName(batch_clock)
@@ -286,7 +285,7 @@ class DashboardHandler(TopicHandler):
         self.counts = VersionedTable(f"{self.work_dir}/state/counts", COUNTS)
 
     def process(self, spark, fresh, batch_id):
-        lenient = distinct_records(lenient_readings(fresh)).persist()
+        lenient = lenient_readings(fresh).persist()
         try:
             gauges = lenient.where(F.col("component_id").isin("RAM", "DISK"))
             self.latest.write(batch_id, _newest_per_component(
