@@ -89,7 +89,9 @@ def _limits(placed: DataFrame) -> DataFrame:
         "whole", F.least(F.floor(F.col("target") / F.greatest("source_size", F.lit(1))), F.lit(MOST_REPEATS))).checkpoint()
     budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
     below = thresholds(placed, budgets).withColumnRenamed("source", "of")
-    limits = targets.join(below, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumnRenamed("source", "of")
+    limits = targets.join(below, F.col("source").eqNullSafe(F.col("of")), "left").drop("of").withColumnRenamed("source", "of")
+    # A budget that no range exceeds, as of a source without words, covers all places.
+    limits = limits.withColumn("below", F.coalesce("below", F.lit(1 << _STEP_BITS * _STEPS)))
     return stored(limits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((1 << _STEP_BITS) - 1)))), "limits")
 
 
