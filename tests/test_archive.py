@@ -21,8 +21,7 @@ def test_decode_and_read_alerts_match_brute_force(spark, tables_dir):
             assert got_map is None
         else:
             assert set(got_map) == set(exp_map)
-            assert all(got_map[k] == exp_map[k] for k in exp_map
-                       if exp_map[k] is None or not exp_map[k][:1].isdigit())
+            assert got_map == exp_map
 
 
 def test_archive_job_and_text_lines(spark, tables_dir):
