@@ -38,10 +38,15 @@ _PIVOTS = 8
 
 
 def _parts(size_class: int, threshold: Fraction) -> int:
-    """One more than the shingles in which two sets may differ whose smaller
-    one is of this size class."""
+    """More than the shingles in which two sets may differ whose smaller one is of
+    this size class, by a few for parts that stay empty."""
     smaller = int(_BOUNDS[size_class + 1]) - 1
-    return int((smaller + smaller / threshold) * (1 - threshold) / (1 + threshold)) + 1
+    return int(1.06 * _differing(smaller, smaller / threshold, threshold)) + 1
+
+
+def _differing(size: int, other: Fraction | int, threshold: Fraction) -> int:
+    """The most shingles that only one of two linked sets has."""
+    return int((size + other) * (1 - threshold) / (1 + threshold))
 
 
 def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -52,7 +57,8 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
         return np.zeros(0, np.int64)
     own = int(np.searchsorted(_BOUNDS, size, "right")) - 1
     sums = np.concatenate([np.zeros(1, U64), np.cumsum(mix(shingles))])
-    # Two sets that agree in an empty part only still share one of their few smallest shingles.
+    # Two sets may agree in empty parts only, if they differ in as many shingles as they
+    # have other parts.  They still share one of their few smallest shingles.
     smallest = mix(shingles[:size - int(-(-threshold * size // 1)) + 1])
     out = []
     for size_class in range(own, -1, -1):  # a partner may be of a smaller class
@@ -64,7 +70,9 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
         tag = mix(np.arange(parts, dtype=U64) + U64(size_class << 32))
         full = at[1:] > at[:-1]
         out.append(mix((sums[at[1:]] - sums[at[:-1]]) ^ tag)[full])
-        out += [mix(smallest ^ empty) for empty in tag[~full]]
+        top = int(_BOUNDS[size_class + 1]) - 1
+        if full.sum() <= _differing(size, top if size > top else size / threshold, threshold):
+            out += [mix(smallest ^ empty) for empty in tag[~full]]
     return np.concatenate(out).view(np.int64)
 
 
