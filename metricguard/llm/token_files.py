@@ -6,9 +6,9 @@ length of four ranks each, two bits a rank, apart from the bytes of the ranks;
 a table from control byte to lengths then decodes a whole block at once.
 
 A folder of token files has ``ranks`` (``rank``, ``id``) and ``blocks``, in
-ascending order of document number over its files: ``part`` and ``part_start``
-(the file's number and the ids before the block in that file), ``doc_ids``,
-``lengths`` (ids of each document), ``control`` and ``data``.
+ascending order of document number: a folder ``part=N`` for each range of
+documents, and in it blocks of ``part_start`` (the ids before the block in that
+range), ``doc_ids``, ``lengths`` (ids of each document), ``control`` and ``data``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricguard.llm.common import prepare, read, slices
+from metricguard.llm.common import prepare, read, slices, stored
 from metricguard.session import work_folder
 
 END_ID = 1
@@ -119,25 +119,12 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return values
 
 
-def _count(tokenizer: str):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
-        for batch in slices(batches):
-            new = np.bincount(WordIds.of(tokenizer).encode(batch.column("text").to_pylist())[0])
-            if len(new) > len(counts):
-                counts, new = new, counts
-            counts[:len(new)] += new
-        ids = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "n"])
-    return count
-
-
-def _encode(tokenizer: str, rank_of: np.ndarray):
+def _encode(tokenizer: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in slices(batches, max_bytes=1 << 22):
             ids, lengths = WordIds.of(tokenizer).encode(batch.column("text").to_pylist())
-            control, data = pack(rank_of[ids])
+            control, data = pack(ids)
             yield pa.RecordBatch.from_pylist([{
                 "part": part, "part_start": start, "doc_ids": batch.column("doc_id").to_pylist(),
                 "lengths": lengths.tolist(), "control": control, "data": data}], schema=pa.schema([
@@ -147,6 +134,35 @@ def _encode(tokenizer: str, rank_of: np.ndarray):
     return encode
 
 
+def _values(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The packed values of each block."""
+    for control, data, lengths in zip(*map(batch.column, ("control", "data", "lengths"))):
+        yield unpack(control.as_py(), data.as_py(), sum(lengths.as_py()))
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(0, np.int64)
+    for batch in batches:
+        for ids in _values(batch):
+            new = np.bincount(ids)
+            if len(new) > len(counts):
+                counts, new = new, counts
+            counts[:len(new)] += new
+    ids = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "n"])
+
+
+def _rank(rank_of: np.ndarray):
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [pack(rank_of[ids]) for ids in _values(batch)]
+            for column, values in zip(("control", "data"), zip(*packed)):
+                at = batch.schema.get_field_index(column)
+                batch = batch.set_column(at, column, pa.array(values, pa.binary()))
+            yield batch
+    return rank
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer: str) -> None:
     """Encode every whole text and write a folder of token files.
 
@@ -156,14 +172,18 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str) -> None:
     order of their texts, those without a number come first."""
     spark = prepare(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counts = texts.select("text").mapInArrow(_count(tokenizer), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    # Texts are encoded once; ranks are known when all are.
+    blocks = stored(texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+                    .mapInArrow(_encode(tokenizer), BLOCK), "ids")
+    counts = (blocks.select("control", "data", "lengths").mapInArrow(_count, "id long, n long")
+              .groupBy("id").agg(F.sum("n").alias("n")))
     # As many rows as the tokenizer has ids.
     ids = [row["id"] for row in counts.orderBy(F.desc("n"), "id").collect()]
     spark.createDataFrame(list(enumerate(ids)), "rank long, id long").write.parquet(f"{path}/ranks")
     rank_of = np.zeros(max(ids, default=0) + 1, np.uint32)
     rank_of[ids] = np.arange(len(ids))
-    (texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(_encode(tokenizer, rank_of), BLOCK).write.parquet(f"{path}/blocks"))
+    (blocks.mapInArrow(_rank(rank_of), BLOCK).sortWithinPartitions("part", "part_start")
+     .write.partitionBy("part").parquet(f"{path}/blocks"))
 
 
 def _decode(id_of: np.ndarray):
@@ -187,7 +207,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ranks = {row["rank"]: row["id"] for row in spark.read.parquet(f"{path}/ranks").collect()}
     id_of = np.array([ranks[rank] for rank in range(len(ranks))], "<u4")
     blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
-    # One row for each file.
+    # One row for each range of documents.
     totals = blocks.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))

@@ -28,6 +28,11 @@ def test_token_files_hold_the_tokenizer_s_ids(spark, documents):
         start += len(ids)
 
 
+def test_no_documents_give_empty_token_files(spark, documents, scratch):
+    write_token_files(documents([]), f"{scratch}/tokens", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert read_token_files(spark, f"{scratch}/tokens").collect() == []
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, source, "w " * (1 + i % 7)) for source, n in (("a", 90), ("b", 3000), (None, 2000)) for i in range(n)]
     rows += [(-1, "empty", None), (-2, "empty", "")]
