@@ -24,16 +24,17 @@ def components(edges: DataFrame) -> DataFrame:
     Every step connects each node's neighbours to the smallest of them, first
     the larger neighbours and then the smaller ones, until all components are
     stars: a number of steps that is logarithmic in the graph's size.  Only
-    minima are gathered by node, so a node of very many edges loads no task.
+    minima are gathered by node, and they are stored before they are joined: Spark
+    then knows their size and can split the edges of a node that has very many.
     """
     prepare(edges.sparkSession)
     stars = _edges(edges).checkpoint()
     before = _checksum(stars)
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = _edges(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")).checkpoint()
+        large = _edges(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))).checkpoint()
+        least = large.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
         small = large.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         stars = _edges(small.select("e.a", "e.b")).checkpoint()
