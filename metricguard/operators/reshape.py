@@ -90,7 +90,24 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
     """Alerts as keyed compact JSON {timestamp (epoch ms), component_id, severity, message}.
 
     ``alerts`` needs an ``alert_time`` column (sample time or window end)."""
-    payload = F.to_json(F.struct(
-        F.unix_millis("alert_time").alias("timestamp"), "component_id", "severity", "message"))
     return alerts.select("rule", "partition", "offset", "record_key", "window_start",
-                         F.col("record_key").alias("key"), payload.alias("payload"))
+                         F.col("record_key").alias("key"), _alert_payload().alias("payload"))
+
+
+def _alert_payload() -> Column:
+    return F.to_json(F.struct(
+        F.unix_millis("alert_time").alias("timestamp"), "component_id", "severity", "message"))
+
+
+def alert_envelopes(alerts: DataFrame, batch_id: int, topic: str = "system_alerts") -> DataFrame:
+    """Alerts of one micro-batch as records of a file-based alerts topic.
+
+    Each task fills the topic partition of its number; later batches have larger
+    offsets, with gaps between them."""
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return alerts.select(
+        F.col("record_key").cast("binary").alias("key"), _alert_payload().cast("binary").alias("value"),
+        F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
+        (F.lit(batch_id << 33) + row).alias("offset"), F.col("alert_time").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"))

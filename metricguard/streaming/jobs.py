@@ -3,7 +3,8 @@
 Each handler is called by ``foreachBatch`` with a batch of new source rows
 and its batch id.  Records are read per partition in offset order, so a
 record at or below a partition's high-water offset has been seen before
-(a verbatim copy) and is skipped.
+(a verbatim copy) and is skipped.  Skipped rows are counted beside the mark: more
+than the copies a topic is known to hold mean that records came out of order.
 """
 
 from __future__ import annotations
@@ -16,15 +17,17 @@ from metricguard.operators import archive as A
 from metricguard.operators import replay as R
 from metricguard.operators import rules as RU
 from metricguard.operators import views as V
-from metricguard.operators.decode import lenient_readings, quarantine_metrics, valid_readings
+from metricguard.operators.decode import lenient_readings, quarantine_metrics, readings_and_rejects
 from metricguard.operators.records import materialize
+from metricguard.operators.reshape import alert_envelopes
 from metricguard.operators.windows import window_end, window_start
 from metricguard.schemas import ALERT_COLUMNS
 from metricguard.streaming.state import BatchOutput, VersionedTable
 
 MARKS = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-                      T.StructField("mark", T.LongType())])
-FILE_MARKS = T.StructType([T.StructField("file", T.StringType()), T.StructField("mark", T.LongType())])
+                      T.StructField("mark", T.LongType()), T.StructField("skipped", T.LongType())])
+FILE_MARKS = T.StructType([T.StructField("file", T.StringType()), T.StructField("mark", T.LongType()),
+                           T.StructField("skipped", T.LongType())])
 CLOCK = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
                       T.StructField("clock", T.TimestampType())])
 OPEN_WINDOWS = T.StructType([
@@ -39,12 +42,15 @@ WINDOW_KEYS = ["topic", "partition", "record_key", "window_start"]
 def fresh_rows(batch: DataFrame, marks: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Rows beyond the high-water mark of their keys (``marks``: keys + mark)."""
     joined = batch.join(marks, on=keys, how="left")
-    return joined.where(F.col("mark").isNull() | (F.col(order) > F.col("mark"))).drop("mark")
+    return joined.where(F.col("mark").isNull() | (F.col(order) > F.col("mark"))).drop("mark", "skipped")
 
 
-def advance_marks(marks: DataFrame, fresh: DataFrame, keys: list[str], order: str) -> DataFrame:
-    return (marks.unionByName(fresh.select(*keys, F.col(order).alias("mark")))
-            .groupBy(*keys).agg(F.max("mark").alias("mark")))
+def advance_marks(marks: DataFrame, batch: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Marks after all rows of ``batch``, and how many rows were skipped so far."""
+    seen = (batch.select(*keys, order).join(marks.drop("skipped"), on=keys, how="left")
+            .groupBy(*keys).agg(F.max(order).alias("new"), F.count_if(F.col(order) <= F.col("mark")).alias("skipped")))
+    return (marks.unionByName(seen.withColumnRenamed("new", "mark"))
+            .groupBy(*keys).agg(F.max("mark").alias("mark"), F.sum("skipped").alias("skipped")))
 
 
 class TopicHandler:
@@ -59,7 +65,11 @@ class TopicHandler:
         marks = self.marks.read(spark, batch_id)
         fresh = fresh_rows(batch, marks, ["topic", "partition"], "offset")
         self.process(spark, fresh, batch_id)
-        self.marks.write(batch_id, advance_marks(marks, fresh, ["topic", "partition"], "offset"))
+        self.marks.write(batch_id, advance_marks(marks, batch, ["topic", "partition"], "offset"))
+
+    def skipped(self, spark: SparkSession) -> DataFrame:
+        """Rows skipped as already seen, by topic and partition."""
+        return self.marks.latest(spark).select("topic", "partition", "skipped")
 
     def process(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
@@ -109,6 +119,7 @@ ALERTS = T.StructType([
     T.StructField("record_key", T.StringType()), T.StructField("component_id", T.StringType()),
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("observed", T.DoubleType()), T.StructField("message", T.StringType())])
+TIMED_ALERTS = T.StructType([*ALERTS.fields, T.StructField("alert_time", T.TimestampType())])
 CLOSED_WINDOWS = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("record_key", T.StringType()),
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
@@ -120,22 +131,39 @@ CLOSED_WINDOWS = T.StructType([
 class AlertingHandler(TopicHandler):
     """The alerting job: instant alerts, and window rules on closed windows of
     each branch (40 s with 15 s grace, 1 h with 1 s grace by default), each
-    branch with its own grace but one stream time per partition."""
+    branch with its own grace but one stream time per partition.
+
+    Records it cannot decode go to ``out/rejected``, each with the reason.
+    ``alerts_topic`` names a folder that gets the alerts as keyed JSON records,
+    for jobs that read the alerts topic."""
 
-    def __init__(self, work_dir: str, instant: bool = True, branches=((40, 15), (3600, 1))):
+    def __init__(self, work_dir: str, instant: bool = True, branches=((40, 15), (3600, 1)),
+                 alerts_topic: str | None = None):
         super().__init__(work_dir)
         self.instant = instant
         self.clock = VersionedTable(f"{self.work_dir}/state/clock", CLOCK)
         self.branches = [WindowBranch(self.work_dir, s, g) for s, g in branches]
         self.alerts = BatchOutput(f"{self.work_dir}/out/alerts")
+        self.rejected = BatchOutput(f"{self.work_dir}/out/rejected")
+        self.topic = BatchOutput(alerts_topic) if alerts_topic else None
 
     def process(self, spark, fresh, batch_id):
-        readings = R.distinct_readings(valid_readings(fresh))
-        outputs = [RU.instant_alerts(readings)] if self.instant else []
+        records = R.distinct_readings(readings_and_rejects(fresh))
+        self.rejected.write(batch_id, records.where("reason is not null").select(
+            "topic", "partition", "offset", "payload", "reason"))
+        readings = records.where("reason is null").drop("payload", "reason")
+        outputs = []
+        if self.instant:
+            outputs.append(RU.instant_alerts(readings, extra=("record_time",))
+                           .withColumnRenamed("record_time", "alert_time"))
         if self.branches:
-            outputs += self._windows(spark, readings, batch_id)
+            outputs += [found.withColumn("alert_time", F.col("window_end"))
+                        for found in self._windows(spark, readings, batch_id)]
         if outputs:
-            self.alerts.write(batch_id, RU.union_all(outputs).select(*ALERT_COLUMNS))
+            self.alerts.write(batch_id, RU.union_all(outputs).select(*ALERT_COLUMNS, "alert_time"))
+            if self.topic:
+                written = spark.read.schema(TIMED_ALERTS).parquet(f"{self.alerts.root}/batch={batch_id}")
+                self.topic.write_once(batch_id, alert_envelopes(written, batch_id))
 
     def _windows(self, spark, readings, batch_id) -> list[DataFrame]:
         carry = self.clock.read(spark, batch_id)
@@ -246,7 +274,7 @@ class ArchiveLinesHandler:
             candidates = (self.recent.read(spark, batch_id).drop("rank")
                           .unionByName(A.clean_alert_lines(fresh)))
             self.recent.write(batch_id, A.recent_alerts(candidates, self.n))
-            self.marks.write(batch_id, advance_marks(marks, fresh, ["file"], "pos"))
+            self.marks.write(batch_id, advance_marks(marks, batch, ["file"], "pos"))
         finally:
             fresh.unpersist()
 
@@ -273,29 +301,43 @@ def _newest_per_component(rows: DataFrame) -> DataFrame:
 
 
 class DashboardHandler(TopicHandler):
-    """Live dashboard state: latest RAM / DISK (upserted per component), the
-    last n CPU_TOTAL readings (never more than n kept) and the message count
-    with first and last record time per partition."""
+    """Live dashboard state, of those ``views`` that are asked for: latest RAM / DISK
+    (upserted per component), the last n CPU_TOTAL samples (never more than n kept)
+    and the message counts with first and last record time per partition."""
 
-    def __init__(self, work_dir: str, n: int = 60):
+    def __init__(self, work_dir: str, n: int = 60, views: tuple[str, ...] = ("latest", "samples", "counts")):
         super().__init__(work_dir)
-        self.n = n
+        self.n, self.views = n, views
         self.latest = VersionedTable(f"{self.work_dir}/state/latest", LATEST)
         self.samples = VersionedTable(f"{self.work_dir}/state/samples", SAMPLES)
         self.counts = VersionedTable(f"{self.work_dir}/state/counts", COUNTS)
 
     def process(self, spark, fresh, batch_id):
-        lenient = lenient_readings(fresh).persist()
+        if "counts" in self.views:
+            self._count(spark, fresh, batch_id)
+        keep = [step for view, step in (("latest", self._keep_latest), ("samples", self._keep_samples))
+                if view in self.views]
+        lenient = lenient_readings(fresh)
+        if len(keep) > 1:
+            lenient.persist()
         try:
-            gauges = lenient.where(F.col("component_id").isin("RAM", "DISK"))
-            self.latest.write(batch_id, _newest_per_component(
-                self.latest.read(spark, batch_id).unionByName(_newest_per_component(gauges))))
-            batch_recent = V.recent_samples(lenient, self.n).select("partition", "offset", "value")
-            kept = (self.samples.read(spark, batch_id).drop("position").unionByName(batch_recent)
-                    .withColumn("component_id", F.lit("CPU_TOTAL")))
-            self.samples.write(batch_id, V.recent_samples(kept, self.n))
+            for step in keep:
+                step(spark, lenient, batch_id)
         finally:
             lenient.unpersist()
+
+    def _keep_latest(self, spark, lenient, batch_id):
+        gauges = lenient.where(F.col("component_id").isin("RAM", "DISK"))
+        self.latest.write(batch_id, _newest_per_component(
+            self.latest.read(spark, batch_id).unionByName(_newest_per_component(gauges))))
+
+    def _keep_samples(self, spark, lenient, batch_id):
+        batch_recent = V.recent_samples(lenient, self.n).select("partition", "offset", "value")
+        kept = (self.samples.read(spark, batch_id).drop("position").unionByName(batch_recent)
+                .withColumn("component_id", F.lit("CPU_TOTAL")))
+        self.samples.write(batch_id, V.recent_samples(kept, self.n))
+
+    def _count(self, spark, fresh, batch_id):
         positions = fresh.groupBy("topic", "partition", "offset").agg(F.min("timestamp").alias("ts"))
         batch_counts = positions.groupBy("topic", "partition").agg(
             F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first"), F.max("ts").alias("last"))

@@ -19,6 +19,7 @@ from metricguard.streaming import jobs
 from metricguard.streaming.sources import read_archive_files, read_topic_files
 
 STOP_TIMEOUT_SECONDS = 30
+STOP_TIMEOUT_CONF = "spark.sql.streaming.stopTimeout"
 
 
 def start(stream: DataFrame, handler, work_dir: str, trigger: str | None = "available_now") -> StreamingQuery:
@@ -37,9 +38,15 @@ def start(stream: DataFrame, handler, work_dir: str, trigger: str | None = "avai
 
 
 def stop(query: StreamingQuery, timeout_seconds: int = STOP_TIMEOUT_SECONDS) -> None:
-    """Stop a running job, waiting at most ``timeout_seconds`` for the batch in flight."""
-    query.stop()
-    query.awaitTermination(timeout_seconds)
+    """Stop a running job.  If the batch in flight does not end within
+    ``timeout_seconds``, Spark raises an error; the batch is repeated after a restart."""
+    settings = SparkSession.active().conf
+    before = settings.get(STOP_TIMEOUT_CONF)
+    settings.set(STOP_TIMEOUT_CONF, f"{timeout_seconds}s")
+    try:
+        query.stop()
+    finally:
+        settings.set(STOP_TIMEOUT_CONF, before)
 
 
 def run_to_end(stream: DataFrame, handler, work_dir: str) -> None:
@@ -128,23 +135,23 @@ def stream_recent_alerts(spark: SparkSession, tables_dir: str, work_dir: str | N
     return _lines_job(spark, tables_dir, work_dir, "recent-alerts").newest(spark)
 
 
-def _dashboard(spark, tables_dir, work_dir, purpose):
+def _dashboard(spark, tables_dir, work_dir, purpose, view):
     work_dir = work_dir or work_folder(spark, purpose)
-    handler = jobs.DashboardHandler(work_dir)
+    handler = jobs.DashboardHandler(work_dir, views=(view,))
     run_to_end(_metrics(spark, tables_dir), handler, work_dir)
     return handler
 
 
 def stream_latest_values(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Latest RAM and DISK values, upserted as records stream in."""
-    return _dashboard(spark, tables_dir, work_dir, "latest-values").latest_values(spark)
+    return _dashboard(spark, tables_dir, work_dir, "latest-values", "latest").latest_values(spark)
 
 
 def stream_message_count(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running message count and mean throughput."""
-    return _dashboard(spark, tables_dir, work_dir, "message-count").throughput(spark)
+    return _dashboard(spark, tables_dir, work_dir, "message-count", "counts").throughput(spark)
 
 
 def stream_recent_samples(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The last 60 CPU_TOTAL readings, kept current."""
-    return _dashboard(spark, tables_dir, work_dir, "recent-samples").recent_samples(spark)
+    return _dashboard(spark, tables_dir, work_dir, "recent-samples", "samples").recent_samples(spark)

@@ -1,8 +1,11 @@
 """Streams must end with exactly the batch jobs' results, also when stopped
 and restarted part-way (input split into files in offset order)."""
 
+import contextlib
 import math
 import os
+import threading
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,6 +36,8 @@ def _split(src: str, dest: str, parts: int, order: list[str]) -> list[str]:
     for i in range(parts):
         path = os.path.join(dest, f"part-{i:03d}.parquet")
         pq.write_table(table.slice(i * step, step), path)
+        # Streams take files by their time of change, which could be equal.
+        os.utime(path, (time.time() - parts + i,) * 2)
         paths.append(path)
     return paths
 
@@ -65,6 +70,50 @@ def test_alerting_restart_equals_batch(spark, odd_dir, scratch):
     assert _rows(handler.closed_windows(spark, 40)) == _rows(windows.closed_windows(spark, odd_dir))
 
 
+def test_alerts_reach_the_archive_through_their_topic(spark, odd_dir, scratch):
+    files, live = _staged(scratch, odd_dir, "metric_log", ["offset", "partition"], parts=2)
+    topic = os.path.join(scratch, "alerts-topic")
+    handler = _run_in_two_legs(spark, scratch, files, live, read_topic_files,
+                               lambda work: jobs.AlertingHandler(work, alerts_topic=topic))
+    archive_work = os.path.join(scratch, "archive")
+    archiver = jobs.ArchiveHandler(archive_work)
+    runs.run_to_end(read_topic_files(spark, topic), archiver, archive_work)
+    fields = ["component_id", "severity", "message"]
+    archived = archiver.result(spark).select(*[f"fields.{name}" for name in fields])
+    sent = handler.result(spark).select(*fields)
+    assert archived.count() == sent.count() > 0
+    assert archived.exceptAll(sent).count() == 0
+    rejected = spark.read.parquet(handler.rejected.root).select("topic", "partition", "offset", "payload", "reason")
+    assert _rows(rejected) == _rows(decoding.rejected_metrics(spark, odd_dir))
+
+
+def test_rows_below_the_mark_are_counted(spark, odd_dir, scratch):
+    batch = spark.read.parquet(os.path.join(odd_dir, "metric_log.parquet"))
+    handler = jobs.DashboardHandler(scratch, views=("counts",))
+    handler(batch, 0)
+    assert {row["skipped"] for row in handler.skipped(spark).collect()} == {0}
+    handler(batch, 1)
+    assert sum(row["skipped"] for row in handler.skipped(spark).collect()) == batch.count()
+    assert _rows(handler.throughput(spark)) == _rows(dashboard.throughput(spark, odd_dir))
+
+
+def test_stop_does_not_wait_longer_than_asked(spark, odd_dir, scratch):
+    files, live = _staged(scratch, odd_dir, "metric_log", ["offset", "partition"], parts=1)
+    os.link(files[0], os.path.join(live, "part.parquet"))
+    started = threading.Event()
+
+    def slow(batch, batch_id):
+        started.set()
+        time.sleep(20)
+
+    query = runs.start(read_topic_files(spark, live), slow, os.path.join(scratch, "work"), trigger=None)
+    assert started.wait(60)
+    begin = time.monotonic()
+    with contextlib.suppress(Exception):
+        runs.stop(query, timeout_seconds=2)
+    assert time.monotonic() - begin < 12
+
+
 def test_quarantine_and_dashboard_restart(spark, odd_dir, scratch):
     files, live = _staged(scratch, odd_dir, "metric_log", ["offset", "partition"])
     handler = _run_in_two_legs(spark, scratch, files, live, read_topic_files, jobs.QuarantineHandler)
