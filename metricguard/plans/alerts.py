@@ -9,7 +9,6 @@ from metricguard.operators import replay as R
 from metricguard.operators import rules as RU
 from metricguard.operators import windows as W
 from metricguard.operators.decode import decode_metrics, valid_readings
-from metricguard.operators.positions import group_positions
 from metricguard.operators.reshape import encode_alerts
 from metricguard.schemas import ALERT_COLUMNS
 from metricguard.sources.tables import read_table
@@ -112,16 +111,3 @@ def write_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_alert_records(spark: SparkSession, tables_dir: str, folder: str) -> None:
     """Append the job's alerts as keyed JSON records to a folder standing for the alerts topic."""
     write_alerts(spark, tables_dir).select("key", "payload").write.mode("append").parquet(folder)
-
-
-def alerting_job_from_saved_positions(spark: SparkSession, tables_dir: str,
-                                      group_id: str = "alert-engine") -> DataFrame:
-    """The alerting job over the records its consumer group has not yet
-    processed: from each partition's saved position, or from the earliest
-    record where none is saved."""
-    log = _log(spark, tables_dir)
-    saved = group_positions(read_table(spark, tables_dir, "offset_commits"), group_id, "system_metrics")
-    pending = (log.join(saved, on=["topic", "partition"], how="left")
-               .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
-               .drop("position"))
-    return job_alerts(pending).select(*ALERT_COLUMNS)

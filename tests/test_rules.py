@@ -97,14 +97,3 @@ def test_alerts_by_host_totals(spark, tables_dir):
     readings = brute.decoded_readings(arrow_rows(tables_dir, "metric_log"))
     instant = sum(1 for r in readings if r["component_id"] in ("DISK", "RAM") and r["value"] == r["value"] and r["value"] > 95)
     assert sum(r["alerts"] for r in per_host if r["rule"] == "capacity_instant") == instant
-
-
-def test_alerting_job_from_saved_positions(spark, tables_dir):
-    from metricguard.plans import positions
-    pending = {(r["partition"], r["offset"]) for r in positions.alerting_restart(spark, tables_dir).collect()}
-    rows = alerts.alerting_job_from_saved_positions(spark, tables_dir).collect()
-    instant = [r for r in rows if r["rule"] == "capacity_instant"]
-    assert all((r["partition"], r["offset"]) in pending for r in instant)
-    everything = alerts.alerting_job(spark, tables_dir).collect()
-    exp = [r for r in everything if r["rule"] == "capacity_instant" and (r["partition"], r["offset"]) in pending]
-    assert len(instant) == len(exp)
