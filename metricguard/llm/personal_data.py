@@ -38,9 +38,8 @@ BYTE = r"^0*(?:[01]?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])$"
 CUES = r"(?i)mail|e-mail|contact|phone|tel|call|fax|mobile|card|visa|credit|address|host|ip\b|server"
 _AROUND = 24
 
-#: Settled proposals that the trees learn from, and that the thresholds come from.
+#: The trees learn from at most so many settled proposals; the thresholds come from all that are kept out.
 TRAINING_ROWS = 40_000
-CALIBRATION_ROWS = 20_000
 #: Share of a threshold's proposals that must be personal data.
 PRECISION = 0.98
 
@@ -116,21 +115,18 @@ def _settled(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return strict.where("passes").select("row", "kind", "start", "end"), labelled.where(F.col("label").isNotNull() | ~taken)
 
 
-def _sample(rows: DataFrame, most: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("match", "before", "row"), "start").limit(most)
-
-
 def _train(proposals: DataFrame, names: list[str]) -> tuple[PipelineModel, list[float]] | None:
     """The trees and each kind's threshold; None if there is nothing to learn from."""
     known = proposals.where("label is not null")
     kept_out = F.pmod(F.xxhash64("match"), F.lit(4)) == 0
-    training = stored(_sample(known.where(~kept_out), TRAINING_ROWS), "training")
+    by_hash = known.where(~kept_out).orderBy(F.xxhash64("match", "before", "row"), "start")
+    training = stored(by_hash.limit(TRAINING_ROWS), "training")
     if training.agg(F.count_distinct("label")).first()[0] < 2:
         return None
     assemble = VectorAssembler(inputCols=names, outputCol="features")
     trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(assemble.transform(training))
     model = PipelineModel([assemble, trees])
-    scored = _scored(model, _sample(known.where(kept_out), CALIBRATION_ROWS))
+    scored = _scored(model, known.where(kept_out))
     counts = scored.groupBy("kind", F.floor(F.col("score") * 100).alias("percent")).agg(
         F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("percent")).collect()
     limits = []

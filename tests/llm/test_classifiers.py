@@ -1,6 +1,7 @@
 import os
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from metricguard.llm import language, personal_data, quality
 
@@ -38,3 +39,14 @@ def test_personal_data_spans(documents):
     assert spans == [("email", "a.b@c.example"), ("email", "_d@e.org"), ("ip", "10.0.0.1"), ("phone", "+1 (555) 010-9999")]
     assert found[2]["base"] == found[3]["base"] == []
     assert personal_data.personal_data(documents([])).collect() == []
+
+
+def test_a_rare_kind_of_personal_data_has_its_threshold(spark):
+    # Made-up proposals: very many of one kind, two of another, which the training leaves out.
+    rare = F.col("id") < 2
+    proposals = spark.range(400_000).select(
+        F.col("id").alias("row"), F.when(rare, 3).otherwise(0).alias("kind"), F.lit(0).alias("start"), F.lit("").alias("before"),
+        F.when(rare, "uncommon").otherwise(F.concat(F.lit("m"), F.col("id") % 1000)).alias("match"),
+        F.when(rare, 1.0).otherwise((F.col("id") % 2).cast("double")).alias("label")).withColumn("form", F.col("label"))
+    limits = personal_data._train(proposals, ["form"])[1]
+    assert limits[0] <= 1 and limits[3] <= 1 and limits[1] == limits[2] == 1.01
