@@ -19,8 +19,10 @@ from metricguard.llm.common import prepare, read, slices
 from metricguard.llm.quality import held_out
 from metricguard.llm.words import LETTERS_AND_DIGITS, utf8
 
-#: The classifiers learn from at most so many texts of each language, of at most so many characters.
+#: The classifiers learn from at most so many texts of each language, until they hold so many
+#: bytes; long texts take part with so many characters from their start.
 TEXTS_PER_LANGUAGE = 900
+BYTES_PER_LANGUAGE = 1 << 23
 TRAINING_CHARACTERS = 20_000
 UNKNOWN = "und"
 #: Least lead of the best language over the second, as a share of probability.
@@ -80,7 +82,8 @@ def fit(texts: pa.Array, names: list[str]) -> Model:
     if not names:
         return Model([], *[np.zeros((0, 0))] * 3)
     codes = codewords(len(languages))
-    shares = ngram_shares(texts)
+    shares = np.concatenate([ngram_shares(part.column("text")) for part in slices(
+        [pa.record_batch([texts], ["text"])], max_bytes=1 << 21)])
     share_of = 1 / np.bincount(number)[number] / len(languages)
     targets = codes[number]
     weights = np.zeros((shares.shape[1], codes.shape[1]))
@@ -119,11 +122,13 @@ def learn_languages(documents: DataFrame) -> Model:
     It learns from TEXTS_PER_LANGUAGE texts of each language at most, chosen by
     the hash of their number."""
     prepare(documents.sparkSession)
-    known = documents.select("doc_id", "lang", "text").where(
-        "doc_id is not null and lang is not null").where(F.length("text").between(1, TRAINING_CHARACTERS))
+    known = documents.where("doc_id is not null and lang is not null and text <> ''").select(
+        "doc_id", "lang", F.left("text", F.lit(TRAINING_CHARACTERS)).alias("text"))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang", F.row_number().over(by_hash).alias("n")).where(
-        F.col("n") <= TEXTS_PER_LANGUAGE).select("doc_id").distinct()
+    before = F.sum("size").over(by_hash.rowsBetween(Window.unboundedPreceding, -1))
+    chosen = known.select("doc_id", "lang", F.octet_length("text").alias("size"), F.row_number().over(by_hash).alias("n")).where(
+        F.col("n") <= TEXTS_PER_LANGUAGE).withColumn("before", before).where(
+        F.coalesce("before", F.lit(0)) < BYTES_PER_LANGUAGE).select("doc_id").distinct()
     # As many rows as languages times the limit.
     rows = known.join(F.broadcast(chosen), "doc_id").select("text", "lang").toArrow()
     return fit(rows.column("text").combine_chunks(), rows.column("lang").to_pylist())

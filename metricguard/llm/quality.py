@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from metricguard.llm.common import prepare, read, slices
 from metricguard.llm.words import NOT_SPACE, hash_words, mix, split_words, utf8
 
-#: The model learns from at most so many labelled texts, of at most so many characters.
+#: The model learns from at most so many labelled texts and bytes; long texts take part
+#: with so many characters from their start.
 TRAINING_TEXTS = 6_000
+TRAINING_BYTES = 1 << 25
 TRAINING_CHARACTERS = 20_000
 GOOD = 0.7
 
@@ -37,6 +39,7 @@ class Model(NamedTuple):
     alike: float  # how much adjacent lines tend to be of one sort
     slope: float
     middle: float
+    learned: bool  # whether there were both good and bad texts to learn from
 
 
 def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,7 +133,9 @@ def fit(texts: pa.Array, good: np.ndarray) -> Model:
 
     A bad text may hold good lines.  Its lines start out as bad; those that the
     model then finds to be good count as good in the next round."""
-    features, lengths, first = line_features(texts)
+    found = [line_features(part.column("text")) for part in slices([pa.record_batch([texts], ["text"])])] or [line_features(texts)]
+    features, lengths = np.concatenate([part[0] for part in found]), np.concatenate([part[1] for part in found])
+    first = np.cumsum(np.concatenate([[0], *[np.diff(part[2]) for part in found]])).astype(np.int64)
     mean, spread = (features.mean(0), features.std(0) + 1e-3) if len(features) else (np.zeros(11), np.ones(11))
     inputs = _with_neighbours((features - mean) / spread, first)
     bad_text = np.repeat(good == 0, np.diff(first))
@@ -158,7 +163,8 @@ def fit(texts: pa.Array, good: np.ndarray) -> Model:
     for _ in range(300):
         off = good - _sigmoid(line[0] * share + line[1])
         line += adam.step(np.array([off @ share, off.sum()]) / max(len(good), 1) - 1e-4 * line)
-    return Model(mean, spread, parameters[:-1], float(parameters[-1]), float(line[0]), float(line[1]))
+    return Model(mean, spread, parameters[:-1], float(parameters[-1]), float(line[0]), float(line[1]),
+                 len(np.unique(good[np.diff(first) > 0])) == 2)
 
 
 def scores(texts: pa.Array, model: Model) -> np.ndarray:
@@ -173,13 +179,19 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> Model:
     """Fit the model to ``labels`` (``doc_id``, ``quality`` 0 or 1) of ``documents``.
 
     It learns from TRAINING_TEXTS texts at most, chosen by the hash of their
-    number.  Null labels, and labels without a text, are passed over."""
-    prepare(documents.sparkSession)
-    chosen = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS))
-    # No more rows than the limit.
-    rows = (documents.select("doc_id", "text").where(F.length("text").between(1, TRAINING_CHARACTERS))
-            .join(F.broadcast(chosen), "doc_id").select("text", "quality").toArrow())
+    number among those that aren't empty.  Null labels, and labels without a text,
+    are passed over."""
+    spark = prepare(documents.sparkSession)
+    known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    texts = documents.where("text <> ''").select("doc_id", F.left("text", F.lit(TRAINING_CHARACTERS)).alias("text"))
+    by_hash = (texts.select("doc_id", F.octet_length("text").alias("size")).join(known, "doc_id")
+               .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("size").alias("size"))
+               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS))
+    chosen = by_hash.collect()
+    enough = int(np.searchsorted(np.cumsum([row["size"] for row in chosen]), TRAINING_BYTES, "right"))
+    # No more rows than the limit, with one text for each number.
+    rows = (texts.join(F.broadcast(spark.createDataFrame(chosen[:enough], by_hash.schema)), "doc_id")
+            .groupBy("doc_id").agg(F.min("text").alias("text"), F.min("quality").alias("quality")).toArrow())
     return fit(rows.column("text").combine_chunks(), rows.column("quality").to_numpy().astype(float))
 
 

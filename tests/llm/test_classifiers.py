@@ -50,3 +50,14 @@ def test_a_rare_kind_of_personal_data_has_its_threshold(spark):
         F.when(rare, 1.0).otherwise((F.col("id") % 2).cast("double")).alias("label")).withColumn("form", F.col("label"))
     limits = personal_data._train(proposals, ["form"])[1]
     assert limits[0] <= 1 and limits[3] <= 1 and limits[1] == limits[2] == 1.01
+
+
+def test_long_texts_are_learned_from(spark, documents):
+    plain, noisy = "A plain line of words.\n" * 1000, "XX!! 99## YY!!\n" * 2000
+    rows = documents([(i, noisy if i % 2 else plain) for i in range(12)])
+    labels = rows.selectExpr("doc_id", "1 - doc_id % 2 as quality")
+    model = quality.learn_quality(rows, labels)
+    found = {row["doc_id"]: row["score"] for row in quality.score_quality(rows, model).collect()}
+    assert model.learned and all(score < 0.5 if i % 2 else score > quality.GOOD for i, score in found.items())
+    in_two = rows.selectExpr("doc_id", "if(doc_id % 2 = 0, 'aa', 'bb') as lang", "text")
+    assert language.learn_languages(in_two).languages == ["aa", "bb"]
