@@ -13,19 +13,23 @@ from metricguard.llm.common import prepare, read, slices
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INVISIBLE = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "canvas",
-             "audio", "video", "select", "datalist", "textarea"}
+             "audio", "video", "datalist"}
+#: Any other tag ends an open head, as does text.
+IN_HEAD = {"html", "head", "title", "base", "basefont", "bgsound", "link", "meta", "script", "style", "template", "noscript", "noframes"}
 #: Block elements, those with a blank line around them first.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "aside", "header", "footer", "main", "address",
                    "li", "dt", "dd", "form", "fieldset", "details", "summary", "figcaption", "tr", "td", "th",
-                   "thead", "tbody", "tfoot", "caption", "center"}
+                   "thead", "tbody", "tfoot", "caption", "center", "option", "optgroup", "textarea"}
 #: An opening tag ends these open elements, as far up as the next of the elements named last.
 IMPLIED = {
     "li": ({"li", "p"}, {"ul", "ol"}), "dt": ({"dt", "dd", "p"}, {"dl"}), "dd": ({"dt", "dd", "p"}, {"dl"}),
     "td": ({"td", "th", "p"}, {"tr", "table"}), "th": ({"td", "th", "p"}, {"tr", "table"}),
     "tr": ({"tr", "td", "th", "p"}, {"table"}), "body": ({"head", "title"}, {"html"}),
+    "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "p"}, {"table"})),
-    **dict.fromkeys(BLOCKS - {"li", "dt", "dd", "td", "th", "tr", "thead", "tbody", "tfoot", "html", "body"},
+    **dict.fromkeys(BLOCKS - {"li", "dt", "dd", "td", "th", "tr", "thead", "tbody", "tfoot", "html", "body",
+                              "option", "optgroup", "textarea"},
                     ({"p"}, {"td", "th", "li", "div", "table", "button"})),
 }
 _HIDING = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
@@ -46,7 +50,7 @@ class Element:
     def end_line(self) -> None:
         text = "".join(self.line)
         self.line = []
-        if self.tag != "pre":
+        if self.tag not in ("pre", "textarea"):
             text = "\n".join(_SPACES.sub(" ", part).strip(" ") for part in text.split("\v"))
         if text.strip():
             self.parts.append((False, text.strip("\n")))
@@ -58,7 +62,7 @@ class Element:
             if i:
                 out.append("\n\n" if spaced or self.parts[i - 1][0] else "\n")
             out.append(part)
-        return "".join(out)
+        return "\n".join(filter(None, ["".join(out), aligned(self.rows)]))
 
 
 def aligned(rows: list[list[str]]) -> str:
@@ -92,6 +96,11 @@ class Renderer(HTMLParser):
         self.open = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "textarea":  # tags in it are text
+            self.handle_data(self.get_starttag_text() or "")
+            return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         ends, within = IMPLIED.get(tag, ((), ()))
         for place in range(len(self.open) - 1, 0, -1) if ends else ():
             if self.open[place].tag in within:
@@ -119,9 +128,15 @@ class Renderer(HTMLParser):
         self.open.append(Element(tag, False, None))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
+        self.handle_starttag(tag, attrs)
+        # The slash means nothing in HTML, but ends drawings and formulas.
+        if tag in ("svg", "math") and self.open[-1].tag == tag:
+            self._close(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.open[-1].tag == "textarea" != tag:
+            self.handle_data(f"</{tag}>")
+            return
         for place in range(len(self.open) - 1, 0, -1):
             if self.open[place].tag == tag:
                 self._close(place)
@@ -130,6 +145,8 @@ class Renderer(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._close(len(self.open) - 1)
         if not self.open[-1].hidden:
             self.open[-1].box.line.append(data)
 
@@ -145,15 +162,17 @@ class Renderer(HTMLParser):
             parent.rows.append([element.text()])
             return
         if tag == "tr" and element.rows:
+            # Text beside the cells comes before the table, as in browsers.
+            element.end_line()
+            parent.parts += element.parts
             parent.rows.append([cell for cells in element.rows for cell in cells])
             return
         if tag in ("thead", "tbody", "tfoot") and parent.tag == "table":
+            element.end_line()
             parent.rows += element.rows
             parent.parts += element.parts
             return
         text = element.text()
-        if element.rows:
-            text = "\n".join(filter(None, [text, aligned(element.rows)]))
         if not text:
             return
         if tag == "li":

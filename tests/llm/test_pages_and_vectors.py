@@ -34,6 +34,16 @@ def test_layout_of_visible_text():
     assert visible_text("<b>" * 3000 + "x") == "x"
 
 
+def test_text_after_tags_left_out_or_closed_at_once():
+    assert visible_text("<head><title>T</title><p>Hello") == visible_text("<head><title>T</title>Hello") == "Hello"
+    assert visible_text("<head><meta name=a><script>x</script><style>y</style></head>Hello") == "Hello"
+    assert visible_text("<div>a <svg/>b <math/>c<svg><svg/><path/></svg> d</div>") == "a b c d"
+    assert visible_text("<table><tr>one<td>a<td>b</td>two<tr><td>c</tr>three</table>") == "one\ntwo\nthree\na  b\nc"
+    assert visible_text("<tr><td>a<td>b") == "a  b"
+    assert visible_text("<p>Pick <select><option>A<option selected>B</select> now") == "Pick\nA\nB\nnow"
+    assert visible_text("<p>Say <textarea>x  <b>y</b>\n z</textarea> now") == "Say\nx  <b>y</b>\n z\nnow"
+
+
 def test_nearest_vectors_are_exact(spark):
     rng = np.random.default_rng(0)
     vectors = rng.integers(-9, 9, (700, 3))
