@@ -69,7 +69,7 @@ def _header(name: str) -> Column:
 def _chunks(spark: SparkSession, path: str) -> DataFrame:
     """The archives cut at every MAGIC, which the texts no longer hold.
 
-    Files, blocks and rows keep their order from one scan to the next."""
+    Blocks and numbers give the order in a file, but may differ in the next scan."""
     return spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("number"), "value",
@@ -105,18 +105,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     prepare(spark)
     length = F.octet_length("value") + len(MAGIC)
     in_order = Window.partitionBy("file").orderBy("block", "number")
-    # The text before a file's first MAGIC is no record and has a negative place.
-    cuts = stored(_chunks(spark, path).select(
-        *_CHUNK, length.cast("long").alias("length"),
+    # Places and texts come from one scan: the next one may split the files elsewhere.
+    chunks = stored(_chunks(spark, path).select(
+        *_CHUNK, "value", length.cast("long").alias("length"),
         (F.octet_length("header") + len(MAGIC) + 2 * len(GAP) + _header("Content-Length").try_cast("long")).alias("size")), "cuts")
-    cuts = cuts.withColumn("end", F.sum("length").over(in_order) - len(MAGIC)).withColumn("at", F.col("end") - F.col("length"))
+    # The text before a file's first MAGIC is no record and has a negative place.
+    cuts = chunks.drop("value").withColumn("end", F.sum("length").over(in_order) - len(MAGIC)).withColumn(
+        "at", F.col("end") - F.col("length"))
     found = _reachable(cuts.where("at >= 0").withColumn("next", F.col("at") + F.col("size")))
     whole = F.col("record") & (F.col("next") == F.col("end"))
     # What isn't a record in one piece; written down, so that Spark knows its size.
     last = F.max(F.when(F.col("record"), F.struct("at", "next"))).over(Window.partitionBy("file").orderBy("at"))
     odd = stored(found.withColumn("of", last).where(~F.coalesce(whole, F.lit(False))).select(
         *_CHUNK, "at", F.col("of.at").alias("start"), F.col("of.next").alias("stop"), "end"), "pieces")
-    rows = _chunks(spark, path).join(odd.withColumn("odd", F.lit(True)), _CHUNK, "left")
+    rows = chunks.select(*_CHUNK, "value", F.substring_index("value", GAP, 1).alias("header")).join(
+        odd.withColumn("odd", F.lit(True)), _CHUNK, "left")
     single = rows.where("odd is null and value <> ''").select("file", "header", "value")
     pieces = rows.where("start is not null and at < stop").groupBy("file", "start").agg(
         F.array_sort(F.collect_list(F.struct("at", "value"))).alias("pieces"), F.max("end").alias("end"), F.first("stop").alias("stop"))

@@ -4,6 +4,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from metricguard.llm import warc
 from metricguard.llm.html_text import visible_text
 from metricguard.llm.top_k import nearest
 from metricguard.llm.warc import archive_and_describe
@@ -26,6 +27,26 @@ def test_archives_give_back_every_page(spark):
     assert archive_and_describe(pages.limit(0)).collect() == []
 
 
+def test_archives_do_not_depend_on_how_files_are_split(spark, monkeypatch, scratch):
+    texts = [f"{i} {INNER} {'x' * 300}" for i in range(20)]
+    pages = spark.createDataFrame(list(enumerate(texts)), "page_id long, html string").selectExpr("*", "'' as url").coalesce(1)
+    warc.write_archives(pages, f"{scratch}/archives", "2026-01-01T00:00:00Z")
+    stored, setting = warc.stored, "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+
+    def split_anew(df, purpose):
+        found = stored(df, purpose)
+        spark.conf.set(setting, "3000")
+        return found
+
+    monkeypatch.setattr(warc, "stored", split_anew)
+    try:
+        found = {row["page_id"]: row["payload"] for row in warc.read_pages(spark, f"{scratch}/archives").collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert found == dict(enumerate(texts))
+
+
 def test_layout_of_visible_text():
     html = """<head><title>no</title></head><h1>Head</h1><p>One<p>Two <b>bo</b>ld &amp;<br>next<ul><li>a<li>b</ul>
         <table><tr><th>Name<th>N<tr><td>long name<td>1</table><p hidden>no</p><script>"</p>no"</script><div>end"""
