@@ -31,7 +31,7 @@ FOUND = ("n_words long, n_hit long, items array<string>, spans array<struct<star
 class Phrases:
     """The distinct windows of test texts, and the items each belongs to."""
 
-    def __init__(self, items: list[tuple[str, str]], width: int):
+    def __init__(self, items: list[tuple[str | None, str]], width: int):
         data, starts, ends, first = split_words(pa.array([text for _, text in items], pa.string()),
                                                 LETTERS_AND_DIGITS)
         self.words, symbols = np.unique(hash_words(data, starts, ends), return_inverse=True)
@@ -39,7 +39,7 @@ class Phrases:
         owners: dict[tuple[int, ...], set[str]] = {}
         for (name, _), begin, end in zip(items, first[:-1], first[1:]):
             for at in range(begin, max(end - width, begin) + 1 if end > begin else begin):
-                owners.setdefault(tuple(symbols[at:min(at + width, end)].tolist()), set()).add(name)
+                owners.setdefault(tuple(symbols[at:min(at + width, end)].tolist()), set()).update([name] if name is not None else [])
         self.lengths = np.array([len(phrase) for phrase in owners], np.int64)
         self.symbols = np.zeros((len(owners), width), np.int32)
         for i, phrase in enumerate(owners):
@@ -131,21 +131,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, keep: Sequence[str] =
     A passage is ``width`` consecutive words of an item, or the whole item if it
     has fewer.  Words are runs of letters and digits, A-Z lower-cased.  Null and
     blank texts have no words and no hits, and such items are never found.  Items
-    without an ``item_id`` are not searched for.  Equal rows give equal results.
+    without an ``item_id`` count as hits, but have no name to list.  Equal rows give equal results.
 
     Test texts are held in memory ``PASS_BYTES`` at a time; more of them take more
     passes over the documents.
     """
     prepare(documents.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string").alias("name"), "text").where(
-        "name is not null and text is not null").distinct()
+        "text is not null").distinct()
     passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES) or 1
     found = documents.select(*dict.fromkeys([*keep, "text"]))
     for number in range(passes):
         if number:
             found = stored(found, "leaks").select(
                 *dict.fromkeys([*keep, "text"]), F.struct("items", "spans").alias(EARLIER))
-        part = items.where(F.pmod(F.xxhash64("name"), F.lit(passes)) == number)
+        part = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(passes)) == number)
         phrases = Phrases([(row["name"], row["text"]) for row in part.collect()], width)
         carried = list(dict.fromkeys([*keep, "text"])) if number < passes - 1 else list(keep)
         kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in found.select(*carried).schema.fields)

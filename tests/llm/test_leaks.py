@@ -27,8 +27,8 @@ def test_passages_and_spans(spark, documents, monkeypatch, pass_bytes):
     rows = [(1, "é " + ITEM.upper() + "! end"), (2, "one two three four five six seven eight nine"), (3, None), (4, ""),
             (5, "a short-item short item"), (6, "alpha"), (7, "eight nine ten"), (8, "x " * 3000 + ITEM)]
     found = {row["doc_id"]: row for row in decontamination.find_leaks(documents(rows), benchmark).collect()}
-    assert {i: row["n_hit"] for i, row in found.items()} == {1: 12, 2: 0, 3: 0, 4: 0, 5: 4, 6: 0, 7: 0, 8: 12}
-    assert found[1]["items"] == ["1", "5"] and found[5]["items"] == ["2"]
+    assert {i: row["n_hit"] for i, row in found.items()} == {1: 12, 2: 0, 3: 0, 4: 0, 5: 4, 6: 1, 7: 0, 8: 12}
+    assert found[1]["items"] == ["1", "5"] and found[5]["items"] == ["2"] and found[6]["items"] == []
     assert [(s["start"], s["end"]) for s in found[1]["spans"]] == [(2, 2 + len(ITEM))]
 
 
