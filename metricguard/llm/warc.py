@@ -33,7 +33,8 @@ def write_archives(pages: DataFrame, path: str, date: str) -> None:
     archive for each partition.
 
     Of pages with equal payloads, that of the smallest number is a response and
-    the others revisit it.  A null payload is an empty one; a null ``url`` gives a
+    the others revisit it.  Pages without a number are responses under an id of
+    their own.  A null payload is an empty one; a null ``url`` gives a
     record without a target.  ``date`` is the time of the crawl, as in
     ``2026-01-31T12:00:00Z``."""
     prepare(pages.sparkSession)
@@ -53,13 +54,14 @@ def write_archives(pages: DataFrame, path: str, date: str) -> None:
 
     record = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))),
+        line("WARC-Record-ID", F.coalesce(F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">")),
+                                          F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
         line("WARC-Date", F.lit(date)), F.coalesce(line("WARC-Target-URI", target), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1_base32(F.col("payload")))),
         F.coalesce(line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))), F.lit("")),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", (F.octet_length(head) + F.octet_length(body)).cast("string")), F.lit(GAP), head, body)
-    rows.where("page_id is not null").select(record.alias("value")).write.option("lineSep", GAP).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", GAP).text(path)
 
 
 def _header(name: str) -> Column:

@@ -27,6 +27,12 @@ def test_archives_give_back_every_page(spark):
     assert archive_and_describe(pages.limit(0)).collect() == []
 
 
+def test_pages_without_a_number_are_archived(spark):
+    pages = spark.createDataFrame([(1, "x"), (None, "x"), (None, "yy")], "page_id long, html string").selectExpr("*", "'' as url")
+    found = [(row["page_id"], row["payload_bytes"], row["record_type"]) for row in archive_and_describe(pages).collect()]
+    assert sorted(found, key=str) == [(1, 1, "response"), (None, 1, "response"), (None, 2, "response")]
+
+
 def test_archives_do_not_depend_on_how_files_are_split(spark, monkeypatch, scratch):
     texts = [f"{i} {INNER} {'x' * 300}" for i in range(20)]
     pages = spark.createDataFrame(list(enumerate(texts)), "page_id long, html string").selectExpr("*", "'' as url").coalesce(1)
