@@ -153,6 +153,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, keep: Sequence[str] =
     return found
 
 
+def without_passages(found: DataFrame) -> DataFrame:
+    """``found``, which has ``text`` and ``spans``, with the spans cut out of the texts."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = []
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+                if spans:
+                    begins, ends = [0, *[s["end"] for s in spans]], [*[s["start"] for s in spans], len(text)]
+                    text = "".join(text[a:b] for a, b in zip(begins, ends))
+                texts.append(text)
+            columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(name) for name in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return found.mapInArrow(cut, found.schema)
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the benchmark passages of ten words that it holds."""
     found = find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
