@@ -38,19 +38,22 @@ def read_alerts(envelopes: DataFrame) -> DataFrame:
     return rows.drop("topic")
 
 
-def archive_alerts(envelopes: DataFrame, source: str = DEFAULT_SOURCE) -> tuple[DataFrame, DataFrame]:
+def archive_alerts(envelopes: DataFrame, source: str = DEFAULT_SOURCE,
+                   with_key: bool = False) -> tuple[DataFrame, DataFrame]:
     """(archived, quarantine) for the alert archive.
 
     Archived: one row per record whose value is one JSON object: its fields
     without ``timestamp``, plus ``source``.  Quarantine: the other records
-    with their position, payload text and reason.
+    with their position, payload text and reason.  ``with_key`` adds the record
+    key to archived rows.
     """
-    rows = distinct_records(envelopes.select("topic", "partition", "offset", "value"))
+    key = [utf8_text(F.col("key")).alias("record_key")] if with_key else []
+    rows = distinct_records(envelopes.select("topic", "partition", "offset", "value", *key))
     with last_duplicate_key_wins(envelopes.sparkSession):
         rows = with_object_text(rows, "value", "obj", as_spelled=True)
     fields = object_fields_as_text(F.col("obj"))
     kept = F.map_filter(fields, lambda k, _v: ~k.isin("timestamp", "source"))
-    archived = rows.select("topic", "partition", "offset", keep_rows(F.when(
+    archived = rows.select("topic", "partition", "offset", *(["record_key"] if with_key else []), keep_rows(F.when(
         F.col("obj").isNotNull(),
         F.struct(F.map_concat(kept, F.create_map(F.lit("source"), F.lit(source))).alias("fields")))))
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
@@ -125,6 +128,29 @@ def parse_archive_lines(clean: DataFrame) -> DataFrame:
             .select(keep_rows(F.when(complete, F.col("t")))))
 
 
+def load_archive(clean: DataFrame) -> DataFrame:
+    """Archive lines as typed rows: ``file``, ``pos``, ``format`` and the fields of ARCHIVED_NAMES.
+
+    ``format`` is 'json' for one JSON object, 'map' for ``{name=value, ...}`` and
+    'unparsed', without fields, for anything else.  A map's value runs to the next
+    ``, name=`` of a known name or to the last brace, so it may hold commas, braces
+    and line breaks; a line that names a field twice is unparsed."""
+    with last_duplicate_key_wins(clean.sparkSession):
+        rows = with_object_text(clean.withColumn("_bytes", F.col("line").cast("binary")), "_bytes", "_obj", as_spelled=True)
+    inner = F.substring("line", F.lit(2), F.length("line") - 2)
+    begins = F.col("line").rlike(rf"(?s)\A\{{(?:{_NAMES})=.*\}}\z")
+    parts = F.transform(F.split(inner, f", (?=(?:{_NAMES})=)"), lambda part: F.struct(
+        F.substring_index(part, "=", 1).alias("name"),
+        F.substring(part, F.locate("=", part) + 1, F.length(part)).alias("value")))
+    rows = rows.select("file", "pos", object_fields_as_text(F.col("_obj")).alias("json"), F.when(begins, parts).alias("parts"))
+    names = F.transform("parts", lambda part: part["name"])
+    is_map = F.coalesce(F.size(F.array_distinct(names)) == F.size("parts"), F.lit(False))
+    fields = F.coalesce("json", F.when(is_map, F.map_from_entries("parts")))
+    kind = F.when(F.col("json").isNotNull(), "json").when(is_map, "map").otherwise("unparsed")
+    return rows.select("file", "pos", kind.alias("format"), fields.alias("fields")).select(
+        "file", "pos", "format", *[F.col("fields")[name].alias(name) for name in ARCHIVED_NAMES])
+
+
 def archive_reconciliation(decoded_alerts: DataFrame, archive_triples: DataFrame) -> DataFrame:
     """Triples whose count on the alerts topic differs from the archive's."""
     keys = ["component_id", "severity", "message"]

@@ -44,13 +44,13 @@ def valid_readings(envelopes: DataFrame, with_host: bool = False) -> DataFrame:
     return rows.select(*cols)
 
 
-def readings_and_rejects(envelopes: DataFrame) -> DataFrame:
+def readings_and_rejects(envelopes: DataFrame, with_host: bool = False) -> DataFrame:
     """Every record once: the columns of a reading, and for records strict decoding
     rejects ``reason`` and ``payload`` (both null for readings)."""
     reason = F.col("d.reason")
-    return _strict(envelopes).select(
-        "topic", "partition", "offset", "record_key", "record_time", "d.event_time", "d.component_id",
-        F.col("d.value").alias("value"), "d.unit", reason.alias("reason"),
+    return _strict(envelopes, with_host).select(
+        "topic", "partition", "offset", "record_key", "record_time", *(["host"] if with_host else []),
+        "d.event_time", "d.component_id", F.col("d.value").alias("value"), "d.unit", reason.alias("reason"),
         F.when(reason.isNotNull(), utf8_text(F.col("value"))).alias("payload"))
 
 

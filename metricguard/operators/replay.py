@@ -119,6 +119,30 @@ def drop_late(replayed: DataFrame, sizes: dict[int, int] | None = None) -> DataF
     return out
 
 
+def late_drop_causes(readings: DataFrame, sizes: dict[int, int] | None = None) -> DataFrame:
+    """Late readings by the host whose record had set the stream time that dropped them.
+
+    The running maximum carries the record that set it: the largest record time, of
+    equal ones the first.  ``readings`` has ``host``; a null one is a host of its own.
+    Counts are added up per pair of hosts first, so a host behind most late readings
+    costs no task more than its share."""
+    rows = distinct_readings(readings).where(F.col("record_key").isNotNull())
+    setter = F.struct("record_time", (-F.col("offset")).alias("order"), "host")
+    replayed = prefix_max(rows.select("topic", "partition", "offset", "record_time", "host", BUCKET, setter.alias("setter")),
+                          ["topic", "partition"], "offset", "setter", "cause") \
+        .withColumn("stream_time", F.col("cause.record_time")).withColumn("cause_host", F.col("cause.host"))
+    lateness = (F.unix_micros("stream_time") - F.unix_micros("record_time")) / F.lit(1e6)
+    late = F.array_compact(F.array(*[F.when(is_late(seconds, grace), F.lit(seconds))
+                                     for seconds, grace in (sizes or GRACES).items()]))
+    pairs = (replayed.withColumn("window_seconds", F.explode(late))
+             .groupBy("window_seconds", "cause_host", "host")
+             .agg(F.count(F.lit(1)).alias("late"), F.max(lateness).alias("lateness")))
+    own = F.col("host").eqNullSafe(F.col("cause_host"))
+    return pairs.groupBy("window_seconds", "cause_host").agg(
+        F.sum("late").alias("late"), F.sum(F.when(own, F.col("late")).otherwise(0)).alias("late_own"),
+        F.count_if(~own).alias("hosts_hit"), F.max("lateness").alias("max_lateness_seconds"))
+
+
 def closed_windows(replayed: DataFrame, seconds: int = 40, grace: int | None = None,
                    with_min_max: bool = True) -> DataFrame:
     """Window statistics as the alerting job emits them: late readings removed,

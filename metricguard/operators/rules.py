@@ -3,7 +3,8 @@
 Rules are data: a name, a severity, a component test, the statistic tested,
 a threshold (fires when strictly greater; a NaN statistic never fires) and a
 message template.  Every alert has the same columns (``ALERT_COLUMNS``);
-per-reading alerts carry their record position, window alerts their window.
+per-reading alerts carry their record position, window alerts their window (and
+its topic partition, if windows are kept apart by partition).
 """
 
 from __future__ import annotations
@@ -95,10 +96,18 @@ def instant_alerts(decoded: DataFrame, rule: Rule = CAPACITY_INSTANT,
         *extra)
 
 
+def _partition(stats: DataFrame) -> Column | None:
+    """The topic partition of windows that have their own, as closed windows do."""
+    return F.col("partition") if "partition" in stats.columns else None
+
+
 def window_alerts(stats: DataFrame, rule: Rule, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Alerts of one window rule; the window's record key is the component."""
+    """Alerts of one window rule; the window's record key is the component.
+
+    Windows of single topic partitions give alerts with that partition."""
     key = F.col("record_key")
-    return stats.where(rule.fires(key)).select(*_alert(rule, key, rule.observed()), *extra)
+    return stats.where(rule.fires(key)).select(
+        *_alert(rule, key, rule.observed(), partition=_partition(stats)), *extra)
 
 
 def evaluate_rules(stats: DataFrame, rules: tuple[Rule, ...] = WINDOW_RULES_40S,
@@ -106,12 +115,13 @@ def evaluate_rules(stats: DataFrame, rules: tuple[Rule, ...] = WINDOW_RULES_40S,
     """Test each window against all rules in one pass; one row per match.
 
     The matches of a window are gathered in an array and exploded, so two rules
-    on one window give two rows, in rule order.
+    on one window give two rows, in rule order.  Windows of single topic partitions
+    give alerts with that partition.
     """
     key = F.col("record_key")
     candidates = []
     for order, rule in enumerate(rules, start=1):
-        fields = _alert(rule, key, rule.observed()) + [F.lit(order).alias("rule_order")]
+        fields = _alert(rule, key, rule.observed(), partition=_partition(stats)) + [F.lit(order).alias("rule_order")]
         candidates.append(F.when(rule.fires(key), F.struct(*fields)))
     exploded = stats.select(*extra, F.explode(F.array_compact(F.array(*candidates))).alias("a"))
     cols = [f"a.{c}" for c in ALERT_COLUMNS] + (["a.rule_order"] if with_order else [])

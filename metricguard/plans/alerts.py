@@ -106,8 +106,3 @@ def alerting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job's alerts as keyed compact JSON records for the alerts topic."""
     return encode_alerts(job_alerts(_log(spark, tables_dir)))
-
-
-def append_alert_records(spark: SparkSession, tables_dir: str, folder: str) -> None:
-    """Append the job's alerts as keyed JSON records to a folder standing for the alerts topic."""
-    write_alerts(spark, tables_dir).select("key", "payload").write.mode("append").parquet(folder)

@@ -17,7 +17,7 @@ from metricguard.operators import archive as A
 from metricguard.operators import replay as R
 from metricguard.operators import rules as RU
 from metricguard.operators import views as V
-from metricguard.operators.decode import lenient_readings, quarantine_metrics, readings_and_rejects
+from metricguard.operators.decode import lenient_readings, quarantine_metrics, readings_and_rejects, valid_readings
 from metricguard.operators.records import materialize
 from metricguard.operators.reshape import alert_envelopes
 from metricguard.operators.windows import window_end, window_start
@@ -30,13 +30,17 @@ FILE_MARKS = T.StructType([T.StructField("file", T.StringType()), T.StructField(
                            T.StructField("skipped", T.LongType())])
 CLOCK = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
                       T.StructField("clock", T.TimestampType())])
+WINDOW_KEYS = ["topic", "partition", "record_key", "window_start"]
 OPEN_WINDOWS = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("record_key", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("count", T.LongType()), T.StructField("sum", T.DoubleType()),
     T.StructField("min", T.DoubleType()), T.StructField("max", T.DoubleType()),
     T.StructField("any_nan", T.BooleanType())])
-WINDOW_KEYS = ["topic", "partition", "record_key", "window_start"]
+
+
+def _with_text(schema: T.StructType, names: tuple[str, ...]) -> T.StructType:
+    return T.StructType([*schema.fields, *[T.StructField(name, T.StringType()) for name in names]])
 
 
 def fresh_rows(batch: DataFrame, marks: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -75,57 +79,69 @@ class TopicHandler:
         raise NotImplementedError
 
 
+ALERTS = T.StructType([
+    T.StructField("rule", T.StringType()), T.StructField("severity", T.StringType()),
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("record_key", T.StringType()), T.StructField("component_id", T.StringType()),
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("observed", T.DoubleType()), T.StructField("message", T.StringType())])
+TIMED_ALERTS = T.StructType([*ALERTS.fields, T.StructField("alert_time", T.TimestampType())])
+CLOSED_WINDOWS = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("record_key", T.StringType()),
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("count", T.LongType()), T.StructField("sum", T.DoubleType()),
+    T.StructField("min", T.DoubleType()), T.StructField("max", T.DoubleType()),
+    T.StructField("average", T.DoubleType())])
+
+
 class WindowBranch:
     """Open-window state of one window size: closes windows once the
-    partition's stream time passes end + grace, drops late readings."""
+    partition's stream time passes end + grace, drops late readings.
 
-    def __init__(self, work_dir: str, seconds: int, grace: int):
-        self.seconds, self.grace = seconds, grace
-        self.state = VersionedTable(f"{work_dir}/state/windows_{seconds}", OPEN_WINDOWS)
+    ``by`` names further columns that windows are kept apart by."""
+
+    def __init__(self, work_dir: str, seconds: int, grace: int, by: tuple[str, ...] = ()):
+        self.seconds, self.grace, self.by = seconds, grace, by
+        self.keys = [*WINDOW_KEYS, *by]
+        self.state = VersionedTable(f"{work_dir}/state/windows_{seconds}", _with_text(OPEN_WINDOWS, by))
         self.closed = BatchOutput(f"{work_dir}/out/windows_{seconds}")
 
-    def step(self, spark, replayed: DataFrame, clock: DataFrame, batch_id: int) -> DataFrame:
-        """Fold the batch's readings in; write and return the windows it closes."""
-        kept = replayed.where(~R.is_late(self.seconds, self.grace)).withColumn(
-            "window_start", window_start(F.col("record_time"), self.seconds))
+    def _totals(self, readings: DataFrame) -> DataFrame:
         v = F.col("value")
-        partial = kept.groupBy(*WINDOW_KEYS).agg(
+        start = window_start(F.col("record_time"), self.seconds)
+        return readings.withColumn("window_start", start).groupBy(*self.keys).agg(
             F.count(F.lit(1)).alias("count"), F.sum(v).alias("sum"),
             F.min(F.when(~F.isnan(v), v)).alias("min"), F.max(v).alias("max"),
             F.max(F.isnan(v)).alias("any_nan"))
+
+    def _closes(self, clock: str):
+        return F.coalesce(F.unix_micros("window_start") + F.lit((self.seconds + self.grace) * 1_000_000)
+                          <= F.unix_micros(clock), F.lit(False))
+
+    def begin(self, readings: DataFrame, clock: DataFrame, batch_id: int) -> None:
+        """Start with the windows that ``readings`` leave open at ``clock``."""
+        totals = self._totals(readings).join(clock, on=["topic", "partition"])
+        self.state.write(batch_id, totals.where(~self._closes("clock")))
+
+    def step(self, spark, replayed: DataFrame, clock: DataFrame, batch_id: int) -> DataFrame:
+        """Fold the batch's readings in; write and return the windows it closes."""
+        partial = self._totals(replayed.where(~R.is_late(self.seconds, self.grace)))
         merged = (self.state.read(spark, batch_id).unionByName(partial)
-                  .groupBy(*WINDOW_KEYS).agg(F.sum("count").alias("count"), F.sum("sum").alias("sum"),
-                                             F.min("min").alias("min"), F.max("max").alias("max"),
-                                             F.max("any_nan").alias("any_nan")))
-        closes = F.coalesce(F.unix_micros("window_start") + F.lit((self.seconds + self.grace) * 1_000_000)
-                            <= F.unix_micros("clock"), F.lit(False))
+                  .groupBy(*self.keys).agg(F.sum("count").alias("count"), F.sum("sum").alias("sum"),
+                                           F.min("min").alias("min"), F.max("max").alias("max"),
+                                           F.max("any_nan").alias("any_nan")))
         # Open and just-closed windows: small, and read twice below.
         merged = materialize(merged.join(clock, on=["topic", "partition"], how="left")
-                             .withColumn("_closed", closes))
+                             .withColumn("_closed", self._closes("clock")))
         closes = F.col("_closed")
         self.state.write(batch_id, merged.where(~closes))
         emitted = merged.where(closes).select(
             "partition", "record_key", "window_start",
             window_end(F.col("window_start"), self.seconds).alias("window_end"), "count", "sum",
             F.when(F.col("any_nan"), F.lit(float("nan"))).otherwise(F.col("min")).alias("min"), "max",
-            (F.col("sum") / F.col("count")).alias("average"))
+            (F.col("sum") / F.col("count")).alias("average"), *self.by)
         self.closed.write(batch_id, emitted)
-        return spark.read.schema(CLOSED_WINDOWS).parquet(f"{self.closed.root}/batch={batch_id}")
-
-
-ALERTS = T.StructType([
-    T.StructField("rule", T.StringType()), T.StructField("severity", T.StringType()),
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("record_key", T.StringType()), T.StructField("component_id", T.StringType()),
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("observed", T.DoubleType()), T.StructField("message", T.StringType())])
-TIMED_ALERTS = T.StructType([*ALERTS.fields, T.StructField("alert_time", T.TimestampType())])
-CLOSED_WINDOWS = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("record_key", T.StringType()),
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("count", T.LongType()), T.StructField("sum", T.DoubleType()),
-    T.StructField("min", T.DoubleType()), T.StructField("max", T.DoubleType()),
-    T.StructField("average", T.DoubleType())])
+        return self.closed.read_batch(spark, batch_id, _with_text(CLOSED_WINDOWS, self.by))
 
 
 class AlertingHandler(TopicHandler):
@@ -137,33 +153,58 @@ class AlertingHandler(TopicHandler):
     ``alerts_topic`` names a folder that gets the alerts as keyed JSON records,
     for jobs that read the alerts topic."""
 
+    #: Columns that windows are kept apart by, besides partition and record key.
+    by: tuple[str, ...] = ()
+
     def __init__(self, work_dir: str, instant: bool = True, branches=((40, 15), (3600, 1)),
                  alerts_topic: str | None = None):
         super().__init__(work_dir)
         self.instant = instant
         self.clock = VersionedTable(f"{self.work_dir}/state/clock", CLOCK)
-        self.branches = [WindowBranch(self.work_dir, s, g) for s, g in branches]
+        self.branches = [WindowBranch(self.work_dir, s, g, self.by) for s, g in branches]
         self.alerts = BatchOutput(f"{self.work_dir}/out/alerts")
         self.rejected = BatchOutput(f"{self.work_dir}/out/rejected")
         self.topic = BatchOutput(alerts_topic) if alerts_topic else None
 
     def process(self, spark, fresh, batch_id):
-        records = R.distinct_readings(readings_and_rejects(fresh))
+        records = R.distinct_readings(readings_and_rejects(fresh, with_host="host" in self.by))
         self.rejected.write(batch_id, records.where("reason is not null").select(
             "topic", "partition", "offset", "payload", "reason"))
         readings = records.where("reason is null").drop("payload", "reason")
         outputs = []
         if self.instant:
-            outputs.append(RU.instant_alerts(readings, extra=("record_time",))
+            outputs.append(RU.instant_alerts(readings, extra=("record_time", *self.by))
                            .withColumnRenamed("record_time", "alert_time"))
         if self.branches:
             outputs += [found.withColumn("alert_time", F.col("window_end"))
                         for found in self._windows(spark, readings, batch_id)]
         if outputs:
-            self.alerts.write(batch_id, RU.union_all(outputs).select(*ALERT_COLUMNS, "alert_time"))
+            self.alerts.write(batch_id, RU.union_all(outputs).select(*ALERT_COLUMNS, "alert_time", *self.by))
             if self.topic:
-                written = spark.read.schema(TIMED_ALERTS).parquet(f"{self.alerts.root}/batch={batch_id}")
-                self.topic.write_once(batch_id, alert_envelopes(written, batch_id))
+                self.topic.write_once(batch_id, alert_envelopes(self.raised(spark, batch_id), batch_id))
+
+    def raised(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The alerts of one batch, with ``alert_time``."""
+        return self.alerts.read_batch(spark, batch_id, _with_text(TIMED_ALERTS, self.by))
+
+    def begin_after(self, earlier: DataFrame, batch_id: int) -> None:
+        """Start with the stream time and open windows that ``earlier`` records of the
+        topic leave, without raising their alerts again.
+
+        Readings of windows still open cannot have been late, so no replay is needed:
+        a first pass finds each partition's stream time, a second one reads only the
+        records recent enough for an open window."""
+        spark = earlier.sparkSession
+        keyed = valid_readings(earlier).where("record_key is not null")
+        self.clock.write(batch_id, keyed.groupBy("topic", "partition").agg(F.max("record_time").alias("clock")))
+        clock = self.clock.read(spark, batch_id + 1)
+        span = max(branch.seconds + branch.grace for branch in self.branches)
+        recent = earlier.join(clock, ["topic", "partition"]).where(
+            F.unix_micros("timestamp") > F.unix_micros("clock") - F.lit(span * 1_000_000))
+        readings = materialize(valid_readings(recent.drop("clock"), with_host="host" in self.by)
+                               .where("record_key is not null"))
+        for branch in self.branches:
+            branch.begin(readings, clock, batch_id)
 
     def _windows(self, spark, readings, batch_id) -> list[DataFrame]:
         carry = self.clock.read(spark, batch_id)
@@ -178,9 +219,9 @@ class AlertingHandler(TopicHandler):
         for branch in self.branches:
             closed = branch.step(spark, replayed, clock, batch_id)
             if branch.seconds == RU.MEMORY_PRESSURE.window_seconds:
-                outputs.append(RU.window_alerts(closed, RU.MEMORY_PRESSURE))
+                outputs.append(RU.window_alerts(closed, RU.MEMORY_PRESSURE, extra=self.by))
             else:
-                outputs.append(RU.evaluate_rules(closed, with_order=False))
+                outputs.append(RU.evaluate_rules(closed, extra=self.by, with_order=False))
         return outputs
 
     def result(self, spark) -> DataFrame:
@@ -191,6 +232,39 @@ class AlertingHandler(TopicHandler):
         return branch.closed.read(spark, CLOSED_WINDOWS).select(*[f.name for f in CLOSED_WINDOWS.fields])
 
 
+HOST_COUNTS = T.StructType([
+    T.StructField("host", T.StringType()), T.StructField("rule", T.StringType()),
+    T.StructField("severity", T.StringType()), T.StructField("alerts", T.LongType()),
+    T.StructField("first_window_or_record_time", T.TimestampType())])
+
+
+class HostAlertsHandler(AlertingHandler):
+    """The alerting job with windows of single hosts, keeping the number of alerts
+    of each host and rule current.
+
+    Lateness and closing follow the partition's stream time over all hosts, so a
+    silent host's windows close as well."""
+
+    by = ("host",)
+
+    def __init__(self, work_dir: str):
+        super().__init__(work_dir)
+        self.counts = VersionedTable(f"{self.work_dir}/state/host_counts", HOST_COUNTS)
+
+    def process(self, spark, fresh, batch_id):
+        super().process(spark, fresh, batch_id)
+        new = self.raised(spark, batch_id).select(
+            "host", "rule", "severity", F.lit(1).cast("long").alias("alerts"),
+            F.coalesce("window_start", "alert_time").alias("first_window_or_record_time"))
+        self.counts.write(batch_id, self.counts.read(spark, batch_id).unionByName(new)
+                          .groupBy("host", "rule", "severity").agg(
+                              F.sum("alerts").alias("alerts"),
+                              F.min("first_window_or_record_time").alias("first_window_or_record_time")))
+
+    def alerts_by_host(self, spark: SparkSession) -> DataFrame:
+        return self.counts.latest(spark)
+
+
 QUARANTINE = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("status", T.StringType()),
@@ -223,6 +297,7 @@ class QuarantineHandler(TopicHandler):
 
 ARCHIVED = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("record_key", T.StringType()),
     T.StructField("fields", T.MapType(T.StringType(), T.StringType()))])
 
 
@@ -238,16 +313,21 @@ class ArchiveHandler(TopicHandler):
         self.lines = f"{self.work_dir}/out/lines"
 
     def process(self, spark, fresh, batch_id):
-        archived, quarantine = A.archive_alerts(fresh, self.source)
+        archived, quarantine = A.archive_alerts(fresh, self.source, with_key=True)
         self.archived.write(batch_id, archived)
         self.quarantine.write(batch_id, quarantine)
-        written = spark.read.schema(ARCHIVED).parquet(f"{self.archived.root}/batch={batch_id}")
+        written = self.archived.read_batch(spark, batch_id, ARCHIVED)
         A.archive_text_lines(written).select("line").write.mode("overwrite").text(
             f"{self.lines}/batch={batch_id}")
 
     def result(self, spark) -> DataFrame:
         return self.archived.read(spark, ARCHIVED).select("partition", "offset", "fields")
 
+    def alerts(self, spark: SparkSession) -> DataFrame:
+        """The archived alerts with the key of their topic record, one row each."""
+        return self.archived.read(spark, ARCHIVED).select(
+            "record_key", *[F.col("fields")[name].alias(name) for name in A.ARCHIVED_NAMES])
+
 
 LINES = T.StructType([T.StructField("file", T.StringType()), T.StructField("pos", T.LongType()),
                       T.StructField("line", T.StringType())])

@@ -11,11 +11,15 @@ agrees with the batch job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from metricguard.operators.positions import group_positions
+from metricguard.plans.positions import ALERTING_GROUP, METRICS_TOPIC
 from metricguard.session import last_duplicate_key_wins, work_folder
-from metricguard.sources.tables import table_path
+from metricguard.sources.tables import read_table, table_path
 from metricguard.streaming import jobs
+from metricguard.streaming.catch_up import CatchUp
 from metricguard.streaming.sources import read_archive_files, read_topic_files
 
 STOP_TIMEOUT_SECONDS = 30
@@ -78,6 +82,37 @@ def run_alerting(spark: SparkSession, tables_dir: str, work_dir: str | None = No
     return handler.result(spark)
 
 
+def alerting_catch_up(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One run of the alerting job over the records since its saved positions, per partition.
+
+    The first run in ``work_dir`` begins at the positions the alerting group has
+    committed, later ones where the last run ended."""
+    positions = group_positions(read_table(spark, tables_dir, "offset_commits"), ALERTING_GROUP, METRICS_TOPIC)
+    log = read_table(spark, tables_dir, "metric_log").where(F.col("topic") == METRICS_TOPIC)
+    return CatchUp(work_dir or work_folder(spark, "catch-up")).run(log, positions)
+
+
+def stream_alerts_by_host(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Alerts per sending host and rule, kept current while the alerting job runs."""
+    work_dir = work_dir or work_folder(spark, "alerts-by-host")
+    handler = jobs.HostAlertsHandler(work_dir)
+    run_to_end(_metrics(spark, tables_dir), handler, work_dir)
+    return handler.alerts_by_host(spark)
+
+
+def stream_metrics_to_archive(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The whole chain as two streams: metrics to the alerts topic, and that topic to the archive.
+
+    Each stream has its own folder and progress; either may stop and start again alone."""
+    work_dir = work_dir or work_folder(spark, "metrics-to-archive")
+    topic = f"{work_dir}/alerts-topic"
+    run_to_end(_metrics(spark, tables_dir), jobs.AlertingHandler(f"{work_dir}/alerting", alerts_topic=topic),
+               f"{work_dir}/alerting")
+    archiver = jobs.ArchiveHandler(f"{work_dir}/archive")
+    run_to_end(read_topic_files(spark, topic), archiver, f"{work_dir}/archive")
+    return archiver.alerts(spark)
+
+
 def stream_instant_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Capacity alerts as readings arrive."""
     work_dir = work_dir or work_folder(spark, "instant-alerts")

@@ -72,18 +72,32 @@ def test_all_alerts_match_brute_force(spark, tables_dir):
         assert fn(spark, tables_dir).count() == exp[name]
 
 
-def test_alerting_job_uses_closed_windows(spark, tables_dir):
-    readings = brute.decoded_readings(arrow_rows(tables_dir, "metric_log"))
-    _, c40 = brute.replay(readings, 40, 15)
-    _, c3600 = brute.replay(readings, 3600, 1)
-    rows = alerts.alerting_job(spark, tables_dir).collect()
-    exp_cpu = sum(1 for (p, k, s), v in c40.items() if k == "CPU_TOTAL" and v[4] == v[4] and v[4] > 85)
-    exp_flap = sum(1 for (p, k, s), v in c40.items()
-                   if k.startswith("CPU_") and k != "CPU_TOTAL" and (v[3] - v[2]) == (v[3] - v[2]) and v[3] - v[2] > 80)
-    exp_mem = sum(1 for (p, k, s), v in c3600.items() if k == "RAM" and v[4] == v[4] and v[4] > 80)
-    assert _count(rows, "cpu_overload") == exp_cpu
-    assert _count(rows, "core_flapping") == exp_flap
-    assert _count(rows, "memory_pressure") == exp_mem
+def _expected_job_alerts(rows):
+    """(rule, partition, offset, record key, window start, observed) of every alert of the job."""
+    readings = brute.decoded_readings(rows)
+    found = [("capacity_instant", r["partition"], r["offset"], r["record_key"], None, r["value"])
+             for r in readings if r["component_id"] in ("DISK", "RAM") and r["value"] > 95]
+    for seconds, grace in ((40, 15), (3600, 1)):
+        for (partition, key, start), (_, _, low, high, average) in brute.replay(readings, seconds, grace)[1].items():
+            core = key.startswith("CPU_") and key != "CPU_TOTAL"
+            tests = [("memory_pressure", key == "RAM", average, 80)] if seconds == 3600 else [
+                ("cpu_overload", key == "CPU_TOTAL", average, 85), ("core_saturation", core, average, 90),
+                ("core_flapping", core, high - low, 80)]
+            found += [(rule, partition, None, key, start, observed)
+                      for rule, concerned, observed, threshold in tests if concerned and observed > threshold]
+    return sorted(found, key=str)
+
+
+def _job_alerts(df):
+    return sorted(((r["rule"], r["partition"], r["offset"], r["record_key"],
+                    r["window_start"] and brute.micros(r["window_start"]), r["observed"]) for r in df.collect()), key=str)
+
+
+def test_alerting_job_matches_brute_force(spark, tables_dir):
+    exp = _expected_job_alerts(arrow_rows(tables_dir, "metric_log"))
+    rows = _job_alerts(alerts.alerting_job(spark, tables_dir))
+    assert [r[:5] for r in rows] == [r[:5] for r in exp]
+    assert all(brute.same(a[5], b[5]) for a, b in zip(rows, exp))
     encoded = alerts.write_alerts(spark, tables_dir)
     assert encoded.count() == len(rows)
     from metricguard.functions.json import with_alert_decoded
@@ -92,6 +106,14 @@ def test_alerting_job_uses_closed_windows(spark, tables_dir):
     assert bad.count() == 0
 
 
+def test_partitions_that_share_a_key_alert_apart(spark):
+    rows = [("CPU_TOTAL", payload("CPU_TOTAL", 90 + p), p, i, s) for p in (0, 1) for i, s in enumerate((0, 10, 100))]
+    log = envelopes(spark, rows)
+    got = _job_alerts(alerts.job_alerts(log))
+    assert [(r[1], r[3], r[5]) for r in got] == [(0, "CPU_TOTAL", 90.0), (1, "CPU_TOTAL", 91.0)]
+    assert len({r[:5] for r in got}) == len(got)
+
+
 def test_alerts_by_host_totals(spark, tables_dir):
     per_host = alerts.alerts_by_host(spark, tables_dir).collect()
     readings = brute.decoded_readings(arrow_rows(tables_dir, "metric_log"))

@@ -1,6 +1,7 @@
 """Streams must end with exactly the batch jobs' results, also when stopped
 and restarted part-way (input split into files in offset order)."""
 
+import collections
 import contextlib
 import math
 import os
@@ -10,6 +11,8 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+import brute
+from conftest import arrow_rows
 from metricguard.plans import alerts, archive, dashboard, decoding, windows
 from metricguard.streaming import jobs, runs
 from metricguard.streaming.sources import read_archive_files, read_topic_files
@@ -87,6 +90,55 @@ def test_alerts_reach_the_archive_through_their_topic(spark, odd_dir, scratch):
     assert _rows(rejected) == _rows(decoding.rejected_metrics(spark, odd_dir))
 
 
+def test_host_counts_restart(spark, odd_dir, scratch):
+    files, live = _staged(scratch, odd_dir, "metric_log", ["offset", "partition"])
+    handler = _run_in_two_legs(spark, scratch, files, live, read_topic_files, jobs.HostAlertsHandler)
+    exp = _host_alerts(arrow_rows(odd_dir, "metric_log"))
+    got = {(r["host"], r["rule"]): (r["alerts"], brute.micros(r["first_window_or_record_time"]))
+           for r in handler.alerts_by_host(spark).collect()}
+    assert got == exp
+
+
+def _host_alerts(rows):
+    """Alerts by host and rule: windows of single hosts under the partition's stream time."""
+    times, readings = collections.defaultdict(list), brute.decoded_readings(rows)
+    for r in readings:
+        if r["value"] > 95 and r["component_id"] in ("RAM", "DISK"):
+            times[r["host"], "capacity_instant"].append(r["record_us"])
+    names = {r["record_key"] for r in readings}
+    # A key that carries the host keeps hosts apart without touching stream time.
+    apart = [r | {"record_key": None if r["record_key"] is None else (r["host"], r["record_key"])} for r in readings]
+    assert None in names
+    for seconds, grace in ((40, 15), (3600, 1)):
+        for (_, (host, key), start), (_, _, low, high, average) in brute.replay(apart, seconds, grace)[1].items():
+            core = key.startswith("CPU_") and key != "CPU_TOTAL"
+            tests = {"memory_pressure": key == "RAM" and average > 80} if seconds == 3600 else {
+                "cpu_overload": key == "CPU_TOTAL" and average > 85, "core_saturation": core and average > 90,
+                "core_flapping": core and high - low > 80}
+            for rule in tests:
+                if tests[rule]:
+                    times[host, rule].append(start)
+    return {key: (len(found), min(found)) for key, found in times.items()}
+
+
+@pytest.mark.parametrize("interrupted", ["alerting", "archive"])
+def test_metrics_to_archive_after_a_failure(spark, odd_dir, scratch, monkeypatch, interrupted):
+    """Either stage fails at the end of a batch, with all its output written, and starts again."""
+    handler = {"alerting": jobs.AlertingHandler, "archive": jobs.ArchiveHandler}[interrupted]
+    with monkeypatch.context() as broken:
+        def fail(self, spark, fresh, batch_id, process=handler.process):
+            process(self, spark, fresh, batch_id)
+            raise OSError("made up for the test")
+        broken.setattr(handler, "process", fail)
+        with pytest.raises(Exception, match="made up"):
+            runs.stream_metrics_to_archive(spark, odd_dir, scratch)
+    archived = runs.stream_metrics_to_archive(spark, odd_dir, scratch)
+    expected = alerts.alerting_job(spark, odd_dir)
+    fields = ["record_key", "component_id", "severity"]
+    assert _rows(archived.select(*fields).fillna("-")) == _rows(expected.select(*fields).fillna("-"))
+    assert {r["source"] for r in archived.collect()} == {"fleet-monitor"}
+
+
 def test_rows_below_the_mark_are_counted(spark, odd_dir, scratch):
     batch = spark.read.parquet(os.path.join(odd_dir, "metric_log.parquet"))
     handler = jobs.DashboardHandler(scratch, views=("counts",))

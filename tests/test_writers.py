@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from metricguard.functions.json import with_alert_decoded, with_metric_decoded
 from metricguard.plans import alerts, archive, ingest
+from metricguard.sources.tables import read_table
+from metricguard.streaming.catch_up import CatchUp
 
 
 def test_archive_writers_round_trip(spark, small_dir, scratch):
@@ -27,9 +29,11 @@ def test_record_writers_round_trip(spark, small_dir, scratch):
     assert stored.count() == records.count()
     decoded = with_metric_decoded(stored.select(F.col("payload").cast("binary").alias("b")), "b", "d")
     assert decoded.where(F.col("d.reason").isNotNull()).count() == 0
-    alerts_dir = os.path.join(scratch, "alerts")
-    alerts.append_alert_records(spark, small_dir, alerts_dir)
-    sent = spark.read.parquet(alerts_dir)
+    log = read_table(spark, small_dir, "metric_log")
+    nowhere = spark.createDataFrame([], "topic string, partition int, position long")
+    job = CatchUp(os.path.join(scratch, "alerting"))
+    job.run(log, nowhere)
+    sent = job.alert_records(spark)
     assert sent.count() == alerts.alerting_job(spark, small_dir).count()
-    valid = with_alert_decoded(sent.select(F.col("payload").cast("binary").alias("b")), "b", "a")
+    valid = with_alert_decoded(sent.select(F.col("value").cast("binary").alias("b")), "b", "a")
     assert valid.where(F.col("a").isNull()).count() == 0
