@@ -43,7 +43,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     columns of files instead of repeating the work, whoever is lost meanwhile."""
     spark = prepare(df.sparkSession)
     path = session.work_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -33,8 +33,8 @@ def write_archives(pages: DataFrame, path: str, date: str) -> None:
     archive for each partition.
 
     Of pages with equal payloads, that of the smallest number is a response and
-    the others revisit it.  Pages without a number are responses under an id of
-    their own.  A null payload is an empty one; a null ``url`` gives a
+    the others revisit it.  A number may be repeated: its rows with other payloads are
+    pages of their own.  Pages without a number are responses under an id of their own.  A null payload is an empty one; a null ``url`` gives a
     record without a target.  ``date`` is the time of the crawl, as in
     ``2026-01-31T12:00:00Z``."""
     prepare(pages.sparkSession)
@@ -42,8 +42,9 @@ def write_archives(pages: DataFrame, path: str, date: str) -> None:
     digests = pages.select("page_id", sha1_base32(payload).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # Written down, so that Spark knows its size before it chooses how to join.
-    again = stored(digests.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct(), "revisits")
-    rows = pages.select("page_id", "url", payload.alias("payload")).join(again, "page_id", "left")
+    again = stored(digests.join(first, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
+    rows = pages.select("page_id", "url", payload.alias("payload"), sha1_base32(payload).alias("digest")).join(
+        again, ["page_id", "digest"], "left")
     revisit = F.col("refers_to").isNotNull()
     head = F.when(revisit, F.lit("")).otherwise(F.lit(_HTTP))
     body = F.when(revisit, F.lit("")).otherwise(F.col("payload"))
@@ -57,7 +58,7 @@ def write_archives(pages: DataFrame, path: str, date: str) -> None:
         line("WARC-Record-ID", F.coalesce(F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">")),
                                           F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
         line("WARC-Date", F.lit(date)), F.coalesce(line("WARC-Target-URI", target), F.lit("")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1_base32(F.col("payload")))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.coalesce(line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))), F.lit("")),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", (F.octet_length(head) + F.octet_length(body)).cast("string")), F.lit(GAP), head, body)
@@ -132,8 +133,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """``page_id``, ``record_type``, ``refers_to``, ``url`` and ``payload`` (null for
-    revisits) of the records that ``write_archives`` wrote."""
+    """``page_id``, ``record_type``, ``refers_to``, ``url``, ``digest`` (as the record states
+    it) and ``payload`` (null for revisits) of the records that ``write_archives`` wrote."""
     def number(name: str) -> Column:
         return F.regexp_extract(_header(name), r"<urn:page:(-?[0-9]+)>", 1).try_cast("long")
 
@@ -142,7 +143,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return read_archives(spark, path).select(
         number("WARC-Record-ID").alias("page_id"), _header("WARC-Type").alias("record_type"),
         number("WARC-Refers-To").alias("refers_to"), F.nullif(_header("WARC-Target-URI"), F.lit("")).alias("url"),
-        F.when(~revisit, payload).alias("payload"))
+        F.regexp_extract(_header("WARC-Payload-Digest"), "^sha1:(.*)$", 1).alias("digest"), F.when(~revisit, payload).alias("payload"))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,9 +157,9 @@ def archive_and_describe(pages: DataFrame) -> DataFrame:
     write_archives(pages, path, date="2026-01-01T00:00:00Z")
     described = stored(read_pages(spark, path).select(
         "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        sha1_base32(F.col("payload")).alias("payload_digest"), "record_type", "refers_to"), "records")
+        F.coalesce(sha1_base32(F.col("payload")), "digest").alias("payload_digest"), "record_type", "refers_to"), "records")
     responses = described.where("record_type = 'response'")
     # Several pages may revisit one response: the join's skew is Spark's to split.
-    revisits = described.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(
-        responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct(), "refers_to")
+    revisits = described.where("record_type = 'revisit'").drop("payload_bytes").join(
+        responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct(), ["refers_to", "payload_digest"])
     return responses.unionByName(revisits)

@@ -33,6 +33,13 @@ def test_pages_without_a_number_are_archived(spark):
     assert sorted(found, key=str) == [(1, 1, "response"), (None, 1, "response"), (None, 2, "response")]
 
 
+def test_pages_that_share_a_number_keep_their_payloads(spark):
+    rows = [(1, "same"), (1, "first"), (2, "same"), (2, "other text"), (3, "other text"), (4, "first"), (2, "same")]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'' as url")
+    found = sorted((row["page_id"], row["payload_bytes"], str(row["refers_to"])) for row in archive_and_describe(pages).collect())
+    assert found == [(1, 4, "None"), (1, 5, "None"), (2, 4, "1"), (2, 4, "1"), (2, 10, "None"), (3, 10, "2"), (4, 5, "1")]
+
+
 def test_archives_do_not_depend_on_how_files_are_split(spark, monkeypatch, scratch):
     texts = [f"{i} {INNER} {'x' * 300}" for i in range(20)]
     pages = spark.createDataFrame(list(enumerate(texts)), "page_id long, html string").selectExpr("*", "'' as url").coalesce(1)
