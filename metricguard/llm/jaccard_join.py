@@ -76,28 +76,62 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
-def _describe(width: int, threshold: Fraction):
+def _print(shingles: np.ndarray) -> int:
+    """A hash of a whole set."""
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
+def _describe(width: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), width)
-            prints = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
-                      for s in sets]
-            parts = [signatures(s, threshold) for s in sets]
-            ends = np.cumsum([0, *map(len, parts)])
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))],
-                ["doc_id", "n_shingles", "print", "parts"])
+                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_print, sets), pa.int64())],
+                ["doc_id", "n_shingles", "print"])
     return describe
 
 
+def _signed(width: int, threshold: Fraction):
+    """Each set's parts, once for all copies of a set that a task meets."""
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in slices(batches):
+            sets = {_print(s): s for s in shingle_sets(batch.column("text"), width)}
+            new = sorted(sets.keys() - seen)
+            seen.update(new)
+            parts = [signatures(sets[p], threshold) for p in new]
+            if parts:
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate(parts)), pa.array(np.repeat(np.array(new, np.int64), [len(p) for p in parts]))],
+                    ["part", "print"])
+    return signed
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets that have a part in common, each with the part's first one, from rows in order of part."""
+    part = first = None
+    for batch in batches:
+        parts, prints = (batch.column(name).to_numpy() for name in ("part", "print"))
+        if not len(parts):
+            continue
+        begins = np.concatenate([[first is None or parts[0] != part], parts[1:] != parts[:-1]])
+        firsts = prints[np.maximum.accumulate(np.where(begins, np.arange(len(parts)), 0))]
+        if not begins[0]:  # the last batch's part goes on
+            firsts[:np.append(np.flatnonzero(begins), len(begins))[0]] = first
+        pairs = np.unique(np.column_stack([prints, firsts])[prints != firsts], axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        part, first = parts[-1], firsts[-1]
+
+
 def _sets(width: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [s.tobytes() for s in shingle_sets(batch.column("text"), width)]
+            found = shingle_sets(batch.column("text"), width)
+            # Another text may have the same doc_id.
+            own = np.array([p == _print(s) for p, s in zip(batch.column("print").to_pylist(), found)], bool)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("print"), batch.column("region"), pa.array(found, pa.binary())],
-                ["print", "region", "shingles"])
+                [batch.column("print"), batch.column("region"), pa.array([s.tobytes() for s in found], pa.binary())],
+                ["print", "region", "shingles"]).filter(pa.array(own))
     return sets
 
 
@@ -188,19 +222,18 @@ def linked_documents(documents: DataFrame, threshold: str = "0.8", width: int =
     """
     limit = Fraction(threshold)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(texts.mapInArrow(
-        _describe(width, limit), "doc_id long, n_shingles long, print long, parts array<long>"), "shingles")
+    described = stored(texts.mapInArrow(_describe(width), "doc_id long, n_shingles long, print long"), "shingles")
     classes = (described.where("n_shingles > 0 and doc_id is not null")
                .groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size")))
 
-    parts = (described.where("doc_id is not null").select("print", F.explode("parts").alias("part")))
-    shared = parts.groupBy("part").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a < b")
-    regions = components(parts.join(shared.select("part", "a"), "part").select("a", F.col("print").alias("b")))
+    # Parts are shuffled once and never stored: there are many more of them than texts.
+    parts = texts.where("doc_id is not null").mapInArrow(_signed(width, limit), "part long, print long")
+    regions = components(parts.repartition("part").sortWithinPartitions("part", "print").mapInArrow(_neighbours, "a long, b long"))
 
     # One text of each class in a neighbourhood; large neighbourhoods in blocks.
     members = classes.join(regions.withColumnRenamed("node", "print"), "print")
     sets = (texts.join(members.select("doc_id", "print", F.col("component").alias("region")), "doc_id")
-            .dropDuplicates(["print"])
+            .withColumn("hash", F.xxhash64("text")).dropDuplicates(["print", "hash"])
             .mapInArrow(_sets(width), "print long, region long, shingles binary"))
     blocks = members.groupBy(F.col("component").alias("region")).agg(
         F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))

@@ -34,6 +34,14 @@ def test_groups_are_those_of_all_pairs(documents, words):
         assert set(map(tuple, found)) == brute(rows, words, width, percent)
 
 
+def test_texts_that_share_a_number(documents):
+    """Which text stands for a number must not depend on the order of the rows."""
+    base = [f"w{i}" for i in range(40)]
+    rows = [(1, " ".join(base)), (2, " ".join([*base[:-1], "x"])), (2, "something else altogether"), (5, "something else altogether y")]
+    found = [sorted(map(tuple, linked_documents(documents(order), "0.8", 3).collect())) for order in (rows, rows[::-1])]
+    assert found[0] == found[1] == [(1, 38, 1), (2, 1, 2), (2, 38, 1), (5, 2, 5)]
+
+
 def test_no_documents(documents):
     assert linked_documents(documents([])).collect() == []
 
