@@ -61,3 +61,17 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             size += length
         if start < len(lengths):
             yield batch.slice(start)
+
+
+def affordable(rows: list, group: str, budget: int) -> list:
+    """Texts to learn from: of each group those that, taken in order, fit into ``budget``
+    bytes whole, or its smallest where none does.  ``rows`` have a ``size``."""
+    taken, spent, smallest = [], {}, {}
+    for row in rows:
+        name = row[group]
+        if spent.get(name, 0) + row["size"] <= budget:
+            spent[name] = spent.get(name, 0) + row["size"]
+            taken.append(row)
+        elif name not in smallest or row["size"] < smallest[name]["size"]:
+            smallest[name] = row
+    return taken + [row for name, row in smallest.items() if name not in spent]

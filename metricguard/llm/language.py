@@ -15,15 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricguard.llm.common import prepare, read, slices
+from metricguard.llm.common import affordable, prepare, read, slices
 from metricguard.llm.quality import held_out
 from metricguard.llm.words import LETTERS_AND_DIGITS, utf8
 
-#: The classifiers learn from at most so many texts of each language, until they hold so many
-#: bytes; long texts take part with so many characters from their start.
+#: The classifiers learn from at most so many texts and bytes of each language.
 TEXTS_PER_LANGUAGE = 900
 BYTES_PER_LANGUAGE = 1 << 23
-TRAINING_CHARACTERS = 20_000
 UNKNOWN = "und"
 #: Least lead of the best language over the second, as a share of probability.
 CLEAR_LEAD = 0.2
@@ -119,18 +117,19 @@ def identify(texts: pa.Array, model: Model) -> tuple[list[str], np.ndarray, np.n
 def learn_languages(documents: DataFrame) -> Model:
     """Fit the model to ``doc_id``, ``text`` and ``lang``; rows with a null are passed over.
 
-    It learns from TEXTS_PER_LANGUAGE texts of each language at most, chosen by
+    It learns from TEXTS_PER_LANGUAGE whole texts of each language at most, chosen by
     the hash of their number."""
-    prepare(documents.sparkSession)
-    known = documents.where("doc_id is not null and lang is not null and text <> ''").select(
-        "doc_id", "lang", F.left("text", F.lit(TRAINING_CHARACTERS)).alias("text"))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    before = F.sum("size").over(by_hash.rowsBetween(Window.unboundedPreceding, -1))
-    chosen = known.select("doc_id", "lang", F.octet_length("text").alias("size"), F.row_number().over(by_hash).alias("n")).where(
-        F.col("n") <= TEXTS_PER_LANGUAGE).withColumn("before", before).where(
-        F.coalesce("before", F.lit(0)) < BYTES_PER_LANGUAGE).select("doc_id").distinct()
+    spark = prepare(documents.sparkSession)
+    known = documents.where("doc_id is not null and lang is not null and text <> ''").select("doc_id", "lang", "text")
+    sizes = known.select("doc_id", "lang", F.octet_length("text").alias("size"), F.xxhash64("doc_id").alias("hash"))
+    # Of a language with many texts only those of low hashes are ordered, twice as many as needed.
+    share = sizes.groupBy("lang").agg((F.lit(2.0 * TEXTS_PER_LANGUAGE) / F.count(F.lit(1))).alias("share"))
+    low = sizes.join(share, "lang").where(F.pmod("hash", F.lit(1 << 40)) < F.ceil(F.col("share") * (1 << 40)))
+    by_hash = low.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("hash", F.lit(1 << 40)), "doc_id"))).where(
+        F.col("n") <= TEXTS_PER_LANGUAGE)
+    chosen = affordable(by_hash.orderBy("lang", "n").collect(), "lang", BYTES_PER_LANGUAGE)
     # As many rows as languages times the limit.
-    rows = known.join(F.broadcast(chosen), "doc_id").select("text", "lang").toArrow()
+    rows = known.join(F.broadcast(spark.createDataFrame(chosen, by_hash.schema).select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select("text", "lang").toArrow()
     return fit(rows.column("text").combine_chunks(), rows.column("lang").to_pylist())
 
 

@@ -15,14 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricguard.llm.common import prepare, read, slices
+from metricguard.llm.common import affordable, prepare, read, slices
 from metricguard.llm.words import NOT_SPACE, hash_words, mix, split_words, utf8
 
-#: The model learns from at most so many labelled texts and bytes; long texts take part
-#: with so many characters from their start.
+#: The model learns from at most so many labelled texts, and from so many bytes of good and of bad ones.
 TRAINING_TEXTS = 6_000
-TRAINING_BYTES = 1 << 25
-TRAINING_CHARACTERS = 20_000
+TRAINING_BYTES = 1 << 24
 GOOD = 0.7
 
 _UPPER, _LETTER, _DIGIT, _SPACE, _POINT, _SYMBOL = range(6)
@@ -178,19 +176,18 @@ def scores(texts: pa.Array, model: Model) -> np.ndarray:
 def learn_quality(documents: DataFrame, labels: DataFrame) -> Model:
     """Fit the model to ``labels`` (``doc_id``, ``quality`` 0 or 1) of ``documents``.
 
-    It learns from TRAINING_TEXTS texts at most, chosen by the hash of their
+    It learns from TRAINING_TEXTS whole texts at most, chosen by the hash of their
     number among those that aren't empty.  Null labels, and labels without a text,
     are passed over."""
     spark = prepare(documents.sparkSession)
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    texts = documents.where("text <> ''").select("doc_id", F.left("text", F.lit(TRAINING_CHARACTERS)).alias("text"))
+    texts = documents.where("text <> ''").select("doc_id", "text")
     by_hash = (texts.select("doc_id", F.octet_length("text").alias("size")).join(known, "doc_id")
                .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("size").alias("size"))
                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS))
-    chosen = by_hash.collect()
-    enough = int(np.searchsorted(np.cumsum([row["size"] for row in chosen]), TRAINING_BYTES, "right"))
+    chosen = affordable(by_hash.collect(), "quality", TRAINING_BYTES)
     # No more rows than the limit, with one text for each number.
-    rows = (texts.join(F.broadcast(spark.createDataFrame(chosen[:enough], by_hash.schema)), "doc_id")
+    rows = (texts.join(F.broadcast(spark.createDataFrame(chosen, by_hash.schema)), "doc_id")
             .groupBy("doc_id").agg(F.min("text").alias("text"), F.min("quality").alias("quality")).toArrow())
     return fit(rows.column("text").combine_chunks(), rows.column("quality").to_numpy().astype(float))
 

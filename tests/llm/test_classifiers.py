@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from metricguard.llm import language, personal_data, quality
+from metricguard.llm.common import affordable
 
 
 def test_language_codes_and_odd_texts():
@@ -61,3 +62,9 @@ def test_long_texts_are_learned_from(spark, documents):
     assert model.learned and all(score < 0.5 if i % 2 else score > quality.GOOD for i, score in found.items())
     in_two = rows.selectExpr("doc_id", "if(doc_id % 2 = 0, 'aa', 'bb') as lang", "text")
     assert language.learn_languages(in_two).languages == ["aa", "bb"]
+
+
+def test_whole_texts_within_a_byte_limit():
+    rows = [{"lang": lang, "size": size} for lang, size in [("a", 5), ("a", 9), ("a", 4), ("b", 30), ("b", 20), ("b", 25)]]
+    assert [(r["lang"], r["size"]) for r in affordable(rows, "lang", 10)] == [("a", 5), ("a", 4), ("b", 20)]
+    assert affordable([], "lang", 10) == []
