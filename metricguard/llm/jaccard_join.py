@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,18 +122,6 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = parts[-1], firsts[-1]
 
 
-def _sets(width: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = shingle_sets(batch.column("text"), width)
-            # Another text may have the same doc_id.
-            own = np.array([p == _print(s) for p, s in zip(batch.column("print").to_pylist(), found)], bool)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("print"), batch.column("region"), pa.array([s.tobytes() for s in found], pa.binary())],
-                ["print", "region", "shingles"]).filter(pa.array(own))
-    return sets
-
-
 class Neighbourhood:
     """Links between the sets of one neighbourhood, as labels of linked groups."""
 
@@ -197,16 +184,52 @@ class Neighbourhood:
                 self.compare(member, rest[near])
 
 
-def _link(threshold: Fraction):
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        near = Neighbourhood([np.frombuffer(s, U64) for s in rows["shingles"]], threshold)
-        near.join(np.arange(len(rows)), np.zeros(0, np.int64))
-        prints = rows["print"].to_numpy()
-        linked = pd.DataFrame({"a": prints, "b": prints[near.group]})
-        return linked[linked["a"] != linked["b"]]
+_TASK = ["region", "band", "i", "j"]
+
+
+def _once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are copies of each other, one for each task that reads them."""
+    seen: set[tuple] = set()
+    for batch in batches:
+        rows = zip(*(batch.column(name).to_pylist() for name in [*_TASK, "print", "hash"]))
+        yield batch.filter(pa.array([row not in seen and not seen.add(row) for row in rows], pa.bool_())).select([*_TASK, "print", "text"])
+
+
+def _link(width: int, threshold: Fraction):
+    def link(rows: pa.Table) -> pa.Table:
+        sets = {}
+        for batch in slices(iter(rows.to_batches())):
+            for expected, found in zip(batch.column("print").to_pylist(), shingle_sets(batch.column("text"), width)):
+                if _print(found) == expected:  # another text may have the same doc_id
+                    sets[expected] = found
+        prints = np.array(list(sets), np.int64)
+        near = Neighbourhood(list(sets.values()), threshold)
+        near.join(np.arange(len(prints)), np.zeros(0, np.int64))
+        linked = prints != prints[near.group]
+        return pa.table({"a": prints[linked], "b": prints[near.group][linked]})
     return link
 
 
+def _tasks(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """``region``, ``band``, ``i`` and ``j`` of the tasks that compare a set of ``members``
+    (``print``, ``region``, ``size``) with others.
+
+    A region too large for a task is cut into bands of two neighbouring size classes,
+    as linked sets differ little in size, and a band still too large into blocks, of
+    which every two meet."""
+    def blocks(*keys: str) -> DataFrame:
+        return cut.groupBy(*keys).agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    cut = members
+    # A little more than the ratio of linked sizes, so that rounding does not matter.
+    size_class = F.floor(F.log("size") / F.lit(np.log(1.0001 / float(threshold)))).cast("int")
+    bands = F.when(F.col("blocks") > 1, F.array(size_class - 1, size_class)).otherwise(F.array(F.lit(-2)))
+    cut = members.join(blocks("region"), "region").select("print", "doc_id", "region", "size", F.explode(bands).alias("band"))
+    own = F.pmod(F.xxhash64("print"), "blocks").cast("int")
+    return (cut.join(blocks("region", "band"), ["region", "band"]).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("print", "doc_id", "region", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
 def linked_documents(documents: DataFrame, threshold: str = "0.8", width: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``documents``.
 
@@ -230,19 +253,11 @@ def linked_documents(documents: DataFrame, threshold: str = "0.8", width: int =
     parts = texts.where("doc_id is not null").mapInArrow(_signed(width, limit), "part long, print long")
     regions = components(parts.repartition("part").sortWithinPartitions("part", "print").mapInArrow(_neighbours, "a long, b long"))
 
-    # One text of each class in a neighbourhood; large neighbourhoods in blocks.
-    members = classes.join(regions.withColumnRenamed("node", "print"), "print")
-    sets = (texts.join(members.select("doc_id", "print", F.col("component").alias("region")), "doc_id")
-            .withColumn("hash", F.xxhash64("text")).dropDuplicates(["print", "hash"])
-            .mapInArrow(_sets(width), "print long, region long, shingles binary"))
-    blocks = members.groupBy(F.col("component").alias("region")).agg(
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("print"), "blocks").cast("int")
-    pairs = (sets.join(blocks, "region").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "print", "shingles"))
-    links = pairs.groupBy("region", "i", "j").applyInPandas(_link(limit), "a long, b long")
+    # One text of each class in a neighbourhood travels to the tasks that compare it.
+    members = stored(classes.join(regions.withColumnRenamed("node", "print"), "print").withColumnRenamed("component", "region"), "members")
+    links = (texts.withColumn("hash", F.xxhash64("text")).join(_tasks(members, limit), "doc_id")
+             .select(*_TASK, "print", "text", "hash").mapInArrow(_once, "region long, band int, i int, j int, print long, text string")
+             .groupBy(*_TASK).applyInArrow(_link(width, limit), "a long, b long"))
 
     groups = components(links).withColumnRenamed("node", "print")
     named = classes.join(groups, "print", "left").select(

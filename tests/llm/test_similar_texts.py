@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from metricguard.llm import jaccard_join
 from metricguard.llm.components import components
 from metricguard.llm.jaccard_join import linked_documents
 
@@ -18,7 +21,9 @@ def brute(rows, words, width, percent):
     return {(i, len(sets[i]), group[i]) for i in sets}
 
 
-def test_groups_are_those_of_all_pairs(documents, words):
+@pytest.mark.parametrize("block", [jaccard_join.BLOCK_SHINGLES, 60])
+def test_groups_are_those_of_all_pairs(documents, words, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     rng = random.Random(1)
     texts = [None, "", " \n", "one", "ONE", "one two", "x" * 5000]
     for _ in range(12):
