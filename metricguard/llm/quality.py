@@ -199,7 +199,7 @@ def score_quality(documents: DataFrame, model: Model, keep: Sequence[str] = ("do
     keep = list(keep)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=1 << 21):  # features take many times the size of the texts
             columns = [batch.column(name) for name in keep]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(scores(batch.column("text"), model))], [*keep, "score"])
 
