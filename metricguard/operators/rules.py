@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricguard.functions.components import CPU_TOTAL, DISK, RAM, is_core
@@ -128,22 +128,39 @@ def evaluate_rules(stats: DataFrame, rules: tuple[Rule, ...] = WINDOW_RULES_40S,
     return exploded.select(*cols, *extra)
 
 
+def _rule_array(rules: DataFrame) -> Column:
+    """All rows of a rule table as one array, to test readings and windows against."""
+    return rules.agg(F.collect_list(F.struct(
+        "rule_name", "severity", F.split("components", ",").alias("names"), "component_prefix", "component_except",
+        "statistic", "threshold", F.col("window_seconds").cast("long").alias("seconds")))).scalar()
+
+
+def _covers(rule: Column, component: Column, seconds: Column) -> Column:
+    by_prefix = F.startswith(component, rule["component_prefix"]) & ~component.eqNullSafe(rule["component_except"])
+    named = F.coalesce(F.array_contains(rule["names"], component), F.lit(False)) | F.coalesce(by_prefix, F.lit(False))
+    return (rule["seconds"] == seconds) & named
+
+
+def _rule_windows(readings: DataFrame, array: Column, by: tuple[str, ...] = ()) -> DataFrame:
+    """Statistics of windows of every size in the rules; ``start`` is in microseconds."""
+    sizes = F.filter(F.array_distinct(F.transform(F.col("rules"), lambda rule: rule["seconds"])), lambda size: size > 0)
+    length, micros = F.col("seconds") * 1_000_000, F.unix_micros("record_time")
+    stats = (readings.where("record_key is not null").withColumn("rules", array)
+             .select(*by, "record_key", "record_time", "value", F.explode(sizes).alias("seconds"))
+             .groupBy(*by, "record_key", "seconds", (micros - F.pmod(micros, length)).alias("start")).agg(*stats_aggregates()))
+    return stats.withColumn("average", F.col("sum") / F.col("count"))
+
+
 def evaluate_rule_table(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Alerts of all enabled rows of a rule table, however many there are.
 
     The rules travel as one array: each reading joins one window for every window
     size in it, and each reading or window is tested against all its rules."""
-    array = rules.where("enabled").agg(F.collect_list(F.struct(
-        "rule_name", "severity", F.split("components", ",").alias("names"), "component_prefix", "component_except",
-        "statistic", "threshold", F.col("window_seconds").cast("long").alias("seconds")))).scalar()
-
-    def fires(rule: Column, component: Column, seconds: Column, observed: Column) -> Column:
-        by_prefix = F.startswith(component, rule["component_prefix"]) & ~component.eqNullSafe(rule["component_except"])
-        named = F.coalesce(F.array_contains(rule["names"], component), F.lit(False)) | F.coalesce(by_prefix, F.lit(False))
-        return (rule["seconds"] == seconds) & named & ~F.isnan(observed) & (observed > rule["threshold"])
+    array = _rule_array(rules.where("enabled"))
 
     def alerts(rows: DataFrame, component: Column, seconds: Column, observed, position: list[Column]) -> DataFrame:
-        matching = F.filter(F.col("rules"), lambda rule: fires(rule, component, seconds, observed(rule)))
+        matching = F.filter(F.col("rules"), lambda rule: _covers(rule, component, seconds) & ~F.isnan(observed(rule))
+                            & (observed(rule) > rule["threshold"]))
         found = rows.withColumn("rules", array).withColumn("rule", F.explode(matching))
         value, rule = observed(F.col("rule")), F.col("rule")
         message = F.concat(rule["rule_name"], F.lit(": "), component, F.lit(" "), rule["statistic"], F.lit(" "), value.cast("string"))
@@ -154,20 +171,54 @@ def evaluate_rule_table(readings: DataFrame, rules: DataFrame) -> DataFrame:
     instant = alerts(readings, F.col("component_id"), F.lit(0), lambda _rule: F.col("value"), [
         F.col("partition"), F.col("offset"), F.col("record_key"), F.col("component_id"),
         no_time.alias("window_start"), no_time.alias("window_end")])
-    sizes = F.filter(F.array_distinct(F.transform(F.col("rules"), lambda rule: rule["seconds"])), lambda size: size > 0)
-    length, micros = F.col("seconds") * 1_000_000, F.unix_micros("record_time")
-    stats = (readings.where("record_key is not null").withColumn("rules", array)
-             .select("record_key", "record_time", "value", F.explode(sizes).alias("seconds"))
-             .groupBy("record_key", "seconds", (micros - F.pmod(micros, length)).alias("start")).agg(*stats_aggregates()))
     windows = alerts(
-        stats.withColumn("average", F.col("sum") / F.col("count")), F.col("record_key"), F.col("seconds"),
+        _rule_windows(readings, array), F.col("record_key"), F.col("seconds"),
         lambda rule: F.when(rule["statistic"] == "range", F.col("max") - F.col("min")).otherwise(F.col("average")), [
             F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"), F.col("record_key"),
             F.col("record_key").alias("component_id"), F.timestamp_micros("start").alias("window_start"),
-            F.timestamp_micros(F.col("start") + length).alias("window_end")])
+            F.timestamp_micros(F.col("start") + F.col("seconds") * 1_000_000).alias("window_end")])
     return instant.unionByName(windows)
 
 
+def threshold_curve(readings: DataFrame, rules: DataFrame, highest: int = 100) -> DataFrame:
+    """Alerts that each rule would raise, and on how many hosts, at every whole threshold
+    from 0 to ``highest``, with windows grouped by host.
+
+    A statistic counts for every threshold up to the largest it exceeds, so readings and
+    windows are first counted by that one.  Only these counts meet the rules."""
+    array = _rule_array(rules)
+    # An excess under a millionth is rounding.
+    exceeded = F.least(F.floor(F.col("observed") - F.lit(0.000001)), F.lit(highest)).cast("int")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return (rows.where(~F.isnan("observed")).groupBy("host", "component", "seconds", "ranged", exceeded.alias("threshold"))
+                .agg(F.count(F.lit(1)).alias("alerts")).where("threshold >= 0"))
+
+    instant = counted(readings.select("host", F.col("component_id").alias("component"), F.lit(0).cast("long").alias("seconds"),
+                                      F.lit(None).cast("boolean").alias("ranged"), F.col("value").alias("observed")))
+    statistics = F.array(F.struct(F.lit(True).alias("ranged"), (F.col("max") - F.col("min")).alias("observed")),
+                         F.struct(F.lit(False).alias("ranged"), F.col("average").alias("observed")))
+    windows = counted(_rule_windows(readings, array, by=("host",)).select(
+        "host", F.col("record_key").alias("component"), "seconds", F.inline(statistics)))
+
+    def tests(rule: Column) -> Column:
+        ranged = F.coalesce(rule["statistic"] == "range", F.lit(False))
+        return _covers(rule, F.col("component"), F.col("seconds")) & (F.col("ranged").isNull() | (F.col("ranged") == ranged))
+
+    matched = (instant.unionByName(windows).withColumn("rules", array)
+               .select("host", "threshold", "alerts", F.explode(F.filter("rules", tests)).alias("r"))
+               .groupBy(F.col("r.rule_name").alias("rule"), "host", "threshold").agg(F.sum("alerts").alias("alerts")))
+    hosts = matched.groupBy("rule", "host").agg(F.max("threshold").alias("threshold")).select(
+        "rule", "threshold", F.lit(0).cast("long").alias("alerts"), F.lit(1).alias("hosts"))
+    every = rules.select(F.col("rule_name").alias("rule"), F.explode(F.sequence(F.lit(0), F.lit(highest))).alias("threshold"),
+                         F.lit(0).cast("long").alias("alerts"), F.lit(0).alias("hosts"))
+    steps = union_all([every, hosts, matched.select("rule", "threshold", "alerts", F.lit(0).alias("hosts"))]) \
+        .groupBy("rule", "threshold").agg(F.sum("alerts").alias("alerts"), F.sum("hosts").alias("hosts"))
+    from_here_up = Window.partitionBy("rule").orderBy(F.desc("threshold"))
+    return steps.select("rule", "threshold", F.sum("alerts").over(from_here_up).alias("alerts"),
+                        F.sum("hosts").over(from_here_up).alias("hosts"))
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -9,6 +9,8 @@ from metricguard.operators import replay as R
 from metricguard.operators import rules as RU
 from metricguard.operators import windows as W
 from metricguard.operators.decode import decode_metrics, valid_readings
+from metricguard.operators.host_reports import host_alerts
+from metricguard.operators.notifications import alert_notifications as notify
 from metricguard.operators.reshape import encode_alerts
 from metricguard.schemas import ALERT_COLUMNS
 from metricguard.sources.tables import read_table
@@ -68,15 +70,24 @@ def evaluate_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RU.evaluate_rule_table(readings, read_table(spark, tables_dir, "alert_rules"))
 
 
+def rule_threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts and hosts of every rule at each whole threshold, to choose thresholds by."""
+    return RU.threshold_curve(_readings_by_host(spark, tables_dir), read_table(spark, tables_dir, "alert_rules"))
+
+
+def _readings_by_host(spark, tables_dir):
+    return R.distinct_readings(valid_readings(_log(spark, tables_dir), with_host=True))
+
+
+def alert_notifications(spark: SparkSession, tables_dir: str, quiet_period: float = 300.0) -> DataFrame:
+    """One notification when a problem starts, then none for a quiet period."""
+    alerts = host_alerts(_readings_by_host(spark, tables_dir))
+    return notify(alerts.withColumn("alert_time", F.coalesce("record_time", "window_end")), quiet_period)
+
+
 def alerts_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert counts per sending host and rule, windows grouped by host."""
-    readings = R.distinct_readings(valid_readings(_log(spark, tables_dir), with_host=True))
-    instant = RU.instant_alerts(readings, extra=("host", "record_time"))
-    windowed = RU.evaluate_rules(W.window_stats(readings, 40, by=("host",)), extra=("host",),
-                                 with_order=False).withColumn("record_time", F.lit(None).cast("timestamp"))
-    hourly = RU.window_alerts(W.hourly_mean(readings, by=("host",)), RU.MEMORY_PRESSURE,
-                              extra=("host",)).withColumn("record_time", F.lit(None).cast("timestamp"))
-    alerts = RU.union_all([instant, windowed, hourly])
+    alerts = host_alerts(_readings_by_host(spark, tables_dir))
     return (alerts.groupBy("host", "rule")
             .agg(F.first("severity").alias("severity"), F.count(F.lit(1)).alias("alerts"),
                  F.min(F.coalesce("window_start", "record_time")).alias("first_window_or_record_time")))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricguard.operators import host_reports as HR
 from metricguard.operators import hosts as H
 from metricguard.operators import replay as R
 from metricguard.operators.decode import valid_readings
 from metricguard.operators.records import materialize, with_record_text
+from metricguard.operators.windows import window_stats
 from metricguard.sources.tables import read_table
 
 
@@ -34,3 +36,14 @@ def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_drop_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-dropped readings by the host whose clock made them late."""
     return R.late_drop_causes(_readings(spark, tables_dir))
+
+
+def daily_host_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, memory, disk and alerts of each host and day, to plan capacity by."""
+    return HR.daily_host_report(materialize(_readings(spark, tables_dir)))
+
+
+def baseline_anomalies(spark: SparkSession, tables_dir: str, factor: float = 5.0, min_difference: float = 10.0) -> DataFrame:
+    """Windows in which a host's use of a component was far from its own usual level."""
+    windows = window_stats(_readings(spark, tables_dir), by=("host",), with_min_max=False)
+    return HR.baseline_anomalies(materialize(windows), factor, min_difference)
