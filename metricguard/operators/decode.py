@@ -32,11 +32,12 @@ def _strict(envelopes: DataFrame, with_host: bool = False, extra: list[str] | No
         return with_metric_decoded(rows, "value", "d")
 
 
-def valid_readings(envelopes: DataFrame, with_host: bool = False) -> DataFrame:
-    """Strictly decoded readings, one per valid record."""
-    cols = DECODED_COLUMNS + (["host"] if with_host else [])
+def valid_readings(envelopes: DataFrame, with_host: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Strictly decoded readings, one per valid record, with ``extra`` columns of the envelopes."""
+    cols = DECODED_COLUMNS + (["host"] if with_host else []) + list(extra)
     d = F.col("d")
-    rows = _strict(envelopes, with_host).select(
+    rows = _strict(envelopes, with_host, list(extra)).select(
+        *extra,
         *[c for c in ("topic", "partition", "offset", "record_key", "record_time", "host") if c in cols],
         keep_rows(F.when(d["reason"].isNull(), F.struct(
             d["event_time"].alias("event_time"), d["component_id"].alias("component_id"),

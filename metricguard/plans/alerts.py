@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from metricguard.operators import replay as R
 from metricguard.operators import rules as RU
 from metricguard.operators import windows as W
+from metricguard.operators.archive import decode_alerts
+from metricguard.operators.cutover import compare_alerts
 from metricguard.operators.decode import decode_metrics, valid_readings
 from metricguard.operators.host_reports import host_alerts
 from metricguard.operators.notifications import alert_notifications as notify
+from metricguard.operators.records import materialize
 from metricguard.operators.reshape import encode_alerts
 from metricguard.schemas import ALERT_COLUMNS
 from metricguard.sources.tables import read_table
@@ -117,3 +120,10 @@ def alerting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job's alerts as keyed compact JSON records for the alerts topic."""
     return encode_alerts(job_alerts(_log(spark, tables_dir)))
+
+
+def cutover_check(spark: SparkSession, tables_dir: str, max_distance: float = 60.0) -> DataFrame:
+    """This job's alerts against those already on the alerts topic, per component and severity."""
+    found = decode_alerts(read_table(spark, tables_dir, "alert_log"))
+    return compare_alerts(materialize(job_alerts(_log(spark, tables_dir)).select("component_id", "severity", "alert_time")),
+                          found, max_distance)

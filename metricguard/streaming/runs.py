@@ -20,6 +20,7 @@ from metricguard.session import last_duplicate_key_wins, work_folder
 from metricguard.sources.tables import read_table, table_path
 from metricguard.streaming import jobs
 from metricguard.streaming.catch_up import CatchUp
+from metricguard.streaming.history import MetricHistory
 from metricguard.streaming.sources import read_archive_files, read_topic_files
 
 STOP_TIMEOUT_SECONDS = 30
@@ -92,6 +93,13 @@ def alerting_catch_up(spark: SparkSession, tables_dir: str, work_dir: str | None
     return CatchUp(work_dir or work_folder(spark, "catch-up")).run(log, positions)
 
 
+def metric_history_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The hourly history per host and component after adding the records that are new to it."""
+    history = MetricHistory(work_dir or work_folder(spark, "metric-history"))
+    history.run(read_table(spark, tables_dir, "metric_log"))
+    return history.history(spark)
+
+
 def stream_alerts_by_host(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Alerts per sending host and rule, kept current while the alerting job runs."""
     work_dir = work_dir or work_folder(spark, "alerts-by-host")
