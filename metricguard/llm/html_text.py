@@ -36,16 +36,21 @@ _HIDING = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
+#: Text of a table cell, and the columns and rows it takes.
+Cell = tuple[str, int, int]
+
+
 class Element:
     """An open element; block elements gather the text inside them."""
 
-    __slots__ = ("tag", "hidden", "box", "parts", "line", "rows", "number")
+    __slots__ = ("tag", "hidden", "box", "parts", "line", "rows", "number", "spans")
 
     def __init__(self, tag: str, hidden: bool, box: Element | None, number: int = 0):
         self.tag, self.hidden, self.box, self.number = tag, hidden, box or self, number
         self.parts: list[tuple[bool, str]] = []  # finished blocks: whether spaced, text
         self.line: list[str] = []
-        self.rows: list[list[str]] = []  # of a table, or the cells of a row
+        self.rows: list[list[Cell]] = []  # of a table, or the cells of a row
+        self.spans = (1, 1)
 
     def end_line(self) -> None:
         text = "".join(self.line)
@@ -65,24 +70,50 @@ class Element:
         return "\n".join(filter(None, ["".join(out), aligned(self.rows)]))
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Cells in columns, a line of text below the other where a cell has several."""
-    widths: list[int] = []
+def aligned(rows: list[list[Cell]]) -> str:
+    """Cells in columns, a line of text below the other where a cell has several.
+
+    Cells that span columns or rows keep the others in their places."""
+    covered: dict[int, int] = {}  # by column, rows that a cell from above or from this row still takes
+    placed: list[list[tuple[int, int, list[str]]]] = []
+    widths: dict[int, int] = {}  # of columns in which a cell begins
     for row in rows:
-        for i, cell in enumerate(row):
-            width = max(map(len, cell.split("\n")))
-            if i == len(widths):
-                widths.append(width)
-            widths[i] = max(widths[i], width)
+        column, cells = 0, []
+        for text, across, down in row:
+            while column in covered:
+                column += 1
+            lines = text.split("\n")
+            cells.append((column, across, lines))
+            widths[column] = max(widths.get(column, 0), max(map(len, lines)) if across == 1 else 0)
+            covered.update(dict.fromkeys(range(column, column + across), down))
+            column += across
+        placed.append(cells)
+        covered = {column: left - 1 for column, left in covered.items() if left > 1}
+    for column, across, lines in [cell for cells in placed for cell in cells if cell[1] > 1]:
+        under = [c for c in range(column, column + across) if c in widths]
+        lacking = max(map(len, lines)) - sum(widths[c] + 2 for c in under) + 2
+        widths[under[-1]] += max(lacking, 0)
+    starts, start = {}, 0
+    for column in sorted(widths):
+        starts[column] = start
+        start += min(widths[column], 80) + 2
     out = []
-    for row in rows:
-        lines = [cell.split("\n") for cell in row]
-        for i in range(max(map(len, lines), default=0)):
-            cells = [cell[i] if i < len(cell) else "" for cell in lines]
-            out.append("  ".join(cell.ljust(min(width, 80)) for cell, width in zip(cells, widths)).rstrip())
+    for cells in placed:
+        for i in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line = ""
+            for column, _, lines in cells:
+                if i < len(lines) and lines[i]:
+                    line = (line.ljust(starts[column] - 2) + "  " if starts[column] else line) + lines[i]
+            out.append(line.rstrip())
     return "\n".join(out)
 
 
+def _span(value: str | None, most: int) -> int:
+    """Columns or rows that a cell says it takes; 1 if it doesn't say so properly."""
+    number = re.match(r"\s*\+?([0-9]{1,9})", value or "")
+    return min(max(int(number[1]), 1), most) if number else 1
+
+
 def indented(text: str, width: int) -> str:
     return "\n".join(" " * width + line if line else line for line in text.split("\n"))
 
@@ -126,6 +157,8 @@ class Renderer(HTMLParser):
         if tag == "li":
             top.box.number += 1
         self.open.append(Element(tag, False, None))
+        if tag in ("td", "th"):  # the largest spans that HTML allows
+            self.open[-1].spans = _span(values.get("colspan"), 1000), _span(values.get("rowspan"), 65534)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -159,7 +192,7 @@ class Renderer(HTMLParser):
     def _lay_out(self, element: Element, parent: Element) -> None:
         tag = element.tag
         if tag in ("td", "th") and parent.tag == "tr":
-            parent.rows.append([element.text()])
+            parent.rows.append([(element.text(), *element.spans)])
             return
         if tag == "tr" and element.rows:
             # Text beside the cells comes before the table, as in browsers.

@@ -114,12 +114,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers whose inner
     products stay below 2**53.  Equal scores rank by ``vec_id``.  A query is never its
     own result, and is compared with vectors of its length; rows with a null take no
-    part.  Queries are searched for QUERIES at a time, each time in all vectors."""
+    part.  A repeated row is one query (the smallest vector, if they differ), but as many
+    results as it has copies.  Queries are searched for QUERIES at a time, each time in all vectors."""
     prepare(vectors.sparkSession)
     usable = stored(vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).where(
         F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0)
         & ~F.exists("vector", lambda x: x.isNull())).withColumn("length", F.size("vector")), "vectors")
-    queries = usable.where(is_query)
+    queries = usable.where(is_query).groupBy("vec_id", "length").agg(F.min("vector").alias("vector"))
     results = None
     for row in queries.groupBy("length").count().orderBy("length").collect():
         same = usable.where(F.col("length") == row["length"])
