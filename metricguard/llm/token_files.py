@@ -75,7 +75,7 @@ class WordIds(dict):
             lower = text.lower()
             if text.isalpha() and lower.isalpha() and max(text) < _LATIN_END:
                 ids = self._letters(lower.translate(self.bytes_of))
-            elif stem != piece and stem.decode().isalpha() and stem.decode().lower().isalpha():
+            elif stem != piece and (word := stem.decode()).isalpha() and word.lower().isalpha():
                 # Capital I with a dot becomes a letter and a mark, which the tokenizer joins to punctuation.
                 found = self[piece] = self[stem] + self[piece[len(stem):]]
                 return found
