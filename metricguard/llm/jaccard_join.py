@@ -7,9 +7,10 @@ than from its own, so copying the texts inside this window to the region loses
 no pair.  Regions are divided again in the same way until they are small.
 
 Unrelated texts all lie at distance 1 from each other, where no pivot can
-tell them apart.  Neighbourhoods are therefore found first, exactly: two sets
-that differ in at most ``k`` shingles, cut into ``k + 1`` parts by hash value,
-agree in one whole part.
+tell them apart.  Neighbourhoods are therefore found first, exactly: in any
+fixed order of all shingles, two similar sets share one of their first few.
+The order puts common shingles last, so that a passage which many texts quote
+does not make them neighbours.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,54 +27,33 @@ from pyspark.sql import functions as F
 
 from metricguard.llm.common import read, slices, stored
 from metricguard.llm.components import components
-from metricguard.llm.words import U64, mix, shingle_sets
+from metricguard.llm.words import U64, shingle_sets
 
-#: Set sizes from one bound up to the next share their number of parts.
-_BOUNDS = np.unique(np.floor(1.2 ** np.arange(4, 200)).astype(np.int64))
-_BOUNDS = np.concatenate([[1, 2], _BOUNDS[_BOUNDS > 2]])
+#: Shingles known to be common, at most.  More of them save work but change no result.
+COMMON_SHINGLES = 1 << 19
 #: Shingles that one task compares at a time, and texts small enough to compare directly.
 BLOCK_SHINGLES = 2_000_000
 _LEAF = 48
 _PIVOTS = 8
 
 
-def _parts(size_class: int, threshold: Fraction) -> int:
-    """More than the shingles in which two sets may differ whose smaller one is of
-    this size class, by a few for parts that stay empty."""
-    smaller = int(_BOUNDS[size_class + 1]) - 1
-    return int(1.06 * _differing(smaller, smaller / threshold, threshold)) + 1
+class Common(NamedTuple):
+    """Shingles that many texts share, in order, and in how many texts they were seen."""
+    shingles: np.ndarray
+    counts: np.ndarray
 
 
-def _differing(size: int, other: Fraction | int, threshold: Fraction) -> int:
-    """The most shingles that only one of two linked sets has."""
-    return int((size + other) * (1 - threshold) / (1 + threshold))
-
-
-def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Hashes of the parts of a sorted set.  Two sets of at least ``threshold``
-    similarity have one in common."""
-    size = len(shingles)
-    if not size:
+def rarest(shingles: np.ndarray, common: Common, threshold: Fraction) -> np.ndarray:
+    """The shingles of a sorted set that come first when common ones come last.
+    Two sets of at least ``threshold`` similarity have one of them in common."""
+    if not len(shingles):
         return np.zeros(0, np.int64)
-    own = int(np.searchsorted(_BOUNDS, size, "right")) - 1
-    sums = np.concatenate([np.zeros(1, U64), np.cumsum(mix(shingles))])
-    # Two sets may agree in empty parts only, if they differ in as many shingles as they
-    # have other parts.  They still share one of their few smallest shingles.
-    smallest = mix(shingles[:size - int(-(-threshold * size // 1)) + 1])
-    out = []
-    for size_class in range(own, -1, -1):  # a partner may be of a smaller class
-        if (int(_BOUNDS[size_class + 1]) - 1) < threshold * size:
-            break
-        parts = _parts(size_class, threshold)
-        cuts = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(U64)
-        at = np.concatenate([[0], np.searchsorted(shingles, cuts), [size]])
-        tag = mix(np.arange(parts, dtype=U64) + U64(size_class << 32))
-        full = at[1:] > at[:-1]
-        out.append(mix((sums[at[1:]] - sums[at[:-1]]) ^ tag)[full])
-        top = int(_BOUNDS[size_class + 1]) - 1
-        if full.sum() <= _differing(size, top if size > top else size / threshold, threshold):
-            out += [mix(smallest ^ empty) for empty in tag[~full]]
-    return np.concatenate(out).view(np.int64)
+    counts = np.zeros(len(shingles), np.int64)
+    if len(common.shingles):
+        at = np.minimum(np.searchsorted(common.shingles, shingles), len(common.shingles) - 1)
+        counts = np.where(common.shingles[at] == shingles, common.counts[at], 0)
+    shared = int(-(-threshold * len(shingles) // 1))  # with any similar set, at least
+    return shingles[np.argsort(counts, kind="stable")[:len(shingles) - shared + 1]].view(np.int64)
 
 
 def _print(shingles: np.ndarray) -> int:
@@ -90,36 +71,57 @@ def _describe(width: int):
     return describe
 
 
-def _signed(width: int, threshold: Fraction):
-    """Each set's parts, once for all copies of a set that a task meets."""
+def _repeated(width: int):
+    """Shingles that several different sets of one slice of texts hold."""
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = {_print(s): s for s in shingle_sets(batch.column("text"), width)}
+            if sets:
+                found, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], ["shingle", "sets"])
+    return repeated
+
+
+def common_shingles(texts: DataFrame, width: int) -> Common:
+    """The most common of the shingles that ``texts`` repeat, COMMON_SHINGLES at most."""
+    found = (texts.mapInArrow(_repeated(width), "shingle long, sets long").groupBy("shingle").agg(F.sum("sets").alias("sets"))
+             .orderBy(F.desc("sets"), "shingle").limit(COMMON_SHINGLES).toArrow())
+    shingles = found.column("shingle").to_numpy().view(U64)
+    order = np.argsort(shingles)
+    return Common(shingles[order], found.column("sets").to_numpy()[order])
+
+
+def _signed(width: int, threshold: Fraction, common: Common):
+    """Each set's rarest shingles, once for all copies of a set that a task meets."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in slices(batches):
             sets = {_print(s): s for s in shingle_sets(batch.column("text"), width)}
             new = sorted(sets.keys() - seen)
             seen.update(new)
-            parts = [signatures(sets[p], threshold) for p in new]
+            parts = [rarest(sets[p], common, threshold) for p in new]
             if parts:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate(parts)), pa.array(np.repeat(np.array(new, np.int64), [len(p) for p in parts]))],
-                    ["part", "print"])
+                    ["shingle", "print"])
     return signed
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets that have a part in common, each with the part's first one, from rows in order of part."""
-    part = first = None
+    """Sets that have a rare shingle in common, each with the shingle's first one, from rows in order of shingle."""
+    last = first = None
     for batch in batches:
-        parts, prints = (batch.column(name).to_numpy() for name in ("part", "print"))
-        if not len(parts):
+        shingles, prints = (batch.column(name).to_numpy() for name in ("shingle", "print"))
+        if not len(shingles):
             continue
-        begins = np.concatenate([[first is None or parts[0] != part], parts[1:] != parts[:-1]])
-        firsts = prints[np.maximum.accumulate(np.where(begins, np.arange(len(parts)), 0))]
-        if not begins[0]:  # the last batch's part goes on
+        begins = np.concatenate([[first is None or shingles[0] != last], shingles[1:] != shingles[:-1]])
+        firsts = prints[np.maximum.accumulate(np.where(begins, np.arange(len(shingles)), 0))]
+        if not begins[0]:  # the last batch's shingle goes on
             firsts[:np.append(np.flatnonzero(begins), len(begins))[0]] = first
         pairs = np.unique(np.column_stack([prints, firsts])[prints != firsts], axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-        part, first = parts[-1], firsts[-1]
+        last, first = shingles[-1], firsts[-1]
 
 
 class Neighbourhood:
@@ -249,9 +251,10 @@ def linked_documents(documents: DataFrame, threshold: str = "0.8", width: int =
     classes = (described.where("n_shingles > 0 and doc_id is not null")
                .groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size")))
 
-    # Parts are shuffled once and never stored: there are many more of them than texts.
-    parts = texts.where("doc_id is not null").mapInArrow(_signed(width, limit), "part long, print long")
-    regions = components(parts.repartition("part").sortWithinPartitions("part", "print").mapInArrow(_neighbours, "a long, b long"))
+    # Rare shingles are shuffled once and never stored: there are many more of them than texts.
+    known = texts.where("doc_id is not null")
+    rare = known.mapInArrow(_signed(width, limit, common_shingles(known, width)), "shingle long, print long")
+    regions = components(rare.repartition("shingle").sortWithinPartitions("shingle", "print").mapInArrow(_neighbours, "a long, b long"))
 
     # One text of each class in a neighbourhood travels to the tasks that compare it.
     members = stored(classes.join(regions.withColumnRenamed("node", "print"), "print").withColumnRenamed("component", "region"), "members")
