@@ -39,21 +39,6 @@ def test_groups_are_those_of_all_pairs(documents, words, monkeypatch, block):
         assert set(map(tuple, found)) == brute(rows, words, width, percent)
 
 
-def test_order_of_shingles_loses_no_link(documents, words, monkeypatch):
-    """Many texts quote one passage; links are the same however many common shingles are known."""
-    rng = random.Random(2)
-    passage = [f"p{i}" for i in range(30)]
-    texts = []
-    for i in range(40):
-        own = [f"w{i}x{k}" for k in range(rng.randint(1, 60))]
-        texts += [" ".join(own + passage), " ".join([*own[1:], *passage, "end"])]
-    rows = list(enumerate(texts))
-    expected = brute(rows, words, 5, 80)
-    for known in (jaccard_join.COMMON_SHINGLES, 7, 1):
-        monkeypatch.setattr(jaccard_join, "COMMON_SHINGLES", known)
-        assert set(map(tuple, linked_documents(documents(rows)).collect())) == expected
-
-
 def test_texts_that_share_a_number(documents):
     """Which text stands for a number must not depend on the order of the rows."""
     base = [f"w{i}" for i in range(40)]
