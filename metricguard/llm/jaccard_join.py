@@ -134,6 +134,37 @@ class Neighbourhood:
         self.radius = 1 - float(threshold) + 1e-9
         self.group = np.arange(len(sets))
 
+    def apart(self) -> list[np.ndarray]:
+        """Divide the sets into groups of at least two that no link crosses.
+
+        Of their first few shingles, rare ones first, linked sets share one."""
+        counts = np.bincount(self.values)
+        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        order = np.argsort(owner * (int(counts.max()) + 1) + counts[self.values], kind="stable")
+        shared = -(-self.over * self.sizes // self.under)  # with any linked set, at least
+        first = np.arange(len(order)) - self.starts[owner] <= (self.sizes - shared)[owner]
+        shingle, owner = self.values[order[first]], owner[first]
+        several = counts[shingle] > 1
+        shingle, owner = shingle[several], owner[several]
+        label = np.arange(len(self.sizes))
+        if len(shingle):
+            order = np.argsort(shingle, kind="stable")
+            shingle, owner = shingle[order], owner[order]
+            begins = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
+            runs = np.diff(np.append(begins, len(shingle)))
+            while True:
+                least = np.repeat(np.minimum.reduceat(label[owner], begins), runs)
+                new = label.copy()
+                np.minimum.at(new, label[owner], least)
+                np.minimum.at(new, owner, least)
+                new = new[new]
+                if (new == label).all():
+                    break
+                label = new
+        order = np.argsort(label, kind="stable")
+        groups = np.split(order, np.flatnonzero(np.diff(label[order])) + 1)
+        return [group for group in groups if len(group) > 1]
+
     def compare(self, one: int, others: np.ndarray) -> np.ndarray:
         """Distances of a set to others; those within the radius are linked."""
         own = self.values[self.starts[one]:self.starts[one + 1]]
@@ -204,7 +235,8 @@ def _link(width: int, threshold: Fraction):
                     sets[expected] = found
         prints = np.array(list(sets), np.int64)
         near = Neighbourhood(list(sets.values()), threshold)
-        near.join(np.arange(len(prints)), np.zeros(0, np.int64))
+        for group in near.apart():
+            near.join(group, np.zeros(0, np.int64))
         linked = prints != prints[near.group]
         return pa.table({"a": prints[linked], "b": prints[near.group][linked]})
     return link

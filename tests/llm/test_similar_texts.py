@@ -1,5 +1,7 @@
 import random
+from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from metricguard.llm import jaccard_join
@@ -39,6 +41,29 @@ def test_groups_are_those_of_all_pairs(documents, words, monkeypatch, block):
         assert set(map(tuple, found)) == brute(rows, words, width, percent)
 
 
+@pytest.mark.parametrize("threshold", ["0.8", "0.9", "0.5"])
+def test_no_link_crosses_the_groups_of_a_neighbourhood(threshold):
+    """Many sets hold a common passage; some are changed copies of others."""
+    rng, limit = np.random.default_rng(3), Fraction(threshold)
+    sets = []
+    for _ in range(60):
+        base = np.concatenate([rng.integers(1000, 9000, rng.integers(1, 60)), np.arange(rng.integers(0, 40))])
+        for _ in range(rng.integers(1, 5)):
+            sets.append(np.unique(np.where(rng.random(len(base)) < 0.05, rng.integers(1000, 9000, len(base)), base)).astype(np.uint64))
+    near = jaccard_join.Neighbourhood(sets, limit)
+    for group in near.apart():
+        near.join(group, np.zeros(0, np.int64))
+    expected = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            common = len(np.intersect1d(one, sets[j]))
+            if common >= limit * (len(one) + len(sets[j]) - common):
+                old, new = max(expected[i], expected[j]), min(expected[i], expected[j])
+                expected = [new if g == old else g for g in expected]
+    least = {g: int(np.flatnonzero(near.group == g)[0]) for g in set(near.group.tolist())}
+    assert [least[g] for g in near.group.tolist()] == expected
+
+
 def test_texts_that_share_a_number(documents):
     """Which text stands for a number must not depend on the order of the rows."""
     base = [f"w{i}" for i in range(40)]
