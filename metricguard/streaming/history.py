@@ -42,9 +42,7 @@ class MetricHistory:
         run = (self.positions.last_version(spark) or 0) + 1
         old = self.positions.read(spark, run)
         ends = materialize(log.groupBy(*_PARTITION).agg((F.max("offset") + 1).alias("end")))
-        new = log.join(ends, _PARTITION).join(old, _PARTITION, "left").where(
-            (F.col("offset") >= F.coalesce("position", "offset")) & (F.col("offset") < F.col("end")))
-        fresh = materialize(self._unseen(_first_sent(new), run))
+        fresh = materialize(self._unseen(_first_sent(_unread(log, old, ends)), run))
         hour = F.date_trunc("hour", "record_time").alias("hour_start")
         self.hours.write(run, fresh.groupBy("host", "record_key", hour).agg(
             F.count(F.lit(1)).alias("readings"), F.sum("value").alias("sum"), F.min("value").alias("min"), F.max("value").alias("max")))
@@ -71,6 +69,15 @@ class MetricHistory:
                      (F.sum("sum") / F.sum("readings")).alias("average")))
 
 
+def _unread(log: DataFrame, positions: DataFrame, ends: DataFrame) -> DataFrame:
+    """Records from their partition's position, if it has one, up to its end.
+
+    A topic has few partitions.  A shuffle by them would put all records into as few
+    tasks, so the small tables are sent to the records."""
+    return log.join(F.broadcast(ends), _PARTITION).join(F.broadcast(positions), _PARTITION, "left").where(
+        (F.col("offset") >= F.coalesce("position", "offset")) & (F.col("offset") < F.col("end")))
+
+
 def _first_sent(records: DataFrame) -> DataFrame:
     """Valid readings other than NaN with a record key; of records sent again, the first."""
     first = F.min(F.struct("offset", "timestamp", "headers")).alias("first")
