@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import envelopes, payload
-from metricguard.streaming import history
+from metricguard.streaming import history, jobs
 
 
 @pytest.fixture
@@ -16,6 +16,11 @@ def _tasks(rows):
     return rows.select(F.spark_partition_id()).distinct().count()
 
 
+def test_rows_beyond_the_marks_stay_spread_out(spark, log):
+    fresh = jobs.fresh_rows(log, spark.createDataFrame([], jobs.MARKS), ["topic", "partition"], "offset")
+    assert fresh.count() == 40 and _tasks(fresh) == 4
+
+
 def test_unread_records_of_the_history_stay_spread_out(spark, log):
     ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).checkpoint()
     unread = history._unread(log, spark.createDataFrame([], history._POSITIONS), ends)
