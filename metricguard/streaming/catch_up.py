@@ -51,7 +51,7 @@ class CatchUp:
         old = self.job.marks.read(spark, run).select(*_PARTITION, (F.col("mark") + 1).alias("old_position"))
         if self.ends.last_version(spark) != run:
             self.ends.write(run, log.groupBy(*_PARTITION).agg((F.max("offset") + 1).alias("end")))
-        pending = (log.join(self.ends.read(spark, run + 1), _PARTITION).join(old, _PARTITION, "left")
+        pending = (log.join(F.broadcast(self.ends.read(spark, run + 1)), _PARTITION).join(F.broadcast(old), _PARTITION, "left")
                    .where((F.col("offset") >= F.coalesce("old_position", "offset")) & (F.col("offset") < F.col("end"))))
         self.job(pending.select(*log.columns), run)
         return self._report(pending, old, run)
@@ -59,7 +59,7 @@ class CatchUp:
     def _begin(self, log: DataFrame, positions: DataFrame) -> None:
         """Save the state that the records before ``positions`` leave, as run 0."""
         positions = positions.select(*_PARTITION, "position")
-        earlier = log.join(positions, _PARTITION).where(F.col("offset") < F.col("position")).select(*log.columns)
+        earlier = log.join(F.broadcast(positions), _PARTITION).where(F.col("offset") < F.col("position")).select(*log.columns)
         self.job.begin_after(earlier, 0)
         self.job.marks.write(0, positions.select(
             *_PARTITION, (F.col("position") - 1).alias("mark"), F.lit(0).cast("long").alias("skipped")))
