@@ -4,7 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import envelopes, payload
+from metricguard.schemas import ENVELOPE
+from metricguard.session import RECORD_TASK_CONF
+from metricguard.sources.tables import read_table
 from metricguard.streaming import history, jobs
+from metricguard.streaming.sources import read_topic_files
 
 
 @pytest.fixture
@@ -25,3 +29,21 @@ def test_unread_records_of_the_history_stay_spread_out(spark, log):
     ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).checkpoint()
     unread = history._unread(log, spark.createDataFrame([], history._POSITIONS), ends)
     assert unread.count() == 40 and _tasks(unread) == 4
+
+
+def test_tasks_take_a_bounded_part_of_a_topic(spark, scratch):
+    files = 40  # each counts as 4 MB at least
+    rows = envelopes(spark, [("RAM", payload("RAM", n), 0, n, n) for n in range(files)])
+    rows.repartitionByRange(files, "offset").write.parquet(f"{scratch}/metric_log.parquet")
+    assert read_table(spark, scratch, "metric_log").rdd.getNumPartitions() >= files * 4 / 16
+
+
+def test_a_session_keeps_its_own_task_sizes(spark, scratch):
+    spark.createDataFrame([], ENVELOPE).write.parquet(f"{scratch}/topic")
+    own = spark.newSession()
+    name = "spark.sql.files.maxPartitionBytes"
+    own.conf.set(name, "64m")
+    read_topic_files(own, f"{scratch}/topic")
+    assert own.conf.get(name) == "64m"
+    other = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    assert own.conf.get(other) == RECORD_TASK_CONF[other]
