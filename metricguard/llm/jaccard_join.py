@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricguard.llm.common import read, slices, stored
+from metricguard.llm.common import read, slices, stored, with_likely_member
 from metricguard.llm.components import components
 from metricguard.llm.words import U64, mix, shingle_sets
 
@@ -128,8 +128,14 @@ class Neighbourhood:
     def __init__(self, sets: list[np.ndarray], threshold: Fraction):
         self.sizes = np.array([len(s) for s in sets], np.int64)
         self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
-        self.values = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
-        self.marked = np.zeros(int(self.values.max()) + 1, bool)
+        # In few steps that hold few copies: tasks of many texts need much memory here.
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles)
+        shingles = shingles[order]
+        rank = np.cumsum(np.append(False, shingles[1:] != shingles[:-1]), dtype=np.int32)
+        self.values = np.empty_like(rank)
+        self.values[order] = rank
+        self.marked = np.zeros(int(rank[-1]) + 1, bool)
         self.over, self.under = threshold.numerator, threshold.denominator
         self.radius = 1 - float(threshold) + 1e-9
         self.group = np.arange(len(sets))
@@ -139,13 +145,13 @@ class Neighbourhood:
 
         Of their first few shingles, rare ones first, linked sets share one."""
         counts = np.bincount(self.values)
-        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        order = np.argsort(owner * (int(counts.max()) + 1) + counts[self.values], kind="stable")
         shared = -(-self.over * self.sizes // self.under)  # with any linked set, at least
-        first = np.arange(len(order)) - self.starts[owner] <= (self.sizes - shared)[owner]
-        shingle, owner = self.values[order[first]], owner[first]
-        several = counts[shingle] > 1
-        shingle, owner = shingle[several], owner[several]
+        rarest = []
+        for start, size, few in zip(self.starts, self.sizes, self.sizes - shared + 1):
+            own = self.values[start:start + size]
+            own = own[np.argsort(counts[own], kind="stable")[:few]]
+            rarest.append(own[counts[own] > 1])
+        shingle, owner = np.concatenate(rarest), np.repeat(np.arange(len(rarest)), [len(own) for own in rarest])
         label = np.arange(len(self.sizes))
         if len(shingle):
             order = np.argsort(shingle, kind="stable")
@@ -235,6 +241,7 @@ def _link(width: int, threshold: Fraction):
                     sets[expected] = found
         prints = np.array(list(sets), np.int64)
         near = Neighbourhood(list(sets.values()), threshold)
+        del sets
         for group in near.apart():
             near.join(group, np.zeros(0, np.int64))
         linked = prints != prints[near.group]
@@ -287,7 +294,8 @@ def linked_documents(documents: DataFrame, threshold: str = "0.8", width: int =
 
     # One text of each class in a neighbourhood travels to the tasks that compare it.
     members = stored(classes.join(regions.withColumnRenamed("node", "print"), "print").withColumnRenamed("component", "region"), "members")
-    links = (texts.withColumn("hash", F.xxhash64("text")).join(_tasks(members, limit), "doc_id")
+    compared = with_likely_member(texts, "doc_id", members.select("doc_id"), "likely").where("likely")
+    links = (compared.withColumn("hash", F.xxhash64("text")).join(_tasks(members, limit), "doc_id")
              .select(*_TASK, "print", "text", "hash").mapInArrow(_once, "region long, band int, i int, j int, print long, text string")
              .groupBy(*_TASK).applyInArrow(_link(width, limit), "a long, b long"))
 

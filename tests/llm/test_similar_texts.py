@@ -4,7 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from metricguard.llm import jaccard_join
+from metricguard.llm import common, jaccard_join
 from metricguard.llm.components import components
 from metricguard.llm.jaccard_join import linked_documents
 
@@ -80,3 +80,30 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 50), (60, 61), (61, 60)], "a long, b long")
     found = dict(map(tuple, components(edges).collect()))
     assert found == {**dict.fromkeys(range(41), 0), 60: 60, 61: 60}
+
+
+@pytest.mark.parametrize("most", [common._MOST_BITMAPS, 1])
+def test_few_rows_pass_for_members(spark, monkeypatch, most):
+    """Rows that no join needs are left out before it, and none that it needs."""
+    monkeypatch.setattr(common, "_MOST_BITMAPS", most)
+    rows = spark.range(-20000, 20000).selectExpr("id", "string(id) as text")
+    found = common.with_likely_member(rows, "id", spark.range(-20000, 20000, 8).select("id"), "likely")
+    assert found.columns == ["id", "text", "likely"] and found.count() == 40000
+    likely = {row.id for row in found.where("likely").collect()}
+    assert likely >= set(range(-20000, 20000, 8))
+    assert len(likely) < (8000 if most > 1 else 11000)
+
+
+def test_texts_without_similar_ones_are_not_sent_to_be_compared(spark, documents, monkeypatch):
+    sent = []
+    mark = jaccard_join.with_likely_member
+
+    def spy(*args):
+        sent.append(mark(*args))
+        return sent[-1]
+    monkeypatch.setattr(jaccard_join, "with_likely_member", spy)
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(20))) for i in range(300)]
+    same = " ".join(f"v{k}" for k in range(40))
+    found = linked_documents(documents([*rows, (900, same), (901, same + " more")]), "0.8", 3)
+    assert found.where("component_id <> doc_id").count() == 1
+    assert 2 <= sent[0].where("likely").count() < 30
