@@ -33,6 +33,8 @@ _BOUNDS = np.concatenate([[1, 2], _BOUNDS[_BOUNDS > 2]])
 #: Shingles that one task compares at a time, and texts small enough to compare directly.
 BLOCK_SHINGLES = 2_000_000
 _LEAF = 48
+#: Shingles that are looked up at once, so that a lookup needs little memory beside the texts.
+_AT_ONCE = 1 << 18
 _PIVOTS = 8
 
 
@@ -130,12 +132,12 @@ class Neighbourhood:
         self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
         # In few steps that hold few copies: tasks of many texts need much memory here.
         shingles = np.concatenate(sets)
-        order = np.argsort(shingles)
-        shingles = shingles[order]
-        rank = np.cumsum(np.append(False, shingles[1:] != shingles[:-1]), dtype=np.int32)
-        self.values = np.empty_like(rank)
-        self.values[order] = rank
-        self.marked = np.zeros(int(rank[-1]) + 1, bool)
+        shingles.sort()
+        shingles = shingles[np.append(True, shingles[1:] != shingles[:-1])]
+        self.values = np.empty(self.starts[-1], np.int32)
+        for start, own in zip(self.starts, sets):
+            self.values[start:start + len(own)] = np.searchsorted(shingles, own)
+        self.marked = np.zeros(len(shingles), bool)
         self.over, self.under = threshold.numerator, threshold.denominator
         self.radius = 1 - float(threshold) + 1e-9
         self.group = np.arange(len(sets))
@@ -177,8 +179,15 @@ class Neighbourhood:
         self.marked[own] = True
         sizes = self.sizes[others]
         ends = np.cumsum(sizes)
-        at = np.arange(ends[-1]) + np.repeat(self.starts[others] - ends + sizes, sizes)
-        common = np.add.reduceat(self.marked[self.values[at]].astype(np.int32), ends - sizes)
+        common, begin = [], 0
+        while begin < len(others):
+            done = ends[begin] - sizes[begin]
+            end = max(int(np.searchsorted(ends, done + _AT_ONCE, "right")), begin + 1)
+            lengths, starts = sizes[begin:end], ends[begin:end] - sizes[begin:end] - done
+            at = np.arange(ends[end - 1] - done) + np.repeat(self.starts[others[begin:end]] - starts, lengths)
+            common.append(np.add.reduceat(self.marked[self.values[at]].astype(np.int32), starts))
+            begin = end
+        common = np.concatenate(common)
         self.marked[own] = False
         union = sizes + len(own) - common
         for group in np.unique(self.group[others[self.under * common >= self.over * union]]):

@@ -2,6 +2,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from metricguard.llm import common, jaccard_join
@@ -107,3 +108,26 @@ def test_texts_without_similar_ones_are_not_sent_to_be_compared(spark, documents
     found = linked_documents(documents([*rows, (900, same), (901, same + " more")]), "0.8", 3)
     assert found.where("component_id <> doc_id").count() == 1
     assert 2 <= sent[0].where("likely").count() < 30
+
+
+def test_long_texts_reach_python_few_at_a_time(spark, scratch):
+    spark.range(40).selectExpr("id as doc_id", "repeat('text ', 200000) as text").coalesce(1).write.parquet(f"{scratch}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    rows = common.read(spark, scratch, "documents").mapInArrow(sizes, "size long").collect()
+    assert sum(row["size"] for row in rows) >= 40_000_000
+    assert max(row["size"] for row in rows) < 8_000_000
+
+
+def test_lookups_in_parts_find_the_same_distances(monkeypatch):
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 60, size)).astype(np.uint64) for size in rng.integers(1, 50, 40)]
+    others = rng.permutation(np.arange(1, 40))
+    expected = [1 - len(np.intersect1d(sets[0], sets[i])) / len(np.union1d(sets[0], sets[i])) for i in others]
+    for at_once in (1, 100, 1 << 18):
+        monkeypatch.setattr(jaccard_join, "_AT_ONCE", at_once)
+        near = jaccard_join.Neighbourhood(sets, Fraction("0.8"))
+        assert near.compare(0, others) == pytest.approx(expected)
