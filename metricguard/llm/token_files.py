@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,12 +29,14 @@ from metricguard.llm.common import prepare, read, slices, stored
 from metricguard.session import work_folder
 
 END_ID = 1
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 1 << 19
+_TEXT_AT_ONCE = 4 << 20  # bytes of text whose words are looked up together
 _PUNCTUATION = string.punctuation.encode()
 _LATIN_END = "\u0180"
 _BYTE_COUNTS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
-BLOCK = "part int, part_start long, doc_ids array<long>, lengths array<long>, control binary, data binary"
+_PLACE = "part int, part_start long, doc_ids array<long>, lengths array<long>"
+BLOCK = f"{_PLACE}, control binary, data binary"
 
 
 class WordIds(dict):
@@ -89,11 +92,27 @@ class WordIds(dict):
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each with END_ID at its end, and their lengths."""
-        if len(self) > _CACHED_WORDS:
+        return next(self.encode_parts([pa.array(texts, pa.large_string())]))
+
+    def encode_parts(self, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``encode`` for each array of texts; a word is looked up once, however often it stands in any of them."""
+        counts, places = [], []
+        for part in parts:
+            words = pc.ascii_split_whitespace(part.cast(pa.large_string()).fill_null(""))
+            counts.append(pc.list_value_length(words).to_numpy())
+            places.append(words.flatten().dictionary_encode())
+        places = pa.chunked_array(places).unify_dictionaries().chunks
+        different = places[0].dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        if len(self) + len(different) > _CACHED_WORDS:
             self.clear()
-        end = np.array([END_ID], "<u4").tobytes()
-        parts = [b"".join(map(self.__getitem__, (text or "").encode().split())) + end for text in texts]
-        return np.frombuffer(b"".join(parts), "<u4"), np.array([len(part) // 4 for part in parts], np.int64)
+        ids_of = pa.array(list(map(self.__getitem__, different)), pa.large_binary())
+        for count, place in zip(counts, places):
+            found = ids_of.take(place.indices)
+            _, offsets, ids = found.buffers()
+            offsets = np.frombuffer(offsets, np.int64, len(found) + 1) // 4
+            ends = offsets[np.cumsum(count)]
+            ids = np.frombuffer(ids, "<u4", offsets[-1]) if offsets[-1] else np.zeros(0, "<u4")
+            yield np.insert(ids, ends, END_ID), np.diff(ends, prepend=0) + 1
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -103,8 +122,9 @@ def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     four[:len(values)] = extra
     four = four.reshape(-1, 4)
     control = four[:, 0] | four[:, 1] << 2 | four[:, 2] << 4 | four[:, 3] << 6
-    used = np.arange(4) <= extra[:, None]
-    return control.tobytes(), values.astype("<u4").view(np.uint8).reshape(-1, 4)[used].tobytes()
+    width = 2 if extra.max(initial=0) < 2 else 4
+    used = np.arange(width, dtype=np.uint8) <= extra[:, None]
+    return control.tobytes(), values.astype(f"<u{width}").view(np.uint8).reshape(-1, width)[used].tobytes()
 
 
 def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
@@ -120,31 +140,48 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return values
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Batches whose texts hold _TEXT_AT_ONCE bytes together."""
+    group, size = [], 0
+    for batch in batches:
+        group.append(batch)
+        size += batch.column("text").nbytes
+        if size >= _TEXT_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def _encode(tokenizer: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        for batch in slices(batches):
-            ids, lengths = WordIds.of(tokenizer).encode(batch.column("text").to_pylist())
-            control, data = pack(ids)
-            yield pa.RecordBatch.from_pylist([{
-                "part": part, "part_start": start, "doc_ids": batch.column("doc_id").to_pylist(),
-                "lengths": lengths.tolist(), "control": control, "data": data}], schema=pa.schema([
-                    ("part", pa.int32()), ("part_start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                    ("lengths", pa.list_(pa.int64())), ("control", pa.binary()), ("data", pa.binary())]))
-            start += len(ids)
+        for group in _groups(slices(batches)):
+            encoded = WordIds.of(tokenizer).encode_parts([batch.column("text") for batch in group])
+            for batch, (ids, lengths) in zip(group, encoded):
+                narrow = ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4")
+                yield pa.RecordBatch.from_pylist([{
+                    "part": part, "part_start": start, "doc_ids": batch.column("doc_id").to_pylist(),
+                    "lengths": lengths.tolist(), "ids": narrow.tobytes()}], schema=pa.schema([
+                        ("part", pa.int32()), ("part_start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                        ("lengths", pa.list_(pa.int64())), ("ids", pa.binary())]))
+                start += len(ids)
+            # Several workers share a machine; Arrow would keep what it freed.
+            pa.default_memory_pool().release_unused()
     return encode
 
 
-def _values(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The packed values of each block."""
-    for control, data, lengths in zip(*map(batch.column, ("control", "data", "lengths"))):
-        yield unpack(control.as_py(), data.as_py(), sum(lengths.as_py()))
+def _ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The ids of each block, in as many bytes as its largest one needs."""
+    for ids, lengths in zip(batch.column("ids"), batch.column("lengths")):
+        ids = ids.as_py()
+        yield np.frombuffer(ids, f"<u{len(ids) // pc.sum(lengths.values).as_py()}")
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in _values(batch):
+        for ids in _ids(batch):
             new = np.bincount(ids)
             if len(new) > len(counts):
                 counts, new = new, counts
@@ -156,11 +193,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _rank(rank_of: np.ndarray):
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [pack(rank_of[ids]) for ids in _values(batch)]
-            for column, values in zip(("control", "data"), zip(*packed)):
-                at = batch.schema.get_field_index(column)
-                batch = batch.set_column(at, column, pa.array(values, pa.binary()))
-            yield batch
+            control, data = zip(*[pack(rank_of[ids]) for ids in _ids(batch)]) if len(batch) else ((), ())
+            kept = ["part", "part_start", "doc_ids", "lengths"]
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, kept), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
+                [*kept, "control", "data"])
     return rank
 
 
@@ -175,8 +212,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str) -> None:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     # Texts are encoded once; ranks are known when all are.
     blocks = stored(texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-                    .mapInArrow(_encode(tokenizer), BLOCK), "ids")
-    counts = (blocks.select("control", "data", "lengths").mapInArrow(_count, "id long, n long")
+                    .mapInArrow(_encode(tokenizer), f"{_PLACE}, ids binary"), "ids")
+    counts = (blocks.select("ids", "lengths").mapInArrow(_count, "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")))
     # As many rows as the tokenizer has ids.
     ids = [row["id"] for row in counts.orderBy(F.desc("n"), "id").collect()]

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from metricguard.llm.mixing import mix, mixture
-from metricguard.llm.token_files import END_ID, pack, read_token_files, unpack, write_token_files
+from metricguard.llm.token_files import END_ID, WordIds, pack, read_token_files, unpack, write_token_files
 
 
 def test_packing_round_trip():
@@ -28,6 +28,21 @@ def test_token_files_hold_the_tokenizer_s_ids(spark, documents):
         start += len(ids)
 
 
+def test_a_repeated_word_is_looked_up_once():
+    class Counted(WordIds):
+        asked = []
+
+        def __getitem__(self, piece):
+            self.asked.append(piece)
+            return super().__getitem__(piece)
+
+    words = Counted(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words.asked.clear()
+    ids, lengths = words.encode(["tree house tree", None, "house tree"])
+    assert words.asked.count(b"tree") == words.asked.count(b"house") == 1
+    assert lengths.tolist() == [4, 1, 3] and ids[0] == ids[2] == ids[6]
+
+
 def test_no_documents_give_empty_token_files(spark, documents, scratch):
     write_token_files(documents([]), f"{scratch}/tokens", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert read_token_files(spark, f"{scratch}/tokens").collect() == []
